@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # A link: 'http://' or 'https://' followed by one or more non-white-space characters.
 LINK_PATTERN = r"https?://\S+"
-UNSIGNED_DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+UNSIGNED_DIGITS = r"\A[0-9]+\z"
+SIGNED_DIGITS = r"\A-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
