@@ -21,25 +21,47 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return [tuple(r) for r in duck(data_dir).execute(sql).fetchall()]
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, float)):
+        return float(v)
     return v
 
 
-def bag(rows, digits: int = 6) -> list:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
+def _key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, round(v, 2)))
+        elif v is None:
+            out.append((0, ""))
+        else:
+            out.append((2, repr(v)))
+    return out
 
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> None:
-    got = bag([tuple(r) for r in spark_df.collect()], digits)
-    want = bag(sql_rows(data_dir, sql), digits)
+def bag(rows) -> list:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-7) -> None:
+    got = bag([tuple(r) for r in spark_df.collect()])
+    want = bag(sql_rows(data_dir, sql))
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(_close(x, y, rel) for x, y in zip(g, w)), (g, w)
