@@ -81,7 +81,7 @@ def independence_statistic(cells: DataFrame, group: list[str], row: str, col: st
     return per.select(*g, F.greatest(stat, F.lit(0.0)).alias("statistic"), dof.alias("dof"))
 
 
-_chi2_udf = F.udf(chi2_sf, T.DoubleType())
+_chi2_udf = F.udf(lambda statistic, dof: chi2_sf(statistic, dof), T.DoubleType())
 
 
 def with_p_value(df: DataFrame) -> DataFrame:
