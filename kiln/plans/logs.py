@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import logs as ops
-from kiln.session import scratch_path
+from kiln.session import checkpoint_root, scratch_path
 from kiln.sources.tables import read_table
 
 
@@ -43,14 +43,17 @@ def network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def worker_metric_series(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The twelve-metric series of every run and worker, also written as one CSV per series.
 
-    Without ``out_path`` the CSV files go to a new folder under the shared
-    checkpoint folder.
+    The series is computed once into the shared checkpoint folder; the CSV files
+    and the returned rows both read it. Without ``out_path`` the CSV files go to
+    a new folder under the shared checkpoint folder.
     """
     logs = monitor_logs(spark, data_dir)
     series = ops.align_metrics(ops.disk_utilization(logs), ops.jvm_metrics(logs),
                                ops.network_traffic(logs, ops.role_pids(logs)),
                                ops.task_concurrency(ops.task_intervals(logs)))
     path = out_path or scratch_path(spark, "worker_metric_series")
+    checkpoint_root(spark)
+    series = series.checkpoint(eager=True)
     ops.write_worker_csv(series, path)
     return series
 
