@@ -6,10 +6,11 @@ destURL, visitDate, adRevenue, …)`` and crawl lines ``(file, line_no, line)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.text import links
+from kiln.operators.ordered import carry_last
 
 # Lines per ordered block when crediting links to crawled pages; bounds the rows
 # any one window task sorts, whatever the size of a single crawl file.
@@ -89,27 +90,16 @@ def extract_url_counts(crawl: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
     """First stage of query 4: links per (page holding them, linked address).
 
     Each line belongs to the last header at or before it in its file ('NONE'
-    before the first). This is a running 'last value' per file, computed as a
-    two-level scan so that no task sorts more than ``lines_per_block`` lines:
-    within each block of a file, then across the blocks' last headers, a table
-    of one row per block. Only header and link-bearing lines are shuffled, and
-    only their page and links, never the line text.
+    before the first): a running 'last value' per file, computed by
+    :func:`kiln.operators.ordered.carry_last` so that no task sorts more than
+    ``lines_per_block`` lines. Only header and link-bearing lines are shuffled,
+    and only their page and links, never the line text.
     """
     ev = (page_headers(crawl)
-          .where(F.col("page").isNotNull() | (F.size("links") > 0))
-          .withColumn("block", F.floor(F.col("line_no") / lines_per_block)))
-    in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("local_page", F.last("page", ignorenulls=True).over(in_block))
-    blocks = (ev.groupBy("file", "block")
-              .agg(F.max_by("page", F.when(F.col("page").isNotNull(), F.col("line_no")))
-                   .alias("block_last")))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file", "block",
-                           F.last("block_last", ignorenulls=True).over(before).alias("carried"))
+          .where(F.col("page").isNotNull() | (F.size("links") > 0)))
+    ev = carry_last(ev, ["file"], "line_no", "page", "sourcePage", lines_per_block)
     credited = (ev.where(F.size("links") > 0)
-                .join(blocks, ["file", "block"], "left")
-                .select(F.coalesce("local_page", "carried", F.lit("NONE")).alias("sourcePage"),
+                .select(F.coalesce("sourcePage", F.lit("NONE")).alias("sourcePage"),
                         F.explode("links").alias("destPage")))
     return credited.groupBy("sourcePage", "destPage").agg(F.count(F.lit(1)).alias("count"))
 

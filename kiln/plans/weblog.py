@@ -212,8 +212,8 @@ def transform_through_program(spark: SparkSession, data_dir: str,
     """Pipe (file, line_no, line) of every crawl line through ``command``.
 
     The program's tab-separated output comes back as string columns
-    ``file``, ``line_no`` and ``line``; with ``cat`` the lines return unchanged
-    up to their first tab.
+    ``file``, ``line_no`` and ``line``; the last column keeps any further tabs,
+    so with ``cat`` every line returns unchanged.
     """
     return ops.script_transform(crawl(spark, data_dir), ["file", "line_no", "line"], command,
                                 ["file", "line_no", "line"])

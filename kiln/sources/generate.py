@@ -285,18 +285,19 @@ def gen_sequences(spark: SparkSession, n: int, avg_length: int, avg_itemset: int
 def gen_block_matrix(spark: SparkSession, m: int, n: int, block: int, seed: int = 5) -> DataFrame:
     """Standard normal blocks on :func:`block_grid`'s grid, entries in column-major order.
 
-    Entry (i, j) is drawn from ``(seed, i·n + j)``, so values do not depend on
-    the block size.
+    Each block's entries come from NumPy's generator seeded by ``(seed, bi, bj)``
+    inside the task that builds the block, so blocks do not depend on
+    partitioning and only the grid coordinates travel through Spark.
     """
-    grid = block_grid(spark, m, n, block)
-    pos = F.sequence(F.lit(0), F.col("n_rows") * F.col("n_cols") - 1)
+    grid = block_grid(spark, m, n, block).repartition("bi", "bj")
 
-    def entry(p):
-        i = F.col("bi").cast("bigint") * block + p % F.col("n_rows")
-        j = F.col("bj").cast("bigint") * block + F.floor(p / F.col("n_rows"))
-        return normal(seed, i * n + j, 0)
+    def fill(batches):
+        for pdf in batches:
+            values = [np.random.default_rng([seed, int(bi), int(bj)]).standard_normal(int(r) * int(c))
+                      for bi, bj, r, c in zip(pdf["bi"], pdf["bj"], pdf["n_rows"], pdf["n_cols"])]
+            yield pdf.assign(values=values)
 
-    return grid.select("bi", "bj", "n_rows", "n_cols", F.transform(pos, entry).alias("values"))
+    return grid.mapInPandas(fill, "bi int, bj int, n_rows int, n_cols int, values array<double>")
 
 
 def gen_ratings(spark: SparkSession, users: int, items: int, n: int, implicit: bool = False,

@@ -4,7 +4,7 @@ import pytest
 from kiln.functions.stats import chi2_sf
 from kiln.plans import mlprep as M
 from kiln.plans import stats as S
-from tests.oracle import assert_same, duck, sql_rows
+from tests.oracle import assert_same, duck
 
 SQL_CASES = [
     (S.column_summary, S.COLUMN_SUMMARY_SQL),
