@@ -23,6 +23,17 @@ def _blank(line: Column) -> Column:
     return line.rlike(r"\A\s*\z")
 
 
+def utc_seconds(day: Column, clock: Column) -> Column:
+    """Epoch seconds of a 'yyyy-MM-dd' day and 'HH:mm:ss' clock time read as UTC, else null.
+
+    The zone is part of the text that is cast, so the session time zone does
+    not matter.
+    """
+    ok = day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & clock.rlike(r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    ts = F.concat(day, F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
+    return F.when(ok, F.unix_seconds(ts))
+
+
 def _kind(logs: DataFrame, kind: str) -> DataFrame:
     return logs.where(F.col("kind") == kind).select("run", "worker", "line_no", "line")
 
@@ -35,11 +46,10 @@ def task_intervals(logs: DataFrame) -> DataFrame:
     """
     t = F.split(F.col("line"), " ", -1)
     lines = _kind(logs, "spark").where(F.col("line").contains("Finished task"))
-    stamp = F.try_to_timestamp(F.concat(token_at(t, 0), F.lit(" "), token_at(t, 1)),
-                               F.lit("yyyy-MM-dd HH:mm:ss"))
+    stamp = utc_seconds(token_at(t, 0), token_at(t, 1))
     parsed = lines.select(
         "run", "line_no",
-        F.unix_seconds(stamp).alias("_t"),
+        stamp.alias("_t"),
         read_number(token_at(t, 8)).try_cast("bigint").alias("task_id"),
         read_number(token_at(t, 11)).try_cast("bigint").alias("stage_id"),
         read_number(token_at(t, 15)).alias("_ms"),

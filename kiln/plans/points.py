@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from kiln.sources.tables import read_table
 N_FEATURES = 24
 BINARY_POSITIONS = [0, 1, 2, 3]
 CATEGORICAL_POSITIONS = [4, 5, 6, 7]
-RATINGS_CUTOFF = "2026-10-01 00:00:00"
+# Ratings before this instant train, the later ones test.
+RATINGS_CUTOFF = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,5 +28,5 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Ratings with a score, split in time: before the cutoff train, from it on test."""
     r = ratings(spark, data_dir).where(F.col("rating").isNotNull())
-    cut = F.to_timestamp(F.lit(RATINGS_CUTOFF))
+    cut = F.lit(RATINGS_CUTOFF)
     return r.where(F.col("rated_at") < cut), r.where(F.col("rated_at") >= cut)

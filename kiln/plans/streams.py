@@ -8,6 +8,7 @@ read from its replay-safe sink.
 
 from __future__ import annotations
 
+import datetime
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,15 +146,16 @@ def gen_kv_stream(spark: SparkSession, data_dir: str, streams: int = 2, duration
                   start: str = "2026-03-01 00:00:00", timeout_s: float = 600.0) -> DataFrame:
     """Seeded keyed sources emitting ``rate`` records per event-time second for ``duration`` seconds.
 
-    ``rate`` is sized from the kv_stream table. Each source is a rate source
-    advancing one second of event time per micro-batch; keys and values are
-    drawn from ``(seed, source, seq)``. The run stops once every source has
+    ``rate`` is sized from the kv_stream table and ``start`` is a UTC time.
+    Each source is a rate source advancing one second of event time per
+    micro-batch; keys and values are drawn from ``(seed, source, seq)``. The run stops once every source has
     emitted its ``rate · duration`` records.
     """
     r = read_table(spark, data_dir, "kv_stream").count()
     rate = -(-r // (streams * duration))
     total = rate * duration
-    start_ms = int(spark.sql(f"SELECT unix_millis(TIMESTAMP'{start}')").first()[0])
+    start_ms = int(datetime.datetime.fromisoformat(start).replace(tzinfo=datetime.timezone.utc)
+                   .timestamp() * 1000)
     root = scratch_path(spark, "gen_kv_stream")
     sources = []
     for s in range(streams):

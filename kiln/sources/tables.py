@@ -46,12 +46,13 @@ def read_delimited_table(spark: SparkSession, path: str | list[str], schema: T.S
     """Comma-delimited text without header or quoting, typed by ``schema``.
 
     Quoting is switched off, so a quote character is an ordinary character, as in
-    a Hive table declared ``FIELDS TERMINATED BY ','``. Fields that do not parse
-    become null rather than failing the job.
+    a Hive table declared ``FIELDS TERMINATED BY ','``; white space around fields
+    is kept. Fields that do not parse become null rather than failing the job.
     """
     return (spark.read.schema(schema)
             .option("sep", sep).option("quote", "").option("escape", "")
             .option("header", "false").option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
 
 
