@@ -160,19 +160,20 @@ def kmeans(df: DataFrame, features: str, k: int = 20, iterations: int = 20, seed
         df.select(array_to_vector(F.col(features)).alias("_f")))
 
 
-def kmeans_error(df: DataFrame, features: str, centers: np.ndarray) -> DataFrame:
+def kmeans_error(df: DataFrame, features: str, model) -> DataFrame:
     """Root mean squared distance of rows to their nearest center.
 
-    The centers are a k×d model, sent to every task inside the expression.
+    The model assigns each row its nearest center; the k centers form a table
+    of k rows (bounded by the model, not the data) that is broadcast and joined
+    to the assignments.
     """
-    x = F.col(features)
-    dists = []
-    for c in centers:
-        arr = F.array(*[F.lit(float(v)) for v in c])
-        dists.append(F.aggregate(F.zip_with(x, arr, lambda a, b: (a - b) * (a - b)),
-                                 F.lit(0.0), lambda s, v: s + v))
-    nearest = F.array_min(F.array(*dists))
-    return df.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(nearest)).alias("rmse"))
+    spark = df.sparkSession
+    centers = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
+                                    "_c int, _center array<double>")
+    scored = model.transform(df.select(F.col(features).alias("_x"), array_to_vector(F.col(features)).alias("_f")))
+    j = scored.join(F.broadcast(centers), F.col("prediction") == F.col("_c"))
+    d2 = F.aggregate(F.zip_with("_x", "_center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    return j.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(d2)).alias("rmse"))
 
 
 def gaussian_mixture(df: DataFrame, features: str, k: int = 20, iterations: int = 20, seed: int = 42):

@@ -194,9 +194,9 @@ def kmeans(spark: SparkSession, data_dir: str, k: int = 20, iterations: int = 20
     """K-means with 20 centers; root mean squared distance of all points to their nearest center."""
     p = points(spark, data_dir)
     model = ops.kmeans(p, "features", k, iterations)
-    centers = [c.tolist() for c in model.clusterCenters()]
-    err = ops.kmeans_error(p, "features", centers)
-    return err.select(F.lit(len(centers)).alias("k"), F.lit(iterations).alias("iterations"), "n", "rmse")
+    err = ops.kmeans_error(p, "features", model)
+    return err.select(F.lit(len(model.clusterCenters())).alias("k"), F.lit(iterations).alias("iterations"),
+                      "n", "rmse")
 
 
 def gaussian_mixture(spark: SparkSession, data_dir: str, k: int = 20, iterations: int = 20) -> DataFrame:

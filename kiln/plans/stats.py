@@ -72,9 +72,7 @@ def svd_top(spark: SparkSession, data_dir: str, rank: int = 10) -> DataFrame:
 
 def pca_project(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Uncentered feature vectors projected on the top principal components."""
-    p = points(spark, data_dir)
-    comps = linalg.pca_components(p, "features", k)
-    return linalg.project(p, "features", comps).select("point_id", "projection")
+    return linalg.pca_project(points(spark, data_dir), "features", k).select("point_id", "projection")
 
 
 _EXPLODED = """

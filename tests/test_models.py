@@ -204,3 +204,15 @@ def test_lda_topics(spark, sf01):
     rows = P.lda_topics(spark, sf01).collect()
     assert {r.topic for r in rows} == set(range(20))
     assert all(r.word for r in rows)
+
+
+def test_kmeans_error_is_nearest_center_distance(spark, sf01):
+    from kiln.operators import models as ops
+    from kiln.plans.points import points
+    p = points(spark, sf01)
+    model = ops.kmeans(p, "features", 5, 10)
+    got = ops.kmeans_error(p, "features", model).first()
+    x, _ = _xy(sf01, "point_id")
+    c = np.array([v for v in model.clusterCenters()])
+    d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(2).min(1)
+    assert got.rmse == pytest.approx(math.sqrt(d2.mean()), rel=1e-9)
