@@ -212,10 +212,23 @@ def _crawl_tokens(spark, data_dir) -> DataFrame:
     return crawl(spark, data_dir).select(ws_tokens(F.lower("line")).alias("tokens"))
 
 
-def lda_topics(spark: SparkSession, data_dir: str, optimizer: str = "online") -> DataFrame:
-    """Twenty topics over the term counts of crawl lines, the ten top words of each."""
+def lda_topics(spark: SparkSession, data_dir: str, optimizers: tuple[str, ...] = ("em", "online")) -> DataFrame:
+    """Twenty topics over the term counts of crawl lines, the ten top words of each.
+
+    One set of topics per optimizer (expectation maximization and online
+    variational Bayes), fitted to the same term counts, 20 iterations each.
+    """
     counts, vocab = ops.term_counts(_crawl_tokens(spark, data_dir), "tokens")
-    return ops.lda_topics(counts, vocab, k=20, iterations=20, optimizer=optimizer)
+    counts = counts.cache()
+    out = None
+    for opt in optimizers:
+        topics = ops.lda_topics(counts, vocab, k=20, iterations=20, optimizer=opt) \
+            .select(F.lit(opt).alias("optimizer"), "*")
+        # Topics are model-sized (k × 10 rows); take them before the counts are released.
+        topics = spark.createDataFrame(topics.collect(), topics.schema)
+        out = topics if out is None else out.unionByName(topics)
+    counts.unpersist()
+    return out
 
 
 def power_iteration_clustering(spark: SparkSession, data_dir: str, rings: int = 5) -> DataFrame:

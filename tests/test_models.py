@@ -202,7 +202,7 @@ def test_power_iteration_recovers_rings(spark, sf01):
 
 def test_lda_topics(spark, sf01):
     rows = P.lda_topics(spark, sf01).collect()
-    assert {r.topic for r in rows} == set(range(20))
+    assert {(r.optimizer, r.topic) for r in rows} == {(o, t) for o in ("em", "online") for t in range(20)}
     assert all(r.word for r in rows)
 
 
