@@ -75,3 +75,22 @@ def test_hash_codes(spark, sf01):
     assert all(len(r.hashed) == 10 and all(ch in "0123456789abcdef" for ch in r.hashed) for r in rows)
     again = {r.user_id: r.hashed for r in P.hash_number_job(spark, sf01).collect()}
     assert again == {r.user_id: r.hashed for r in rows}
+
+
+def test_total_sort_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from kiln.operators.keyvalue import sort_by_key
+    # Half of the rows share one key.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("0000000042"))
+        .otherwise(F.format_string("%010d", F.col("id"))).alias("key"),
+        F.col("id").cast("string").alias("value"))
+    out = sort_by_key(df, F.col("key").asc_nulls_last(), partitions=8)
+    rows = out.orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(20000))
+    keys = [r.key for r in rows]
+    assert keys == sorted(keys)
+    largest = (df.repartitionByRange(8, F.col("key"), F.monotonically_increasing_id())
+               .groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+    assert largest < 20000 // 2
