@@ -6,11 +6,11 @@ counts in a sum only when it is one or more ASCII digits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.text import read_unsigned
-from kiln.session import checkpoint_root
+from kiln.operators.ordered import global_positions
 
 # Rows gathered into one list at most; bounds memory of the gather step.
 GATHER_CHUNK_ROWS = 4096
@@ -52,29 +52,13 @@ def group_then_sum(kv: DataFrame, chunk_rows: int = GATHER_CHUNK_ROWS) -> DataFr
 def sort_by_key(kv: DataFrame, order: Column, partitions: int | None = None) -> DataFrame:
     """Total order of all rows by ``order`` with a gapless 0-based ``pos``.
 
-    Rows are range-partitioned on the key and, as a tie-break, a unique row id,
-    so the range sampler can cut a hot key into several partitions instead of
-    sending all its rows to one task (rows with equal keys may take any order).
-    Each range is sorted within its partition and written to the shared
-    checkpoint folder. A row's position is the number of rows in earlier ranges
-    (a table with one row per range, safe to broadcast) plus its rank within its
-    range.
+    Rows are range-partitioned on the key with a row-id tie-break, so a hot key
+    is cut into several ranges (rows with equal keys may take any order), each
+    range sorted and written to the shared checkpoint folder; see
+    :func:`kiln.operators.ordered.global_positions`.
     """
-    spark = kv.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = kv.withColumn("_tie", F.monotonically_increasing_id())
-    ranged = (tagged.repartitionByRange(n, order, F.col("_tie")).sortWithinPartitions(order, "_tie")
-              .withColumn("_range", F.spark_partition_id())
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", "_first",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = ranged.join(F.broadcast(offsets), "_range")
-    return out.select((F.col("_offset") + F.col("_rid") - F.col("_first")).alias("pos"),
-                      *[c for c in kv.columns])
+    out = global_positions(kv, [order], partitions)
+    return out.select("pos", *kv.columns)
 
 
 def count_rows(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import drop_last_char, read_number, token_at, ws_tokens
-from kiln.operators.ordered import count_before
+from kiln.operators.ordered import count_before, rank_in_group
 
 SERIES_KEYS = ["run", "worker"]
 METRIC_COLUMNS = ["util", "exe_mem", "exe_cpu", "exe_gc", "dn_mem", "dn_cpu", "dn_gc",
@@ -91,9 +91,8 @@ def _samples(lines: DataFrame) -> DataFrame:
 
 
 def _number_samples(per_raw: DataFrame) -> DataFrame:
-    """Renumber kept samples 0, 1, … in order within each series."""
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("raw")
-    return per_raw.withColumn("sample_no", (F.row_number().over(w) - 1).cast("bigint"))
+    """Renumber kept samples 0, 1, … in order within each series (a two-level running count)."""
+    return count_before(per_raw, SERIES_KEYS, "raw", F.lit(True), "sample_no")
 
 
 def disk_utilization(logs: DataFrame, devices: tuple[str, str] = ("xvdb", "xvdc")) -> DataFrame:
@@ -239,15 +238,14 @@ def latency_summary(samples: DataFrame, group: str, value: str, order: str | Non
 
     The first ``skip`` samples of each group in ``order`` are dropped as warm-ups.
     Quantile p is the kept sample at 0-based position min(floor(p·count), count-1)
-    in ascending order, without interpolation.
+    in ascending order, without interpolation. Ranks come from a balanced range
+    sort over all groups (:func:`kiln.operators.ordered.rank_in_group`), so no
+    group is ever sorted inside one task.
     """
     df = samples
     if skip:
-        w0 = Window.partitionBy(group).orderBy(order)
-        df = df.withColumn("_i", F.row_number().over(w0)).where(F.col("_i") > skip).drop("_i")
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = df.withColumn("_pos", F.row_number().over(w) - 1) \
-        .withColumn("_count", F.count(F.lit(1)).over(Window.partitionBy(group)))
+        df = count_before(df, [group], order, F.lit(True), "_i").where(F.col("_i") >= skip).drop("_i")
+    ranked = rank_in_group(df.select(group, value), [group], value, "_pos", "_count")
     picks = [F.max(F.when(F.col("_pos") == F.least(F.floor(F.col("_count") * q), F.col("_count") - 1),
                           F.col(value))).alias(f"p{int(round(q * 100))}") for q in QUANTILES]
     return ranked.groupBy(group).agg(

@@ -43,3 +43,45 @@ def carry_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
     return (local.join(blocks, [*keys, "_blk"], "left")
             .withColumn(out, F.coalesce("_local", "_carry"))
             .drop("_blk", "_local", "_carry"))
+
+
+def global_positions(df: DataFrame, order: list, partitions: int | None = None,
+                     out: str = "pos") -> DataFrame:
+    """Add ``out``: each row's 0-based position in a total order by ``order``.
+
+    Rows are range-partitioned on ``order`` plus a unique row id (so a hot value
+    is cut into several ranges), sorted within each range and written to the
+    shared checkpoint folder. A position is the number of rows in earlier ranges,
+    from a table with one row per range, plus the rank within the range.
+    """
+    from kiln.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = (tagged.repartitionByRange(n, *order, F.col("_tie")).sortWithinPartitions(*order, "_tie")
+              .withColumn("_range", F.spark_partition_id())
+              .withColumn("_rid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (ranged.join(F.broadcast(offsets), "_range")
+            .withColumn(out, F.col("_off") + F.col("_rid") - F.col("_first"))
+            .drop("_tie", "_range", "_rid", "_first", "_off"))
+
+
+def rank_in_group(df: DataFrame, keys: list[str], value: str, out: str = "rank",
+                  count: str = "group_count") -> DataFrame:
+    """Add ``out``, the 0-based rank of ``value`` within its group, and ``count``, the group's size.
+
+    Built on :func:`global_positions` over (keys, value): a group's rows are
+    consecutive in that order, so a rank is the position minus the group's
+    first position, taken from a table with one row per group.
+    """
+    pos = global_positions(df, [*[F.col(k) for k in keys], F.col(value)], out="_gpos")
+    starts = pos.groupBy(*keys).agg(F.min("_gpos").alias("_start"), F.count(F.lit(1)).alias(count))
+    return (pos.join(starts, keys)
+            .withColumn(out, F.col("_gpos") - F.col("_start"))
+            .drop("_gpos", "_start"))
