@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,9 +133,3 @@ SELECT sum((o - e) ^ 2 / e) AS statistic,
        ((SELECT count(*) FROM ra) - 1) * ((SELECT count(*) FROM cb) - 1) AS dof
 FROM grid
 """
-
-
-def svd_check(data: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Reference SVD of a local matrix, signed like :func:`kiln.operators.linalg.svd_top`."""
-    _, s, vt = np.linalg.svd(data, full_matrices=False)
-    return s[:rank], linalg.fix_signs(vt[:rank].T)

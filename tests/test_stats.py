@@ -65,9 +65,15 @@ def _feature_matrix(data_dir):
     return np.array([r[0] for r in rows], dtype=float)
 
 
+def _numpy_svd(data, rank):
+    from kiln.operators.linalg import fix_signs
+    _, s, vt = np.linalg.svd(data, full_matrices=False)
+    return s[:rank], fix_signs(vt[:rank].T)
+
+
 def test_svd_top_matches_numpy(spark, sf01):
     got = S.svd_top(spark, sf01).orderBy("component").collect()
-    s, v = S.svd_check(_feature_matrix(sf01), 10)
+    s, v = _numpy_svd(_feature_matrix(sf01), 10)
     assert np.allclose([r.sigma for r in got], s, rtol=1e-8)
     assert np.allclose(np.array([r.v for r in got]).T, v, atol=1e-6)
 
