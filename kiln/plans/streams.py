@@ -143,28 +143,31 @@ def recoverable_word_count(spark: SparkSession, data_dir: str, max_files: int =
 
 def gen_kv_stream(spark: SparkSession, data_dir: str, streams: int = 2, duration: int = 60,
                   unique_keys: int = 1000, unique_values: int = 100, seed: int = 5,
-                  start: str = "2026-03-01 00:00:00", timeout_s: float = 600.0) -> DataFrame:
+                  start: str = "2026-03-01 00:00:00", seconds_per_batch: int = 10,
+                  timeout_s: float = 600.0) -> DataFrame:
     """Seeded keyed sources emitting ``rate`` records per event-time second for ``duration`` seconds.
 
     ``rate`` is sized from the kv_stream table and ``start`` is a UTC time.
-    Each source is a rate source advancing one second of event time per
-    micro-batch; keys and values are drawn from ``(seed, source, seq)``. The run stops once every source has
+    Each source is a rate source whose micro-batches carry ``seconds_per_batch``
+    seconds of records; a record's event time is ``start + floor(seq / rate)``
+    seconds and its key and value are drawn from ``(seed, source, seq)``, so the
+    output does not depend on batching. The run stops once every source has
     emitted its ``rate · duration`` records.
     """
     r = read_table(spark, data_dir, "kv_stream").count()
     rate = -(-r // (streams * duration))
     total = rate * duration
-    start_ms = int(datetime.datetime.fromisoformat(start).replace(tzinfo=datetime.timezone.utc)
-                   .timestamp() * 1000)
+    start_ts = datetime.datetime.fromisoformat(start).replace(tzinfo=datetime.timezone.utc)
+    batches = -(-duration // seconds_per_batch)
     root = scratch_path(spark, "gen_kv_stream")
     sources = []
     for s in range(streams):
-        src = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rate)
-               .option("startTimestamp", start_ms).option("advanceMillisPerBatch", 1000).load())
+        src = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rate * seconds_per_batch)
+               .option("advanceMillisPerBatch", 1000 * seconds_per_batch).load())
         rid = F.lit(s).cast("bigint") * F.lit(1 << 40) + F.col("value")
         sources.append(src.select(
             F.lit(s).cast("int").alias("stream_index"), F.col("value").alias("seq"),
-            F.col("timestamp").alias("ts"),
+            (F.lit(start_ts) + F.make_dt_interval(secs=F.floor(F.col("value") / rate))).alias("ts"),
             (F.floor(uniform(seed, rid, 0) * unique_keys) + 1).cast("bigint").cast("string").alias("key"),
             (F.floor(uniform(seed, rid, 1) * unique_values) + 1).cast("bigint").cast("string").alias("value")))
     sink = root + "/records"
@@ -173,12 +176,12 @@ def gen_kv_stream(spark: SparkSession, data_dir: str, streams: int = 2, duration
     deadline = time.time() + timeout_s
     try:
         while time.time() < deadline:
-            q.awaitTermination(1.0)
-            prog = q.lastProgress
-            if prog and prog.get("batchId", -1) >= duration:
-                break
+            q.awaitTermination(0.5)
             if q.exception() is not None:
                 raise q.exception()
+            prog = q.lastProgress
+            if prog and prog.get("batchId", -1) >= batches - 1:
+                break
     finally:
         q.stop()
     out = read_changes(spark, sink).drop("batch_id")
