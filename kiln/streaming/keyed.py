@@ -45,7 +45,8 @@ def sum_by_key_window(stream: DataFrame, length: str, slide: str, watermark: str
 
     Without a watermark every row counts however late it arrives and window state
     is kept for the life of the query; a watermark bounds the state and drops
-    rows later than it.
+    rows later than it (Spark compares rows with the previous batch's watermark,
+    so a row is dropped once the watermark has passed it for a whole batch).
     """
     agg = _windowed(stream, length, slide, watermark).agg(
         F.coalesce(F.sum(read_signed("value")), F.lit(0)).cast("bigint").alias("total"),
