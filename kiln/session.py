@@ -40,19 +40,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``. Only when it is unset (a local run)
-    is it pointed at a folder beside the warehouse, and the setting is then
-    recorded so that ``DataFrame.checkpoint`` uses the same place.
+    Read from ``spark.checkpoint.dir``. When that is unset, the folder already
+    given to ``setCheckpointDir`` is used (Spark keeps its checkpoints in a
+    per-application folder below it), and failing that (a local run) a folder
+    beside the warehouse, which is then made the context's checkpoint folder so
+    that ``DataFrame.checkpoint`` writes there too.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_kiln_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+        if current:
+            root = current.rstrip("/").rsplit("/", 1)[0]
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kiln_checkpoints"
+    if not current:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
