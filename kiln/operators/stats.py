@@ -56,11 +56,13 @@ def correlation_matrix(df: DataFrame, features: str, method: str = "pearson") ->
 
 def independence_statistic(cells: DataFrame, group: list[str], row: str, col: str,
                            weight: str) -> DataFrame:
-    """Pearson chi-square of a contingency table given as non-empty cells.
+    """Pearson chi-square of contingency tables given as their non-empty cells.
 
-    Per ``group``: statistic over the full r×c grid of observed categories (empty
-    cells included), using sum((O-E)^2/E) = N·sum(O²/(R·C)) - N over the non-empty
-    cells only, and dof = (r-1)(c-1). The grid is never materialized.
+    Per ``group`` (one table per group; no grouping gives one table): the
+    statistic over the full r×c grid of observed categories, empty cells
+    included, from sum((O-E)²/E) = N·sum(O²/(R·C)) - N over the non-empty cells
+    alone, and dof = (r-1)(c-1). The grid is never materialized; cells join
+    their row and column totals, which are aggregates of the cells.
     """
     g = [F.col(c) for c in group]
     rows = cells.groupBy(*group, row).agg(F.sum(weight).alias("_R"))
@@ -69,13 +71,12 @@ def independence_statistic(cells: DataFrame, group: list[str], row: str, col: st
     per = j.groupBy(*group).agg(
         F.sum(F.col(weight) * F.col(weight) / (F.col("_R") * F.col("_C"))).alias("_s"),
         F.sum(weight).alias("_N"))
-    dims = (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_r"))
-            .join(cols.groupBy(*group).agg(F.count(F.lit(1)).alias("_c")), group)) if group else None
+    n_rows = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_r"))
+    n_cols = cols.groupBy(*group).agg(F.count(F.lit(1)).alias("_c"))
     if group:
-        per = per.join(dims, group)
+        per = per.join(n_rows, group).join(n_cols, group)
     else:
-        per = (per.withColumn("_r", rows.agg(F.count(F.lit(1))).scalar())
-               .withColumn("_c", cols.agg(F.count(F.lit(1))).scalar()))
+        per = per.withColumn("_r", n_rows.scalar()).withColumn("_c", n_cols.scalar())
     stat = F.col("_N") * F.col("_s") - F.col("_N")
     dof = ((F.col("_r") - 1) * (F.col("_c") - 1)).cast("int")
     return per.select(*g, F.greatest(stat, F.lit(0.0)).alias("statistic"), dof.alias("dof"))
