@@ -114,3 +114,11 @@ def test_mark_categorical_tags(spark, sf01):
     assert rows["f0"].kind == "nominal" and rows["f0"].arity == 2
     assert rows["f4"].kind == "nominal" and rows["f4"].arity <= 20
     assert rows["f8"].kind == "numeric" and rows["label"].arity == 2
+
+
+def test_one_pass_gram_matches_blocked_product(spark, sf01):
+    from kiln.operators import linalg
+    p = M.points(spark, sf01)
+    g = linalg.gram_matrix(p, "features", 24, block=7)
+    x = _feature_matrix(sf01)
+    assert np.allclose(g, x.T @ x, rtol=1e-10)
