@@ -2,7 +2,6 @@
 
 import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import keyvalue, logs, weblog

@@ -102,3 +102,11 @@ def test_read_text_lines_positions(spark, tmp_dir):
         by_file.setdefault(os.path.basename(r.file), {})[r.line_no] = r.line
     assert by_file["part-00000"] == dict(enumerate(lines))
     assert by_file["part-00001"] == {0: "only", 1: "", 2: "three"}
+
+
+def test_transform_through_a_rewriting_program(spark, sf01):
+    got = P.transform_through_program(spark, sf01, command="tr a-z A-Z")
+    rows = sorted((r.file, int(r.line_no), r.line) for r in got.collect())
+    want = sorted((f.upper(), n, "".join(ch.upper() if "a" <= ch <= "z" else ch for ch in line))
+                  for f, n, line in sql_rows(sf01, "SELECT file, line_no, line FROM crawl_lines"))
+    assert rows == want
