@@ -73,6 +73,24 @@ def linear_svm(df: DataFrame, features: str, label: str, l2: float = 0.1,
                      fitIntercept=True, maxIter=max_iter, tol=tol).fit(data)
 
 
+def linear_svm_sgd(df: DataFrame, features: str, label: str, reg_type: str | None = "l1",
+                   reg: float = 0.1, iterations: int = 100, step: float = 1.0):
+    """Hinge-loss SVM by MLlib's stochastic gradient descent, with an L1, L2 or no penalty.
+
+    ``pyspark.ml``'s LinearSVC has no L1 penalty, so this trainer takes the
+    RDD-based one; rows become LabeledPoints only at that boundary. Returns the
+    model (``weights``, ``intercept``); unlike :func:`linear_svm` it stops after
+    ``iterations`` fixed-step passes rather than at the exact minimizer.
+    """
+    from pyspark.mllib.classification import SVMWithSGD
+    from pyspark.mllib.regression import LabeledPoint
+
+    points = (df.where(F.col(label).isNotNull()).select(label, features).rdd
+              .map(lambda r: LabeledPoint(r[0], r[1])))
+    return SVMWithSGD.train(points, iterations=iterations, step=step, regParam=reg,
+                            regType=reg_type, intercept=True)
+
+
 def naive_bayes(df: DataFrame, features: str, label: str, model_type: str = "multinomial",
                 smoothing: float = 1.0):
     """Naive Bayes on non-negative features (multinomial) or 0/1 features (bernoulli)."""

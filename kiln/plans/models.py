@@ -65,6 +65,12 @@ def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, ops.linear_svm(points(spark, data_dir), "features", "label", l2=0.1))
 
 
+def linear_svm_l1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM with an L1 penalty of 0.1 by stochastic gradient descent, 100 iterations."""
+    model = ops.linear_svm_sgd(points(spark, data_dir), "features", "label", "l1", 0.1, 100)
+    return ops.coefficient_rows(spark, model.intercept, model.weights.toArray())
+
+
 def _labels(df: DataFrame) -> list[float]:
     return sorted(r[0] for r in df.where(F.col("label").isNotNull()).select("label").distinct().collect())
 

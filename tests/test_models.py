@@ -216,3 +216,11 @@ def test_kmeans_error_is_nearest_center_distance(spark, sf01):
     c = np.array([v for v in model.clusterCenters()])
     d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(2).min(1)
     assert got.rmse == pytest.approx(math.sqrt(d2.mean()), rel=1e-9)
+
+
+def test_l1_svm_by_sgd(spark, sf01):
+    x, y = _xy(sf01, "label")
+    b = _coef(P.linear_svm_l1(spark, sf01))
+    pred = (b[0] + x @ b[1:] > 0).astype(float)
+    assert (pred == y).mean() > max(y.mean(), 1 - y.mean())
+    assert np.abs(b[1:]).sum() > 0 and len(b) == 25
