@@ -49,3 +49,17 @@ def test_session_time_zone_does_not_matter(spark, sf01):
         assert_same(mlprep.prune_cold_start(spark, sf01), sf01, mlprep.PRUNE_COLD_START_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_libsvm_single_file_is_split(spark, sf01, tmp_dir):
+    from pyspark.ml.functions import array_to_vector
+
+    from kiln.operators.prepare import read_libsvm
+    pts = mlprep.points(spark, sf01).where("label IS NOT NULL")
+    path = os.path.join(tmp_dir, "all")
+    pts.select("label", array_to_vector("features").alias("features")).write.format("libsvm").save(path)
+    train, test = read_libsvm(spark, path, test_fraction=0.25, seed=3)
+    n_train, n_test = train.count(), test.count()
+    assert n_train + n_test == pts.count() and n_test > 0 and n_train > n_test
+    again = read_libsvm(spark, path, test_fraction=0.25, seed=3)[1].count()
+    assert again == n_test
