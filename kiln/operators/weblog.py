@@ -73,16 +73,19 @@ def top_revenue_source(rankings: DataFrame, uservisits: DataFrame, lo: str, hi:
     return top_by_revenue(revenue_by_source(rankings, visits))
 
 
-def page_headers(crawl: DataFrame) -> DataFrame:
-    """Crawl lines with ``page`` set on header lines and ``links`` found on every line.
+def header_page(line):
+    """The page a header line opens, else null.
 
     A header starts with 'http' and splits at single spaces into exactly five
     pieces; its first piece names the page.
     """
-    pieces = F.split(F.col("line"), " ", -1)
-    is_header = F.col("line").startswith("http") & (F.size(pieces) == 5)
-    return crawl.select("file", "line_no",
-                        F.when(is_header, pieces.getItem(0)).alias("page"),
+    pieces = F.split(line, " ", -1)
+    return F.when(line.startswith("http") & (F.size(pieces) == 5), pieces.getItem(0))
+
+
+def page_headers(crawl: DataFrame) -> DataFrame:
+    """Crawl lines with ``page`` set on header lines and ``links`` found on every line."""
+    return crawl.select("file", "line_no", header_page(F.col("line")).alias("page"),
                         links("line").alias("links"))
 
 
@@ -93,11 +96,17 @@ def extract_url_counts(crawl: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
     before the first): a running 'last value' per file, computed by
     :func:`kiln.operators.ordered.carry_last` so that no task sorts more than
     ``lines_per_block`` lines. Only header and link-bearing lines are shuffled,
-    and only their page and links, never the line text.
+    and only their page and links, never the line text; the per-block table of
+    last headers needs only the header test and each file's last position, not
+    the link search.
     """
     ev = (page_headers(crawl)
           .where(F.col("page").isNotNull() | (F.size("links") > 0)))
-    ev = carry_last(ev, ["file"], "line_no", "page", "sourcePage", lines_per_block)
+    headers = (crawl.select("file", "line_no", header_page(F.col("line")).alias("page"))
+               .where(F.col("page").isNotNull()))
+    extent = crawl.groupBy("file").agg(F.max("line_no").alias("_max"))
+    ev = carry_last(ev, ["file"], "line_no", "page", "sourcePage", lines_per_block,
+                    marks=headers, extent=extent)
     credited = (ev.where(F.size("links") > 0)
                 .select(F.coalesce("sourcePage", F.lit("NONE")).alias("sourcePage"),
                         F.explode("links").alias("destPage")))

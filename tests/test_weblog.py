@@ -110,3 +110,17 @@ def test_transform_through_a_rewriting_program(spark, sf01):
     want = sorted((f.upper(), n, "".join(ch.upper() if "a" <= ch <= "z" else ch for ch in line))
                   for f, n, line in sql_rows(sf01, "SELECT file, line_no, line FROM crawl_lines"))
     assert rows == want
+
+
+def test_pages_carry_over_blocks_without_headers(spark):
+    from kiln.operators.weblog import extract_url_counts
+    rows = [("f", 0, "http://a.example/ 1 2 3 4"), ("f", 7, "x http://l.example/"),
+            ("f", 20, "y http://l.example/"), ("f", 21, "http://b.example/ 1 2 3 4"),
+            ("f", 40, "z http://l.example/"), ("g", 5, "w http://l.example/")]
+    df = spark.createDataFrame(rows, "file string, line_no long, line string")
+    for block in (1, 2, 5, 100):
+        got = sorted(tuple(r) for r in extract_url_counts(df, lines_per_block=block).collect())
+        assert got == [("NONE", "http://l.example/", 1), ("http://a.example/", "http://a.example/", 1),
+                       ("http://a.example/", "http://l.example/", 2),
+                       ("http://b.example/", "http://b.example/", 1),
+                       ("http://b.example/", "http://l.example/", 1)], block
