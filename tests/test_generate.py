@@ -143,3 +143,22 @@ def test_glm_uniform(spark):
     n = 5000
     y = _arr(G.gen_glm_uniform(spark, n, 20, "classification"), "label")
     assert abs(y.mean() - 0.5) <= 4 * math.sqrt(0.25 / n)
+
+
+def test_tree_learner_recovers_planted_tree(spark):
+    from kiln.operators import prepare
+    from kiln.operators.models import accuracy, fit_trees
+    df = G.gen_tree_labeled(spark, 4000, 4, 4, 16, depth=5, label_type=2, seed=5)
+    arities = {i: 2 for i in range(4)} | {i: 20 for i in range(4, 8)}
+    tagged = prepare.mark_categorical(df, "features", arities, 24)
+    model = fit_trees(tagged, "features_vec", "label", "tree", "classification", depth=5, bins=32)
+    acc = accuracy(model.transform(tagged), "prediction", "label").first().accuracy
+    assert acc > 90.0
+
+
+def test_kmeans_recovers_planted_clusters(spark):
+    from kiln.operators.models import kmeans, kmeans_error
+    df = G.gen_kmeans(spark, 6000, 5, 4, seed=5)
+    model = kmeans(df, "features", k=4, iterations=30)
+    err = kmeans_error(df, "features", model).first().rmse
+    assert abs(err - math.sqrt(5)) < 0.15
