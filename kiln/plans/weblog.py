@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from kiln.operators import weblog as ops
 from kiln.sources.tables import (CRAWL_SCHEMA, RANKINGS_SCHEMA, USERVISITS_SCHEMA, conform,
-                                 declare_table, insert_into, read_table, store_table)
+                                 declare_table, insert_into, read_table, read_text_lines, store_table)
 
 QUERY3_START = "1980-01-01"
 QUERY3_ENDS = {"3a": "1980-04-01", "3b": "1983-01-01", "3c": "2010-01-01"}
@@ -49,8 +49,21 @@ def import_weblog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_crawl_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the crawl lines as warehouse table ``documents``; one row per file."""
-    stored = store_table(crawl(spark, data_dir), "documents")
+    """Store the crawl lines table as warehouse table ``documents``; one row per file."""
+    return _document_stats(store_table(crawl(spark, data_dir), "documents"))
+
+
+def import_crawl_files(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the crawl's text files under ``root`` into warehouse table ``documents``.
+
+    Every line is kept with its file (the path below ``root``) and 0-based
+    position; returns one row per file with its line count and last position.
+    """
+    lines = read_text_lines(spark, root, recursive=True, relative_to=root)
+    return _document_stats(store_table(conform(lines, CRAWL_SCHEMA), "documents"))
+
+
+def _document_stats(stored: DataFrame) -> DataFrame:
     return stored.groupBy("file").agg(F.count(F.lit(1)).alias("n_lines"),
                                       F.max("line_no").alias("max_line_no"))
 

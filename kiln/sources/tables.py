@@ -56,16 +56,25 @@ def read_delimited_table(spark: SparkSession, path: str | list[str], schema: T.S
             .csv(path))
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str], recursive: bool = False,
+                    relative_to: str | None = None) -> DataFrame:
     """Every line of the text files at ``path`` with its file and 0-based position.
 
     Spark reads a large file as several splits, in parallel. Within a split the
     lines keep their order, so a line's position is the number of lines in the
     file's earlier splits plus its rank within its split. The per-split counts are
     a small table (one row per split); no file is ever gathered into one task.
+    With ``recursive`` the files of sub-folders are read too; with
+    ``relative_to`` the file is named by its path below that folder.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("file"),
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    file_col = F.col("_metadata.file_path")
+    if relative_to is not None:
+        base = relative_to.split(":", 1)[-1].rstrip("/").lstrip("/")
+        file_col = F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base) + 1})")
+        file_col = F.regexp_replace(file_col, "^/+", "")
+    raw = (reader.text(path)
+           .select(file_col.alias("file"),
                    F.col("_metadata.file_block_start").alias("split_start"),
                    F.monotonically_increasing_id().alias("rid"),
                    F.col("value").alias("line")))

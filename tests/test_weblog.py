@@ -124,3 +124,16 @@ def test_pages_carry_over_blocks_without_headers(spark):
                        ("http://a.example/", "http://l.example/", 2),
                        ("http://b.example/", "http://b.example/", 1),
                        ("http://b.example/", "http://l.example/", 1)], block
+
+
+def test_import_crawl_files_names_files_below_the_root(spark, tmp_dir):
+    os.makedirs(os.path.join(tmp_dir, "crawl", "00"))
+    os.makedirs(os.path.join(tmp_dir, "crawl", "01"))
+    with open(os.path.join(tmp_dir, "crawl", "00", "part-00000"), "w") as fh:
+        fh.write("http://a.example/ 1 2 3 4\n\n  spaced\tand tabbed  \n")
+    with open(os.path.join(tmp_dir, "crawl", "01", "part-00001"), "w") as fh:
+        fh.write("one\n")
+    stats = sorted(tuple(r) for r in P.import_crawl_files(spark, tmp_dir).collect())
+    assert stats == [("crawl/00/part-00000", 3, 2), ("crawl/01/part-00001", 1, 0)]
+    docs = sorted(tuple(r) for r in spark.table("documents").collect())
+    assert docs[2] == ("crawl/00/part-00000", 2, "  spaced\tand tabbed  ")
