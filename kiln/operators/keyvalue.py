@@ -49,15 +49,17 @@ def group_then_sum(kv: DataFrame, chunk_rows: int = GATHER_CHUNK_ROWS) -> DataFr
     return summed.groupBy("key").agg(F.sum("n").alias("n_values"), F.sum("s").alias("total"))
 
 
-def sort_by_key(kv: DataFrame, order: Column, partitions: int | None = None) -> DataFrame:
+def sort_by_key(kv: DataFrame, order: Column, partitions: int | None = None,
+                path: str | None = None) -> DataFrame:
     """Total order of all rows by ``order`` with a gapless 0-based ``pos``.
 
     Rows are range-partitioned on the key with a row-id tie-break, so a hot key
-    is cut into several ranges (rows with equal keys may take any order), each
-    range sorted and written to the shared checkpoint folder; see
+    is cut into several ranges (rows with equal keys may take any order), and
+    written as one sorted Parquet file per range, in order, to ``path`` (by
+    default under the shared checkpoint folder); see
     :func:`kiln.operators.ordered.global_positions`.
     """
-    out = global_positions(kv, [order], partitions)
+    out = global_positions(kv, [order], partitions, path=path)
     return out.select("pos", *kv.columns)
 
 

@@ -66,24 +66,28 @@ def carry_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
 
 
 def global_positions(df: DataFrame, order: list, partitions: int | None = None,
-                     out: str = "pos") -> DataFrame:
+                     out: str = "pos", path: str | None = None) -> DataFrame:
     """Add ``out``: each row's 0-based position in a total order by ``order``.
 
     Rows are range-partitioned on ``order`` plus a unique row id (so a hot value
-    is cut into several ranges), sorted within each range and written to the
-    shared checkpoint folder. A position is the number of rows in earlier ranges,
-    from a table with one row per range, plus the rank within the range.
+    is cut into several ranges), sorted within each range and written as Parquet
+    to ``path`` (by default a new folder under the shared checkpoint folder):
+    one file per range, in range order, each holding one contiguous key range.
+    A position is the number of rows in earlier ranges, from a table with one
+    row per range, plus the rank within the range; both come from ids stored
+    with the rows, so they stay consistent however often the result is read.
     """
-    from kiln.session import checkpoint_root
+    from kiln.session import scratch_path
 
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = path or scratch_path(spark, "ranges")
     tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    ranged = (tagged.repartitionByRange(n, *order, F.col("_tie")).sortWithinPartitions(*order, "_tie")
-              .withColumn("_range", F.spark_partition_id())
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    (tagged.repartitionByRange(n, *order, F.col("_tie")).sortWithinPartitions(*order, "_tie")
+     .withColumn("_range", F.spark_partition_id())
+     .withColumn("_rid", F.monotonically_increasing_id())
+     .write.mode("errorifexists").parquet(path))
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -94,3 +94,20 @@ def test_total_sort_splits_a_hot_key(spark):
     largest = (df.repartitionByRange(8, F.col("key"), F.monotonically_increasing_id())
                .groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
     assert largest < 20000 // 2
+
+
+def test_sorted_ranges_are_written_in_order(spark, odd, tmp_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from kiln.operators.keyvalue import sort_by_key
+    path = tmp_dir + "/sorted"
+    sort_by_key(P.kv_pairs(spark, odd), F.col("key").asc_nulls_last(), partitions=4, path=path).count()
+    files = sorted(glob.glob(path + "/part-*.parquet"))
+    assert len(files) >= 2
+    ranges = [[k for k in pq.read_table(f, columns=["key"]).column("key").to_pylist()] for f in files]
+    flat = [k for r in ranges for k in r]
+    present = [k for k in flat if k is not None]
+    assert present == sorted(present) and all(k is None for k in flat[len(present):])
