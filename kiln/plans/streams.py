@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.random import uniform
@@ -21,14 +21,16 @@ from kiln.streaming import keyed, words
 from kiln.streaming.replay import (batch_folder_sink, latest_per_key, read_changes, read_replay,
                                    replay_sources, run_to_end)
 
+# Chunks a keyed source is replayed in, and rounds the word files arrive in.
 FILES_PER_SOURCE = 6
+WORD_FILE_GROUPS = 8
 WINDOW, SLIDE = "5 hours", "1 hour"
 
 
 def _kv_streams(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     table = read_table(spark, data_dir, "kv_stream").select("seq", "ts", "stream_id", "key", "value")
     folders = replay_sources(table, "stream_id", "seq", FILES_PER_SOURCE, root + "/input")
-    schema = spark.read.parquet(next(iter(folders.values()))).schema
+    schema = table.drop("stream_id").schema
     return keyed.union_streams([read_replay(spark, f, schema) for f in folders.values()])
 
 
@@ -87,18 +89,33 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/batch=*").select("batch_id", "n")
 
 
-def _word_file_replay(spark: SparkSession, data_dir: str, folder: str, files: DataFrame | None = None) -> None:
-    """Write each arriving file of word_files as one text file, lines in line order."""
+def _word_file_replay(spark: SparkSession, data_dir: str, folder: str, files: DataFrame | None = None,
+                      groups: int = WORD_FILE_GROUPS) -> int:
+    """Write each arriving file of word_files as one text file, lines in line order.
+
+    Files are appended in ``groups`` rounds by arrival (arrived, then name), so
+    the folder receives them in arrival order. Returns the most files a round
+    holds, the number to read per trigger.
+    """
     rows = files if files is not None else read_table(spark, data_dir, "word_files")
-    (rows.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder))
+    arrival = rows.groupBy("file_name").agg(F.min("arrived").alias("arrived"))
+    ranked = arrival.withColumn("_rank", F.row_number().over(Window.orderBy("arrived", "file_name")) - 1)
+    n_files = ranked.count()
+    per_group = max(1, -(-n_files // groups))
+    tagged = rows.join(ranked.select("file_name", F.floor(F.col("_rank") / per_group).alias("_group")),
+                       "file_name")
+    for g in range(-(-n_files // per_group)):
+        (tagged.where(F.col("_group") == g).repartition("file_name")
+         .sortWithinPartitions("file_name", "line_no")
+         .select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder))
+    return per_group
 
 
 def file_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over the word files as they arrive."""
     root = scratch_path(spark, "file_stream_word_count")
-    _word_file_replay(spark, data_dir, root + "/input")
-    counts = words.running_word_count(words.text_file_stream(spark, root + "/input", 4))
+    per_trigger = _word_file_replay(spark, data_dir, root + "/input")
+    counts = words.running_word_count(words.text_file_stream(spark, root + "/input", per_trigger))
     sink = _run_update(counts, root)
     return latest_per_key(read_changes(spark, sink), ["word"]).select("word", "n")
 
@@ -106,14 +123,14 @@ def file_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_stream_batch_word_count(spark: SparkSession, data_dir: str, per_partition: bool = False) -> DataFrame:
     """Word counts of each micro-batch of newly arrived files, with no state between batches."""
     root = scratch_path(spark, "file_stream_batch_word_count")
-    _word_file_replay(spark, data_dir, root + "/input")
+    per_trigger = _word_file_replay(spark, data_dir, root + "/input")
     sink = root + "/counts"
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         words.batch_word_count(batch, batch_id, per_partition).write.mode("overwrite") \
             .parquet(f"{sink}/batch={batch_id}")
 
-    q = (words.text_file_stream(spark, root + "/input", 4).writeStream.foreachBatch(count_batch)
+    q = (words.text_file_stream(spark, root + "/input", per_trigger).writeStream.foreachBatch(count_batch)
          .option("checkpointLocation", root + "/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
     return spark.read.parquet(f"{sink}/batch=*").select("batch_id", "partition", "word", "n")
@@ -134,8 +151,8 @@ def recoverable_word_count(spark: SparkSession, data_dir: str, max_files: int =
     rest = table.join(cut, "file_name", "left_anti")
     inbox = root + "/input"
     for part in (first, rest):
-        _word_file_replay(spark, data_dir, inbox, part)
-        counts = words.running_word_count(words.text_file_stream(spark, inbox, 4))
+        per_trigger = _word_file_replay(spark, data_dir, inbox, part, groups=WORD_FILE_GROUPS // 2)
+        counts = words.running_word_count(words.text_file_stream(spark, inbox, per_trigger))
         _run_update(counts, root)
     latest = latest_per_key(read_changes(spark, root + "/changes"), ["word"])
     return latest.select("word", "n", words.is_triangular(F.col("n"), max_files).alias("is_expected"))

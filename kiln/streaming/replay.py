@@ -16,20 +16,29 @@ from pyspark.sql.streaming import StreamingQuery
 from kiln.session import scratch_path
 
 
-def replay_files(df: DataFrame, path: str, order: str, files: int) -> str:
-    """Write ``df`` as ``files`` Parquet files of consecutive ``order`` ranges under ``path``."""
-    df.repartitionByRange(files, order).sortWithinPartitions(order).write.mode("errorifexists").parquet(path)
-    return path
-
-
-def replay_sources(df: DataFrame, source_col: str, order: str, files_per_source: int,
-                   root: str | None = None) -> dict:
-    """Write one replay folder per value of ``source_col``; returns {value: folder}."""
+def replay_sources(df: DataFrame, source_col: str, order: str, chunks: int,
+                   root: str | None = None, rel_error: float = 0.001) -> dict:
+    """Write ``df`` as a replay folder per value of ``source_col``; returns {value: folder}.
+
+    Rows are cut into ``chunks`` consecutive ranges of ``order`` (by approximate
+    quantiles) and the ranges are appended one after another, so each source
+    folder receives its files in ``order`` and a file stream picks them up in
+    that order.
+    """
     spark = df.sparkSession
     root = root or scratch_path(spark, "replay")
+    bounds = sorted(set(df.approxQuantile(order, [i / chunks for i in range(1, chunks)], rel_error)))
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(order) > lo)
+        if hi is not None:
+            cond = cond & (F.col(order) <= hi)
+        (df.where(cond).repartition(source_col).sortWithinPartitions(source_col, order)
+         .write.mode("append").partitionBy(source_col).parquet(root))
     values = [r[0] for r in df.select(source_col).distinct().orderBy(source_col).collect()]
-    return {v: replay_files(df.where(F.col(source_col) == v), f"{root}/{source_col}={v}", order,
-                            files_per_source) for v in values}
+    return {v: f"{root}/{source_col}={v}" for v in values}
 
 
 def read_replay(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
