@@ -51,11 +51,6 @@ def token_at(tokens: Column, i: int) -> Column:
     return F.try_element_at(tokens, F.lit(i + 1))
 
 
-def last_token(tokens: Column, back: int = 1) -> Column:
-    """The ``back``-th token from the end, or null."""
-    return F.try_element_at(tokens, F.lit(-back))
-
-
 def drop_last_char(c: Column) -> Column:
     """A text without its last character (a unit such as 'm' or '%')."""
     return c.substr(F.lit(1), F.length(c) - 1)

@@ -158,8 +158,3 @@ def import_text_parts(spark: SparkSession, src: str, parts: int | None = None) -
         return read_text_lines(spark, src)
     paths = [f"{src.rstrip('/')}/part-{i:05d}*" for i in range(parts)]
     return read_text_lines(spark, paths)
-
-
-def line_tokens(line: Column, sep: str = " ") -> Column:
-    """Split at every single separator, keeping empty pieces."""
-    return F.split(line, sep, -1)
