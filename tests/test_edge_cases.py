@@ -35,6 +35,7 @@ def test_top_revenue_ties_and_nulls(spark):
 
 
 def test_disk_samples_average_last_lines(spark):
+    # Made-up disk monitor lines for the test.
     lines = ["Device: r/s util", "xvdb 1 10.0", "xvdb 1 20.0", "xvdc 1 40.0", "", "   ",
              "Device: r/s util", "xvdc 1 8.0", ""]
     df = spark.createDataFrame([("r", "w", "disk", i, ln) for i, ln in enumerate(lines)],
@@ -44,6 +45,7 @@ def test_disk_samples_average_last_lines(spark):
 
 
 def test_network_blank_lines_close_empty_samples(spark):
+    # Made-up JVM and network monitor lines for the test.
     jvm = ["12 org.apache.spark.executor.CoarseGrainedExecutorBackend 100m 1g a b 5% 1%", ""]
     net = ["Refreshing:", "java/12/0 1.5 2.5", "x:50010-y 3 4", "", "", "java/99/0 7 7", "", "tail 1 1"]
     rows = [("r", "w", "jvm", i, ln) for i, ln in enumerate(jvm)] + \

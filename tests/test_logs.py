@@ -44,6 +44,7 @@ def test_worker_metric_series_and_csv(spark, odd, tmp_dir):
 
 
 def test_concurrency_worked_case(spark):
+    # Made-up task intervals for the test.
     from kiln.operators.logs import task_concurrency
     iv = spark.createDataFrame([("r", "w", 0, 3), ("r", "w", 1, 2), ("r", "w", 2, 2)],
                                "run string, worker string, start long, finish long")

@@ -44,7 +44,7 @@ def test_url_link_counts_small_blocks(spark, sf01):
 
 
 def test_url_link_counts_worked_case(spark):
-    # Header A, a line linking X twice, header B, a line linking X once.
+    # Made-up crawl lines: header A, a line linking X twice, header B, a line linking X once.
     from kiln.operators.weblog import extract_url_counts
     rows = [("f", 0, "junk http://x.example/ before any header"),
             ("f", 1, "http://a.example/ 10.0.0.1 20240101000000 text/html 5"),
@@ -113,6 +113,7 @@ def test_transform_through_a_rewriting_program(spark, sf01):
 
 
 def test_pages_carry_over_blocks_without_headers(spark):
+    # Made-up crawl lines for the test.
     from kiln.operators.weblog import extract_url_counts
     rows = [("f", 0, "http://a.example/ 1 2 3 4"), ("f", 7, "x http://l.example/"),
             ("f", 20, "y http://l.example/"), ("f", 21, "http://b.example/ 1 2 3 4"),
@@ -127,6 +128,7 @@ def test_pages_carry_over_blocks_without_headers(spark):
 
 
 def test_import_crawl_files_names_files_below_the_root(spark, tmp_dir):
+    # Made-up crawl files for the test.
     os.makedirs(os.path.join(tmp_dir, "crawl", "00"))
     os.makedirs(os.path.join(tmp_dir, "crawl", "01"))
     with open(os.path.join(tmp_dir, "crawl", "00", "part-00000"), "w") as fh:
