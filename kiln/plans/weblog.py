@@ -230,3 +230,10 @@ def transform_through_program(spark: SparkSession, data_dir: str,
     """
     return ops.script_transform(crawl(spark, data_dir), ["file", "line_no", "line"], command,
                                 ["file", "line_no", "line"])
+
+IMPORT_WEBLOG_TABLES_SQL = """
+SELECT 'rankings' AS table_name, count(*) AS n_rows FROM rankings
+UNION ALL SELECT 'uservisits', count(*) FROM uservisits
+"""
+
+TRANSFORM_THROUGH_CAT_SQL = "SELECT file, CAST(line_no AS VARCHAR) AS line_no, line FROM crawl_lines"

@@ -72,17 +72,16 @@ def test_append_query_result(spark, sf01):
 def test_imports_are_idempotent(spark, sf01):
     for _ in range(2):
         got = {r.table_name: r.n_rows for r in P.import_weblog_tables(spark, sf01).collect()}
-    want = {t: sql_rows(sf01, f"SELECT count(*) FROM {t}")[0][0] for t in ("rankings", "uservisits")}
+    want = dict(sql_rows(sf01, P.IMPORT_WEBLOG_TABLES_SQL))
     assert got == want
     for _ in range(2):
         files = P.import_crawl_text(spark, sf01)
     assert_same(files, sf01, "SELECT file, count(*), max(line_no) FROM crawl_lines GROUP BY file")
 
 
-def test_transform_through_cat(spark, sf01):
-    got = P.transform_through_program(spark, sf01)
-    assert_same(got.select("file", "line_no"), sf01,
-                "SELECT file, CAST(line_no AS VARCHAR) FROM crawl_lines")
+def test_transform_through_cat(spark, sf01, odd):
+    for d in (sf01, odd):
+        assert_same(P.transform_through_program(spark, d), d, P.TRANSFORM_THROUGH_CAT_SQL)
 
 
 def test_read_text_lines_positions(spark, tmp_dir):
