@@ -72,7 +72,12 @@ def linear_svm_l1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(df: DataFrame) -> list[float]:
-    return sorted(r[0] for r in df.where(F.col("label").isNotNull()).select("label").distinct().collect())
+    """The distinct class labels, checked to be few before they reach the driver."""
+    distinct = df.where(F.col("label").isNotNull()).select("label").distinct()
+    n = distinct.count()
+    if n > prepare.MAX_CLASSES:
+        raise ValueError(f"{n} distinct labels: not a class label")
+    return sorted(r[0] for r in distinct.collect())
 
 
 def _abs_points(spark, data_dir) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.random import uniform
+from kiln.operators.ordered import global_positions
 from kiln.session import scratch_path
 from kiln.sources.tables import read_table
 from kiln.streaming import keyed, words
@@ -89,6 +90,12 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/batch=*").select("batch_id", "n")
 
 
+def _arrival_ranks(rows: DataFrame) -> DataFrame:
+    """Each file's 0-based rank ``_rank`` in arrival order (arrived, then name), by a balanced sort."""
+    arrival = rows.groupBy("file_name").agg(F.min("arrived").alias("arrived"))
+    return global_positions(arrival, [F.col("arrived"), F.col("file_name")], out="_rank")
+
+
 def _word_file_replay(spark: SparkSession, data_dir: str, folder: str, files: DataFrame | None = None,
                       groups: int = WORD_FILE_GROUPS) -> int:
     """Write each arriving file of word_files as one text file, lines in line order.
@@ -98,8 +105,7 @@ def _word_file_replay(spark: SparkSession, data_dir: str, folder: str, files: Da
     holds, the number to read per trigger.
     """
     rows = files if files is not None else read_table(spark, data_dir, "word_files")
-    arrival = rows.groupBy("file_name").agg(F.min("arrived").alias("arrived"))
-    ranked = arrival.withColumn("_rank", F.row_number().over(Window.orderBy("arrived", "file_name")) - 1)
+    ranked = _arrival_ranks(rows)
     n_files = ranked.count()
     per_group = max(1, -(-n_files // groups))
     tagged = rows.join(ranked.select("file_name", F.floor(F.col("_rank") / per_group).alias("_group")),
@@ -144,11 +150,11 @@ def recoverable_word_count(spark: SparkSession, data_dir: str, max_files: int =
     """
     root = scratch_path(spark, "recoverable_word_count")
     table = read_table(spark, data_dir, "word_files")
-    arrival = table.groupBy("file_name").agg(F.min("arrived").alias("arrived"))
-    n_files = arrival.count()
-    cut = arrival.orderBy("arrived", "file_name").select("file_name").limit(max(n_files // 2, 1))
-    first = table.join(cut, "file_name", "left_semi")
-    rest = table.join(cut, "file_name", "left_anti")
+    ranked = _arrival_ranks(table)
+    half = max(ranked.count() // 2, 1)
+    early = ranked.where(F.col("_rank") < half).select("file_name")
+    first = table.join(early, "file_name", "left_semi")
+    rest = table.join(early, "file_name", "left_anti")
     inbox = root + "/input"
     for part in (first, rest):
         per_trigger = _word_file_replay(spark, data_dir, inbox, part, groups=WORD_FILE_GROUPS // 2)
