@@ -225,9 +225,15 @@ def power_iteration_clustering(edges: DataFrame, k: int, iterations: int = 20) -
 
 
 def word2vec(sentences: DataFrame, tokens: str, size: int = 100, iterations: int = 3,
-             min_count: int = 5, seed: int = 0) -> DataFrame:
-    """Word vectors ``(word, vector)`` for every token seen at least ``min_count`` times."""
-    parts = int(np.ceil(iterations ** 1.5))
+             min_count: int = 5, seed: int = 0, partitions: int | None = None) -> DataFrame:
+    """Word vectors ``(word, vector)`` for every token seen at least ``min_count`` times.
+
+    MLlib trains one model copy per partition and adds the copies up; the order
+    of that sum varies between runs, so only ``partitions=1`` gives the same
+    vectors for the same seed and input. The default, ``ceil(iterations^1.5)``
+    partitions, trades that for parallel training.
+    """
+    parts = partitions or int(np.ceil(iterations ** 1.5))
     model = Word2Vec(inputCol=tokens, vectorSize=size, minCount=min_count, maxIter=iterations,
                      seed=seed, numPartitions=parts).fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))

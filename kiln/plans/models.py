@@ -250,9 +250,12 @@ def power_iteration_clustering(spark: SparkSession, data_dir: str, rings: int =
 
 
 def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100-dimensional vectors of crawl words seen at least 5 times, 3 iterations, seed 0."""
+    """100-dimensional vectors of crawl words seen at least 5 times, 3 iterations, seed 0.
+
+    Trained on one partition so that reruns give the same vectors.
+    """
     return ops.word2vec(_crawl_tokens(spark, data_dir), "tokens", size=100, iterations=3,
-                        min_count=5, seed=0)
+                        min_count=5, seed=0, partitions=1)
 
 
 def fp_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,8 @@ def test_word2vec_vocabulary(spark, sf01):
     want = {r[0] for r in sql_rows(sf01, P.WORD2VEC_VOCABULARY_SQL)}
     assert {r.word for r in got} == want
     assert all(len(r.vector) == 100 and all(math.isfinite(v) for v in r.vector) for r in got)
+    again = {r.word: r.vector for r in P.word2vec(spark, sf01).collect()}
+    assert all(np.allclose(again[r.word], r.vector) for r in got)
 
 
 def test_trees_beat_constant(spark, sf01):
