@@ -100,7 +100,7 @@ def append_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     if spark.catalog.tableExists("result"):
         current = spark.table("result").schema
         if [f.dataType for f in current.fields] != [f.dataType for f in RESULT1_SCHEMA.fields]:
-            spark.sql("DROP TABLE result")
+            store_table(spark.createDataFrame([], RESULT1_SCHEMA), "result")
     declare_table(spark, "result", RESULT1_SCHEMA)
     rows = ops.scan_filter(rankings(spark, data_dir), QUERY1_MIN_RANK["1a"])
     return insert_into(rows, "result")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import PySparkException
 
 # Declared schemas of the web-log benchmark tables, in their column order.
 RANKINGS_SCHEMA = T.StructType([
@@ -103,8 +103,8 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
     try:
         df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    except AnalysisException as e:
-        if "LOCATION_ALREADY_EXISTS" not in str(e):
+    except PySparkException as e:
+        if not _location_exists(e):
             raise
         location = _default_location(spark, name)
         spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
@@ -114,16 +114,27 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def declare_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Create an empty Parquet table ``name`` with ``schema`` unless it exists."""
+    """Create an empty Parquet table ``name`` with ``schema`` unless it exists.
+
+    A folder left at the table's default location by an earlier session is
+    adopted: its rows are kept when they have this schema, else replaced.
+    """
     if spark.catalog.tableExists(name):
         return
     try:
         spark.catalog.createTable(name, source="parquet", schema=schema)
-    except AnalysisException as e:
-        if "LOCATION_ALREADY_EXISTS" not in str(e) and "already exists" not in str(e):
+    except PySparkException as e:
+        if not _location_exists(e):
             raise
-        spark.catalog.createTable(name, path=_default_location(spark, name),
-                                  source="parquet", schema=schema)
+        location = _default_location(spark, name)
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+        try:
+            compatible = _same_columns(spark.read.parquet(location).schema, schema)
+        except PySparkException:
+            compatible = True
+        if not compatible:
+            # Rows of another shape, left by an earlier table of this name, cannot be kept.
+            spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
 
 
 def insert_into(df: DataFrame, name: str) -> DataFrame:
@@ -134,6 +145,11 @@ def insert_into(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _location_exists(e: PySparkException) -> bool:
+    """Whether Spark refused a managed table because its folder is already there."""
+    return "LOCATION_ALREADY_EXISTS" in (e.getCondition() or "") or "LOCATION_ALREADY_EXISTS" in str(e)
+
+
 def _same_columns(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 

@@ -111,3 +111,13 @@ def test_sorted_ranges_are_written_in_order(spark, odd, tmp_dir):
     flat = [k for r in ranges for k in r]
     present = [k for k in flat if k is not None]
     assert present == sorted(present) and all(k is None for k in flat[len(present):])
+
+
+def test_lookup_without_broadcast_gives_the_same_rows(spark, odd):
+    from kiln.functions.text import read_unsigned
+    from kiln.operators.keyvalue import broadcast_lookup
+    kv = P.kv_pairs(spark, odd)
+    keys = kv.where(read_unsigned("key") % 50 == 0).select("key")
+    small = broadcast_lookup(kv, keys)
+    shuffled = broadcast_lookup(kv, keys, max_broadcast=1)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, shuffled.collect()))

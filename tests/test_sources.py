@@ -63,3 +63,39 @@ def test_libsvm_single_file_is_split(spark, sf01, tmp_dir):
     assert n_train + n_test == pts.count() and n_test > 0 and n_train > n_test
     again = read_libsvm(spark, path, test_fraction=0.25, seed=3)[1].count()
     assert again == n_test
+
+
+def test_store_table_adopts_a_left_over_folder(spark):
+    from kiln.sources.tables import store_table
+    spark.sql("DROP TABLE IF EXISTS left_over")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").split(":", 1)[-1]
+    # A folder at the table's default location, as an earlier session leaves it.
+    spark.range(3).write.parquet(os.path.join(warehouse, "left_over"))
+    stored = store_table(spark.range(5).withColumnRenamed("id", "n"), "left_over")
+    assert sorted(r.n for r in stored.collect()) == [0, 1, 2, 3, 4]
+    again = store_table(spark.range(2).withColumnRenamed("id", "n"), "left_over")
+    assert sorted(r.n for r in again.collect()) == [0, 1]
+
+
+def test_declare_table_adopts_a_left_over_folder(spark):
+    from pyspark.sql import types as T
+
+    from kiln.sources.tables import declare_table, insert_into
+    spark.sql("DROP TABLE IF EXISTS left_declared")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").split(":", 1)[-1]
+    os.makedirs(os.path.join(warehouse, "left_declared"))
+    declare_table(spark, "left_declared", T.StructType([T.StructField("n", T.LongType())]))
+    assert insert_into(spark.range(3).withColumnRenamed("id", "n"), "left_declared").count() == 3
+
+
+def test_declare_table_replaces_left_over_rows_of_another_shape(spark):
+    from pyspark.sql import types as T
+
+    from kiln.sources.tables import declare_table
+    spark.sql("DROP TABLE IF EXISTS left_shape")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").split(":", 1)[-1]
+    spark.createDataFrame([("a", 1.0, 2.0)], "x string, y double, z double") \
+        .write.parquet(os.path.join(warehouse, "left_shape"))
+    declare_table(spark, "left_shape", T.StructType([T.StructField("pageURL", T.StringType()),
+                                                      T.StructField("pageRank", T.IntegerType())]))
+    assert spark.table("left_shape").count() == 0
