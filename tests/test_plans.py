@@ -52,3 +52,18 @@ def test_link_count_shuffles_no_line_text(spark, sf01):
     inputs = _exchange_inputs(_plan(weblog.extract_url_counts(P.crawl(spark, sf01))))
     assert inputs
     assert all("line#" not in ln for ln in inputs)
+
+
+def test_lookup_broadcasts_only_a_small_checked_key_set(spark, sf01):
+    from kiln.functions.text import read_unsigned
+    from kiln.operators.keyvalue import broadcast_lookup
+    kv = keyvalue.kv_pairs(spark, sf01)
+    keys = kv.where(read_unsigned("key") % 50 == 0).select("key")
+    small = _plan(broadcast_lookup(kv, keys), "simple")
+    assert "BroadcastHashJoin" in small and "LeftSemi" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = _plan(broadcast_lookup(kv, keys, max_broadcast=1), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in large and "LeftSemi" in large
