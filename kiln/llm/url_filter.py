@@ -75,7 +75,7 @@ def fit_url_classifier(labelled: DataFrame, n: int = 3, features: int = 1 << 14,
             return BLOCK if seen == {1.0} else ALLOW
         model = LogisticRegression(featuresCol="_features", labelCol="_blocked", predictionCol="_prediction",
                                    probabilityCol="_probability", rawPredictionCol="_margin",
-                                   regParam=penalty, maxIter=40).fit(rows)
+                                   regParam=penalty, maxIter=20, tol=1e-4).fit(rows)
     finally:
         rows.unpersist()
     return PipelineModel([hashing, model])
