@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import url_filter
+from kiln.llm import simhash, url_filter
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
@@ -23,3 +23,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                                    URL_RULES, url_filter.ALLOW)
     labelled = ruled.where(F.col("rule").isNotNull()).select(F.col("page_id").alias("url"), "verdict")
     return url_filter.filter_urls(pages, URL_RULES, url_filter.fit_url_classifier(labelled))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents: three-word shingles, at most two differing bits."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
