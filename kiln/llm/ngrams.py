@@ -57,15 +57,33 @@ def pieces(column: pa.Array, n: int, bits: int) -> Iterator[tuple[np.ndarray, np
 def sums(column: pa.Array, weights: np.ndarray, n: int, bits: int) -> np.ndarray:
     """Each text's total weight over its n-grams: one row per text, one column per weight column."""
     out = np.zeros((len(column), weights.shape[1]))
+    columns = [np.ascontiguousarray(w) for w in weights.T]
     for found, rows, bounds in pieces(column, n, bits):
         if len(rows):
-            edges = bounds.ravel()
-            for k in range(weights.shape[1]):
-                value = np.append(weights[found, k], 0.0)  # so that an edge may be the end
-                out[rows, k] += np.add.reduceat(value, edges)[::2]
+            value = np.zeros(len(found) + 1)  # one more, so that an edge may be the end
+            for k, weight in enumerate(columns):
+                np.take(weight, found, out=value[:-1], mode="clip")
+                out[rows, k] += np.add.reduceat(value, bounds.ravel())[::2]
     return out
 
 
+def word_counts(column: pa.Array) -> np.ndarray:
+    """Each text's runs of bytes above the space character."""
+    data, starts = text_bytes(column)
+    total = np.zeros(len(column), dtype=np.int64)
+    for lo in range(0, len(data), PIECE):
+        hi = min(lo + PIECE, len(data))
+        inside = data[lo:hi] > 32
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        begins[0] &= lo == 0 or data[lo - 1] <= 32
+        first = starts[:-1][(starts[:-1] >= lo) & (starts[:-1] < hi)] - lo
+        begins[first] = inside[first]
+        before = np.append(0, np.cumsum(begins))
+        total += before[np.clip(starts[1:] - lo, 0, hi - lo)] - before[np.clip(starts[:-1] - lo, 0, hi - lo)]
+    return total
+
+
 def counts(column: pa.Array, chosen: np.ndarray, n: int, bits: int) -> np.ndarray:
     """N-grams per bucket over the texts whose entry of ``chosen`` is true."""
     total = np.zeros(1 << bits, dtype=np.int64)
