@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kiln.llm.components import connected_components
+from kiln.llm.storage import stored
 
 MAX_BITS = 2
 _QUARTERS = range(4)
@@ -89,7 +90,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, bucket: int = 200) -> Dat
     table = prints.withColumn("distances", distances)
     posted = table.select("node", "print", "distances", F.explode(_keys(F.col("distances"))).alias("key"))
     sizes = posted.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = posted.join(sizes, "key").checkpoint()
+    shared = stored(posted.join(sizes, "key"), "buckets")
     small = shared.where(F.col("members") <= bucket)
     a, b = small.alias("a"), small.alias("b")
     apart = F.exists(F.zip_with("a.distances", "b.distances", lambda x, y: F.abs(x - y)), lambda d: d > max_bits)
@@ -116,7 +117,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     any other. Repeated rows are each returned; an empty table gives no rows; further
     columns are left out.
     """
-    prints = docs.select(F.col(key).alias("node"), _fingerprints(shingle)(F.col(text)).alias("print")).checkpoint()
+    prints = stored(docs.select(F.col(key).alias("node"), _fingerprints(shingle)(F.col(text)).alias("print")), "prints")
     classes = prints.groupBy("print").agg(F.min("node").alias("node"))
     groups = connected_components(links(classes, max_bits))
     labels = classes.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))

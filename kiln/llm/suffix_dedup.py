@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kiln.llm.ngrams import text_bytes
-from kiln.session import checkpoint_root
+from kiln.llm.storage import stored
 
 WINDOW, ANCHOR = 200, 40
 SPREAD = WINDOW - ANCHOR + 1  # places an anchor can have in a window
@@ -101,21 +101,24 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", "start", "run", "place", "anchor", "string"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(text: str):
     """The bytes of the strings listed for each text."""
     names = ["anchor", "string", "place", "run", "members", "data"]
-    for batch in batches:
-        data, starts = text_bytes(batch.column(0))
-        data = data.tobytes()
-        listed = batch.column(1)
-        rows = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
-        flat = listed.flatten()
-        start = flat.field("start").to_numpy() + starts[rows]
-        end = start + flat.field("run").to_numpy() + WINDOW
-        for lo in range(0, len(rows), 20_000):
-            part = flat.slice(lo, 20_000)
-            bytes_ = pa.array([data[a:b] for a, b in zip(start[lo:lo + 20_000], end[lo:lo + 20_000])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(part.field(n) for n in names[:-1]), bytes_], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, starts = text_bytes(batch[text].cast(pa.string()))
+            data = data.tobytes()
+            listed = batch["_strings"]
+            rows = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
+            flat = listed.flatten()
+            start = flat.field("start").to_numpy() + starts[rows]
+            end = start + flat.field("run").to_numpy() + WINDOW
+            for lo in range(0, len(rows), 20_000):
+                part = flat.slice(lo, 20_000)
+                bytes_ = pa.array([data[a:b] for a, b in zip(start[lo:lo + 20_000], end[lo:lo + 20_000])], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.field(n) for n in names[:-1]), bytes_], names)
+    return run
 
 
 def repeated_windows(groups: np.ndarray, places: np.ndarray, runs: np.ndarray, strings: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -203,28 +206,30 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "string", "first", "window"])
 
 
-def _repeats(docs: DataFrame, crowd: int) -> DataFrame:
-    """Repeated windows of ``docs`` (doc, text): doc and ``spans``, arrays of (start, end) in bytes."""
-    anchors = docs.select("doc", "text").mapInArrow(_scan, _ANCHORS)
+def _repeats(docs: DataFrame, text: str, crowd: int) -> DataFrame:
+    """Repeated windows of ``docs`` (_doc, text): _doc and ``_spans``, arrays of (start, end) in bytes."""
+    anchors = docs.select(F.col("_doc").alias("doc"), F.col(text).cast("string")).mapInArrow(_scan, _ANCHORS)
     often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = anchors.join(often, "anchor").checkpoint()
+    places = stored(anchors.join(often, "anchor"), "anchors")
     strings = (places.groupBy("anchor", "string")
                .agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "run", "place")).alias("one")))
     groups = (strings.groupBy("anchor").agg(F.count("*").alias("members"), F.min("copies").alias("fewest"))
               .where("members > 1 and fewest = 1").select("anchor", "members"))
-    listed = (strings.join(groups, "anchor").groupBy(F.col("one.doc").alias("doc"))
-              .agg(F.collect_list(F.struct("one.start", "one.run", "one.place", "anchor", "string", "members")).alias("strings")))
-    cut = docs.join(listed, "doc").select("text", "strings").mapInArrow(_cut, _STRINGS).checkpoint()
-    compared = (cut.where(F.col("members") <= crowd).repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_compare, _REPEATS))
-    # Groups too large for one task: their windows are counted one by one.
-    windows = cut.where(F.col("members") > crowd).mapInArrow(_windows, "anchor long, string long, first int, window binary")
-    counted = windows.distinct().groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    crowded = windows.join(counted, "window").select("anchor", "string", "first", F.col("first").alias("last"))
+    listed = (strings.join(groups, "anchor").groupBy(F.col("one.doc").alias("_doc"))
+              .agg(F.collect_list(F.struct("one.start", "one.run", "one.place", "anchor", "string", "members")).alias("_strings")))
+    # All columns go along, so that the texts are shuffled once for this join and the last one.
+    cut = docs.join(listed, "_doc").mapInArrow(_cut(text), _STRINGS)
+    found = (cut.where(F.col("members") <= crowd).repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_compare, _REPEATS))
+    if (groups.agg(F.max("members")).first()[0] or 0) > crowd:
+        # Groups too large for one task: their windows are counted one by one.
+        windows = cut.where(F.col("members") > crowd).mapInArrow(_windows, "anchor long, string long, first int, window binary")
+        counted = windows.distinct().groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+        found = found.unionByName(windows.join(counted, "window").select("anchor", "string", "first", F.col("first").alias("last")))
     whole = strings.where("copies > 1").select("anchor", "string", F.lit(0).alias("first"), F.col("one.run").alias("last"))
-    found = whole.unionByName(compared).unionByName(crowded)
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + WINDOW).alias("end"))
-    return places.join(found, ["anchor", "string"]).groupBy("doc").agg(F.collect_list(span).alias("spans"))
+    return (places.join(whole.unionByName(found), ["anchor", "string"]).groupBy(F.col("doc").alias("_doc"))
+            .agg(F.collect_list(span).alias("_spans")))
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -259,10 +264,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", cro
     are empty. Rows that repeat a key and its text are copies of one another. ``crowd`` is the
     number of different strings around one anchor up to which one task compares them.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.withColumn("_doc", F.xxhash64(F.col(key), F.col(text)))
-    spans = _repeats(rows.select(F.col("_doc").alias("doc"), F.col(text).cast("string").alias("text")), crowd)
-    joined = rows.join(spans.withColumnRenamed("doc", "_doc").withColumnRenamed("spans", "_spans"), "_doc", "left")
-    found = joined.withColumn("_cut", _without(F.col(text).cast("string"), F.col("_spans")))
+    found = rows.join(_repeats(rows, text, crowd), "_doc", "left")
+    found = found.withColumn("_cut", _without(F.col(text).cast("string"), F.col("_spans")))
     names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
     return found.withColumns({n: F.col(f"_cut.{n}") for n in names}).drop("_doc", "_spans", "_cut")
