@@ -209,7 +209,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeats(docs: DataFrame, text: str, crowd: int) -> DataFrame:
     """Repeated windows of ``docs`` (_doc, text): _doc and ``_spans``, arrays of (start, end) in bytes."""
     anchors = docs.select(F.col("_doc").alias("doc"), F.col(text).cast("string")).mapInArrow(_scan, _ANCHORS)
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored first, so that the join below is free to split the places of a hot anchor.
+    often = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     places = stored(anchors.join(often, "anchor"), "anchors")
     strings = (places.groupBy("anchor", "string")
                .agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "run", "place")).alias("one")))
