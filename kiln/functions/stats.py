@@ -7,6 +7,7 @@ goes through this function.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 
@@ -15,7 +16,7 @@ def _gamma_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
     n = a
-    for _ in range(10_000):
+    while True:
         n += 1.0
         term *= x / n
         total += term
@@ -31,7 +32,7 @@ def _gamma_fraction(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10_000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -41,7 +42,7 @@ def _gamma_fraction(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
     return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 

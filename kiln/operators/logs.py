@@ -220,12 +220,11 @@ def query_times(logs: DataFrame) -> DataFrame:
     """The measured seconds of each run: its last time, or for query 4 the sum of the
     second and fourth of its last four times.
 
-    Lines are ranked from the end of each run by the balanced sort of
-    :func:`kiln.operators.ordered.rank_in_group`, so no run is sorted in one task.
+    Spark keeps the last four lines of each run before it shuffles them.
     """
     times = time_lines(logs).withColumn("query", query_of_run(F.col("run")))
-    ranked = rank_in_group(times, ["run"], "line_no", "_rank", "_count")
-    ranked = ranked.withColumn("_r", F.col("_count") - F.col("_rank")).where(F.col("_r") <= 4)
+    newest = Window.partitionBy("run").orderBy(F.desc("line_no"))
+    ranked = times.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= 4)
     per = ranked.groupBy("run", "query").agg(
         F.max(F.when(F.col("_r") == 1, F.col("seconds"))).alias("_last"),
         F.max(F.when(F.col("_r") == 3, F.col("seconds"))).alias("_third_last"),

@@ -9,8 +9,11 @@ measured first and folded into the parameters.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
+import pandas as pd
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans, PowerIterationClustering
 from pyspark.ml.feature import CountVectorizer, Word2Vec
@@ -65,12 +68,69 @@ def logistic_regression(df: DataFrame, features: str, label: str, l1: float = 0.
                               maxIter=max_iter, tol=tol).fit(data)
 
 
-def linear_svm(df: DataFrame, features: str, label: str, l2: float = 0.1,
-               max_iter: int = 1000, tol: float = 1e-12):
-    """Hinge loss ``(1/n)·sum max(0, 1 - y(b+w·x)) + (l2/2)·sum w²``."""
-    data = _vectors(df, features, label).where(F.col("_y").isNotNull())
-    return LinearSVC(featuresCol="_f", labelCol="_y", regParam=l2, standardization=False,
-                     fitIntercept=True, maxIter=max_iter, tol=tol).fit(data)
+class LinearModel(NamedTuple):
+    intercept: float
+    coefficients: np.ndarray
+
+
+def _hinge_sums(data: DataFrame, points: np.ndarray, width: float, curvature: bool) -> np.ndarray:
+    """Sums over all rows for each weight vector in ``points`` (the intercept last).
+
+    The hinge is rounded off over ``width``. Gives the losses, or for a single point the
+    gradient and the matrix of second derivatives. Tasks add up their own rows first.
+    """
+    def add_up(batches):
+        total = 0.0
+        for batch in batches:
+            x = np.column_stack([np.stack(batch["_x"].to_numpy()), np.ones(len(batch))]) * (2 * batch["_y"].to_numpy() - 1)[:, None]
+            slack = 1 - x @ points.T
+            if curvature:
+                rise = np.clip(slack[:, 0] / width, 0, 1)
+                near = x[(slack[:, 0] > 0) & (slack[:, 0] < width)]
+                total = total + np.concatenate([-rise @ x, (near.T @ near / width).ravel()])
+            else:
+                total = total + np.where(slack < width, np.maximum(slack, 0) ** 2 / (2 * width), slack - width / 2).sum(0)
+        if not np.isscalar(total):
+            yield pd.DataFrame({"i": np.arange(len(total)), "s": total})
+
+    found = data.mapInPandas(add_up, "i int, s double").groupBy("i").agg(F.sum("s").alias("s")).toPandas()
+    return found.sort_values("i")["s"].to_numpy()
+
+
+def linear_svm(df: DataFrame, features: str, label: str, l2: float = 0.1, width: float = 1e-5) -> LinearModel:
+    """Hinge loss ``(1/n)·sum max(0, 1 - y(b+w·x)) + (l2/2)·sum w²``, minimized.
+
+    Newton steps solve the problem with the hinge's corner rounded off, over a width that
+    shrinks to ``width``; the weights' error is of that order. Only sums the size of the feature matrix reach the driver. Labels
+    must be 0 or 1; rows without one are left out.
+    """
+    data = df.where(F.col(label).isNotNull()).select(F.col(features).alias("_x"), F.col(label).cast("double").alias("_y"))
+    data = data.persist()
+    try:
+        if data.where(~F.col("_y").isin(0.0, 1.0)).limit(1).count():
+            raise ValueError("labels must be 0 or 1")
+        n, d = data.count(), len(data.select("_x").first()[0])
+        penalty = np.append(np.full(d, l2), 0.0)
+        at, round_off = np.zeros(d + 1), 1.0
+        lengths, dampings = 0.25 ** np.arange(5), np.append(1e-12, 10.0 ** np.arange(-8, 3))
+        while True:
+            while True:
+                sums = _hinge_sums(data, at[None], round_off, True) / n
+                slope = sums[:d + 1] + penalty * at
+                bend = sums[d + 1:].reshape(d + 1, d + 1) + np.diag(penalty)
+                # Where few rows lie in the corner, a full step leads astray: try damped and shorter ones too.
+                moves = [-np.linalg.solve(bend + damping * np.eye(d + 1), slope) for damping in dampings]
+                tried = np.array([at, *(at + length * move for move in moves for length in lengths)])
+                value = _hinge_sums(data, tried, round_off, False) / n + (penalty * tried ** 2).sum(1) / 2
+                best = tried[int(np.argmin(value))]
+                moved, at = np.abs(best - at).max(), best
+                if moved <= 1e-9 * max(np.abs(at).max(), 1e-9):
+                    break
+            if round_off <= width:
+                return LinearModel(float(at[-1]), at[:-1])
+            round_off = max(width, round_off / 10)
+    finally:
+        data.unpersist()
 
 
 def linear_svm_sgd(df: DataFrame, features: str, label: str, reg_type: str | None = "l1",
@@ -91,24 +151,25 @@ def linear_svm_sgd(df: DataFrame, features: str, label: str, reg_type: str | Non
                             regType=reg_type, intercept=True)
 
 
-def naive_bayes(df: DataFrame, features: str, label: str, model_type: str = "multinomial",
+def naive_bayes(df: DataFrame, features: str, label: str, classes: int, model_type: str = "multinomial",
                 smoothing: float = 1.0):
-    """Naive Bayes on non-negative features (multinomial) or 0/1 features (bernoulli)."""
-    data = _vectors(df, features, label).where(F.col("_y").isNotNull())
+    """Naive Bayes on non-negative features (multinomial) or 0/1 features (bernoulli).
+
+    ``label`` holds the classes' indices from 0 to ``classes`` - 1.
+    """
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    data = (_vectors(df, features, label).where(F.col("_y").isNotNull())
+            .withColumn("_y", F.col("_y").cast("double").alias("_y", metadata=nominal)))
     return NaiveBayes(featuresCol="_f", labelCol="_y", modelType=model_type,
                       smoothing=smoothing).fit(data)
 
 
 def naive_bayes_rows(spark, model, labels: list[float], positions: list[int]) -> DataFrame:
-    """Log priors and per-position log likelihoods of a naive Bayes model as rows.
-
-    MLlib indexes classes by label value, so labels must be 0, 1, …
-    """
+    """Log priors and per-position log likelihoods of a naive Bayes model, whose classes are ``labels``, as rows."""
     pi = model.pi.toArray()
     theta = model.theta.toArray()
     rows = []
-    for lab in labels:
-        c = int(lab)
+    for c, lab in enumerate(labels):
         rows.append((float(lab), "prior", float(pi[c])))
         rows += [(float(lab), f"f{j}", float(theta[c, k])) for k, j in enumerate(positions)]
     return spark.createDataFrame(rows, "label double, term string, value double")
@@ -158,8 +219,12 @@ def fit_trees(train: DataFrame, features_vec: str, label: str, kind: str, task:
 
 
 def als(train: DataFrame, user: str, item: str, rating: str, rank: int = 10, reg: float = 0.1,
-        iterations: int = 10, implicit: bool = False, blocks: int = 10, seed: int = 42):
-    """Alternating least squares factorization; unseen users or items are dropped when scoring."""
+        iterations: int = 10, implicit: bool = False, blocks: int | None = None, seed: int = 42):
+    """Alternating least squares factorization; unseen users or items are dropped when scoring.
+
+    Users and items are each cut into ``blocks``, by default one per core of the cluster.
+    """
+    blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     return ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, regParam=reg,
                maxIter=iterations, implicitPrefs=implicit, numUserBlocks=blocks,
                numItemBlocks=blocks, coldStartStrategy="drop", seed=seed).fit(train)
@@ -199,9 +264,10 @@ def gaussian_mixture(df: DataFrame, features: str, k: int = 20, iterations: int
         df.select(array_to_vector(F.col(features)).alias("_f")))
 
 
-def term_counts(docs: DataFrame, tokens: str, vocab_size: int = 10000, min_df: float = 2.0):
-    """Sparse term-count vectors of token arrays and the fitted vocabulary."""
-    cv = CountVectorizer(inputCol=tokens, outputCol="counts", vocabSize=vocab_size, minDF=min_df).fit(docs)
+def term_counts(docs: DataFrame, tokens: str):
+    """Sparse term-count vectors of token arrays and the vocabulary, which holds every token."""
+    words = docs.select(F.explode(tokens).alias("_w")).distinct().count()
+    cv = CountVectorizer(inputCol=tokens, outputCol="counts", vocabSize=max(1, words), minDF=1.0).fit(docs)
     return cv.transform(docs), cv.vocabulary
 
 
@@ -210,11 +276,9 @@ def lda_topics(counts: DataFrame, vocabulary: list[str], k: int = 20, iterations
     """Topics of a corpus: the ``top`` words of each topic with their weights."""
     model = LDA(featuresCol="counts", k=k, maxIter=iterations, optimizer=optimizer, seed=seed).fit(counts)
     topics = model.describeTopics(top)
-    vocab = F.array(*[F.lit(w) for w in vocabulary])
-    z = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t"))
-    return z.select(F.col("topic").cast("int"), F.col("rank").cast("int"),
-                    F.element_at(vocab, F.col("t.termIndices") + 1).alias("word"),
-                    F.col("t.termWeights").alias("weight"))
+    rows = [(t.topic, rank, vocabulary[i], float(w)) for t in topics.collect()  # k rows of ``top`` words
+            for rank, (i, w) in enumerate(zip(t.termIndices, t.termWeights))]
+    return counts.sparkSession.createDataFrame(rows, "topic int, rank int, word string, weight double")
 
 
 def power_iteration_clustering(edges: DataFrame, k: int, iterations: int = 20) -> DataFrame:
@@ -228,12 +292,11 @@ def word2vec(sentences: DataFrame, tokens: str, size: int = 100, iterations: int
              min_count: int = 5, seed: int = 0, partitions: int | None = None) -> DataFrame:
     """Word vectors ``(word, vector)`` for every token seen at least ``min_count`` times.
 
-    MLlib trains one model copy per partition and adds the copies up; the order
-    of that sum varies between runs, so only ``partitions=1`` gives the same
-    vectors for the same seed and input. The default, ``ceil(iterations^1.5)``
-    partitions, trades that for parallel training.
+    MLlib trains one model copy per partition, by default one per core of the cluster, and
+    adds the copies up in an order that varies, so vectors differ a little between runs.
+    ``partitions=1`` repeats them exactly, in a single task.
     """
-    parts = partitions or int(np.ceil(iterations ** 1.5))
+    parts = partitions or sentences.sparkSession.sparkContext.defaultParallelism
     model = Word2Vec(inputCol=tokens, vectorSize=size, minCount=min_count, maxIter=iterations,
                      seed=seed, numPartitions=parts).fit(sentences)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))

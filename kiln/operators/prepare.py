@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.random import uniform
+from kiln.operators.ordered import global_positions
 
 # A response is treated as a class label when it is integral with at most this many values.
 MAX_CLASSES = 1000
@@ -30,8 +31,8 @@ def class_distribution(*parts: DataFrame, label: str = "label") -> DataFrame:
         labelled = labelled.unionByName(p.select(label))
     labelled = labelled.where(F.col(label).isNotNull())
     counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    total = labelled.agg(F.count(F.lit(1))).scalar()
-    return counts.select(label, "n", (F.col("n") / total).alias("fraction"))
+    # The window holds one row per label.
+    return counts.select(label, "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("fraction"))
 
 
 def label_profile(df: DataFrame, column: str, max_classes: int = MAX_CLASSES) -> DataFrame:
@@ -44,27 +45,21 @@ def label_profile(df: DataFrame, column: str, max_classes: int = MAX_CLASSES) ->
     is_class = (F.col("n_distinct") > 0) & ~F.coalesce(F.col("non_integer"), F.lit(True)) \
         & (F.col("n_distinct") <= max_classes)
     return prof.select(F.lit(column).alias("column"), F.col("min").cast("double"),
-                       F.col("max").cast("double"), "n_distinct", "non_integer",
+                       F.col("max").cast("double"), F.nullif("n_distinct", F.lit(0)).alias("n_distinct"), "non_integer",
                        is_class.alias("is_classification"))
 
 
-def reindex_labels(*parts: DataFrame, label: str = "label",
-                   max_classes: int = MAX_CLASSES) -> list[DataFrame]:
+def reindex_labels(*parts: DataFrame, label: str = "label") -> list[DataFrame]:
     """Add ``label_index``: the 0-based rank of the label among all distinct labels, ascending.
 
-    The distinct labels of all parts are ranked once. Their number is checked
-    before the small ranking table is broadcast back to the rows.
+    The distinct labels of all parts are ranked once by a sort over many tasks.
     """
     labels = parts[0].select(label)
     for p in parts[1:]:
         labels = labels.unionByName(p.select(label))
     distinct = labels.where(F.col(label).isNotNull()).distinct()
-    n = distinct.count()
-    if n > max_classes:
-        raise ValueError(f"{n} distinct labels: not a class label (at most {max_classes})")
-    ranks = distinct.select(label, (F.dense_rank().over(Window.orderBy(label)) - 1)
-                            .cast("int").alias("label_index"))
-    return [p.join(F.broadcast(ranks), label, "left") for p in parts]
+    ranks = global_positions(distinct, [F.col(label)], out="_rank").select(label, F.col("_rank").cast("int").alias("label_index"))
+    return [p.join(ranks, label, "left") for p in parts]
 
 
 def mark_categorical(df: DataFrame, features: str, arities: dict[int, int], n_features: int,

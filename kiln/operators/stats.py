@@ -44,13 +44,16 @@ def correlation_matrix(df: DataFrame, features: str, method: str = "pearson") ->
     """Correlation between every ordered pair of positions as rows ``(i, j, r)``.
 
     Pearson or Spearman (ranks with ties averaged) by MLlib. A position with zero
-    variance gives null correlations.
+    variance gives null correlations, also with itself.
     """
     spark = df.sparkSession
     vec = df.select(array_to_vector(F.col(features)).alias("v"))
     m = Correlation.corr(vec, "v", method).head()[0].toArray()
     d = m.shape[0]
-    rows = [(i, j, None if math.isnan(m[i, j]) else float(m[i, j])) for i in range(d) for j in range(d)]
+    spread = vec.select(Summarizer.metrics("min", "max").summary(F.col("v")).alias("s")).select("s.*").first()
+    varies = [lo < hi for lo, hi in zip(spread["min"], spread["max"])]
+    rows = [(i, j, float(m[i, j]) if varies[i] and varies[j] and not math.isnan(m[i, j]) else None)
+            for i in range(d) for j in range(d)]
     return spark.createDataFrame(rows, "i int, j int, r double")
 
 

@@ -44,6 +44,12 @@ def kv_sort_by_key_int(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sort_by_key(ints, F.col("key").asc_nulls_last())
 
 
+def kv_sort_by_key_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs ordered by a 10-digit hash code of the key, which spreads clustered keys evenly."""
+    hashed = kv_pairs(spark, data_dir).withColumn("hashed", F.substring(F.md5("key"), 1, 10))
+    return ops.sort_by_key(hashed, F.col("hashed")).select("pos", "hashed", "key", "value")
+
+
 def kv_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of pairs."""
     return ops.count_rows(kv_pairs(spark, data_dir))

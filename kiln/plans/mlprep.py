@@ -89,11 +89,11 @@ FROM points WHERE label IS NOT NULL GROUP BY label
 """
 
 LABEL_PROFILE_SQL = """
-SELECT 'label' AS column, min(label), max(label), count(DISTINCT label), bool_or(label <> floor(label)),
+SELECT 'label' AS column, min(label), max(label), nullif(count(DISTINCT label), 0), bool_or(label <> floor(label)),
        coalesce(count(label) > 0 AND NOT bool_or(label <> floor(label)) AND count(DISTINCT label) <= 1000, false)
 FROM points
 UNION ALL
-SELECT 'target', min(target), max(target), count(DISTINCT target), bool_or(target <> floor(target)),
+SELECT 'target', min(target), max(target), nullif(count(DISTINCT target), 0), bool_or(target <> floor(target)),
        coalesce(count(target) > 0 AND NOT bool_or(target <> floor(target)) AND count(DISTINCT target) <= 1000, false)
 FROM points
 """

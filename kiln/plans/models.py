@@ -16,7 +16,7 @@ from kiln.sources.tables import read_table
 
 
 def _coefficients(spark, model) -> DataFrame:
-    return ops.coefficient_rows(spark, model.intercept, model.coefficients.toArray())
+    return ops.coefficient_rows(spark, model.intercept, model.coefficients)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,10 @@ def linear_svm_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.coefficient_rows(spark, model.intercept, model.weights.toArray())
 
 
-def _labels(df: DataFrame) -> list[float]:
-    """The distinct class labels, checked to be few before they reach the driver."""
-    distinct = df.where(F.col("label").isNotNull()).select("label").distinct()
-    n = distinct.count()
-    if n > prepare.MAX_CLASSES:
-        raise ValueError(f"{n} distinct labels: not a class label")
-    return sorted(r[0] for r in distinct.collect())
+def _indexed(df: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Rows with a label and its index, and the labels in that order, one per class of the model."""
+    rows = prepare.reindex_labels(df.where(F.col("label").isNotNull()))[0]
+    return rows, [r[0] for r in rows.select("label").distinct().orderBy("label").collect()]
 
 
 def _abs_points(spark, data_dir) -> DataFrame:
@@ -86,9 +83,9 @@ def _abs_points(spark, data_dir) -> DataFrame:
 
 def naive_bayes_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on absolute feature values, smoothing 1: log priors and likelihoods."""
-    p = _abs_points(spark, data_dir)
-    model = ops.naive_bayes(p, "features", "label", "multinomial", 1.0)
-    return ops.naive_bayes_rows(spark, model, _labels(p), list(range(N_FEATURES)))
+    p, labels = _indexed(_abs_points(spark, data_dir))
+    model = ops.naive_bayes(p, "features", "label_index", len(labels), "multinomial", 1.0)
+    return ops.naive_bayes_rows(spark, model, labels, list(range(N_FEATURES)))
 
 
 def _binary_points(spark, data_dir) -> DataFrame:
@@ -100,17 +97,17 @@ def _binary_points(spark, data_dir) -> DataFrame:
 
 def naive_bayes_bernoulli(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bernoulli naive Bayes on the four binary positions, smoothing 1."""
-    p = _binary_points(spark, data_dir)
-    model = ops.naive_bayes(p, "features", "label", "bernoulli", 1.0)
-    return ops.naive_bayes_rows(spark, model, _labels(p), BINARY_POSITIONS)
+    p, labels = _indexed(_binary_points(spark, data_dir))
+    model = ops.naive_bayes(p, "features", "label_index", len(labels), "bernoulli", 1.0)
+    return ops.naive_bayes_rows(spark, model, labels, BINARY_POSITIONS)
 
 
 def naive_bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training accuracy, in percent, of multinomial naive Bayes."""
-    p = _abs_points(spark, data_dir).where(F.col("label").isNotNull())
-    model = ops.naive_bayes(p, "features", "label", "multinomial", 1.0)
+    p, labels = _indexed(_abs_points(spark, data_dir))
+    model = ops.naive_bayes(p, "features", "label_index", len(labels), "multinomial", 1.0)
     from pyspark.ml.functions import array_to_vector
-    scored = model.transform(p.select(array_to_vector("features").alias("_f"), F.col("label").alias("_y")))
+    scored = model.transform(p.select(array_to_vector("features").alias("_f"), F.col("label_index").alias("_y")))
     return ops.accuracy(scored, "prediction", "_y")
 
 
@@ -175,11 +172,12 @@ def gbt_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rating_sets(spark, data_dir, implicit: bool):
+    """Training and test ratings: of each user and item the newest one, of equally new ones the highest."""
     train, test = rating_splits(spark, data_dir)
 
     def latest(df):
         return (df.groupBy("user_id", "item_id")
-                .agg(F.max_by("rating", "rated_at").alias("rating")))
+                .agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating")))
     train, test = latest(train), latest(test)
     if implicit:
         train = train.withColumn("rating", (F.col("rating") >= 3.0).cast("double"))
@@ -250,12 +248,9 @@ def power_iteration_clustering(spark: SparkSession, data_dir: str, rings: int =
 
 
 def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100-dimensional vectors of crawl words seen at least 5 times, 3 iterations, seed 0.
-
-    Trained on one partition so that reruns give the same vectors.
-    """
+    """100-dimensional vectors of crawl words seen at least 5 times, 3 iterations, seed 0."""
     return ops.word2vec(_crawl_tokens(spark, data_dir), "tokens", size=100, iterations=3,
-                        min_count=5, seed=0, partitions=1)
+                        min_count=5, seed=0)
 
 
 def fp_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ read from its replay-safe sink.
 from __future__ import annotations
 
 import datetime
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,8 +165,7 @@ def recoverable_word_count(spark: SparkSession, data_dir: str, max_files: int =
 
 def gen_kv_stream(spark: SparkSession, data_dir: str, streams: int = 2, duration: int = 60,
                   unique_keys: int = 1000, unique_values: int = 100, seed: int = 5,
-                  start: str = "2026-03-01 00:00:00", seconds_per_batch: int = 10,
-                  timeout_s: float = 600.0) -> DataFrame:
+                  start: str = "2026-03-01 00:00:00", seconds_per_batch: int = 10) -> DataFrame:
     """Seeded keyed sources emitting ``rate`` records per event-time second for ``duration`` seconds.
 
     ``rate`` is sized from the kv_stream table and ``start`` is a UTC time.
@@ -196,15 +194,9 @@ def gen_kv_stream(spark: SparkSession, data_dir: str, streams: int = 2, duration
     sink = root + "/records"
     q = (keyed.union_streams(sources).writeStream.foreachBatch(batch_folder_sink(sink))
          .option("checkpointLocation", root + "/checkpoint").trigger(processingTime="0 seconds").start())
-    deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline:
-            q.awaitTermination(0.5)
-            if q.exception() is not None:
-                raise q.exception()
-            prog = q.lastProgress
-            if prog and prog.get("batchId", -1) >= batches - 1:
-                break
+        while not (q.lastProgress and q.lastProgress["batchId"] >= batches - 1):
+            q.awaitTermination(0.5)  # raises the query's error if it failed
     finally:
         q.stop()
     out = read_changes(spark, sink).drop("batch_id")

@@ -93,14 +93,9 @@ def scan_rankings_1c(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append query 1a's rows to table ``result`` by position; return the whole table.
 
-    The table is declared when absent. A ``result`` table of another shape (left
-    by a query 2 or 3 run) is declared anew, since its rows cannot be kept
-    under this schema.
+    The table is declared when absent. A ``result`` table of another shape, left by a query 2
+    or 3 run, is first kept under another name.
     """
-    if spark.catalog.tableExists("result"):
-        current = spark.table("result").schema
-        if [f.dataType for f in current.fields] != [f.dataType for f in RESULT1_SCHEMA.fields]:
-            store_table(spark.createDataFrame([], RESULT1_SCHEMA), "result")
     declare_table(spark, "result", RESULT1_SCHEMA)
     rows = ops.scan_filter(rankings(spark, data_dir), QUERY1_MIN_RANK["1a"])
     return insert_into(rows, "result")
@@ -196,12 +191,34 @@ def url_link_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(ops.url_count_totals(partial), "url_counts_total")
 
 
+def page_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, visits, visitors, revenue and incoming links of every address of the web log."""
+    visits = uservisits(spark, data_dir).groupBy(F.col("destURL").alias("page")).agg(
+        F.count(F.lit(1)).alias("n_visits"), F.count_distinct("sourceIP").alias("n_visitors"), F.sum("adRevenue").alias("revenue"))
+    links = ops.url_count_totals(ops.extract_url_counts(crawl(spark, data_dir))).select(
+        F.col("destPage").alias("page"), F.col("totalCount").alias("n_links"))
+    ranked = rankings(spark, data_dir).select(F.col("pageURL").alias("page"), "pageRank")
+    return ranked.join(visits, "page", "full").join(links, "page", "full").select(
+        "page", "pageRank", F.coalesce("n_visits", F.lit(0)).alias("n_visits"),
+        F.coalesce("n_visitors", F.lit(0)).alias("n_visitors"), "revenue", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 URL_LINK_TOTALS_SQL = r"""
 SELECT destPage, count(*)::BIGINT AS totalCount
 FROM (SELECT unnest(regexp_extract_all(line, 'https?://\S+')) AS destPage FROM crawl_lines)
 GROUP BY destPage
 """
 
+PAGE_TRAFFIC_REPORT_SQL = f"""
+WITH v AS (SELECT destURL AS page, count(*) AS n_visits, count(DISTINCT sourceIP) AS n_visitors, sum(adRevenue) AS revenue
+           FROM uservisits GROUP BY destURL),
+l AS ({URL_LINK_TOTALS_SQL}),
+p AS (SELECT pageURL AS page FROM rankings UNION SELECT page FROM v UNION SELECT destPage FROM l)
+SELECT p.page, r.pageRank, coalesce(v.n_visits, 0) AS n_visits, coalesce(v.n_visitors, 0) AS n_visitors, v.revenue,
+       coalesce(l.totalCount, 0) AS n_links
+FROM p LEFT JOIN rankings r ON r.pageURL = p.page LEFT JOIN v ON v.page = p.page LEFT JOIN l ON l.destPage = p.page
+"""
+
 URL_LINK_COUNTS_SQL = r"""
 WITH h AS (
   SELECT file, line_no, line,

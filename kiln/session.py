@@ -53,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             root = current.rstrip("/").rsplit("/", 1)[0]
         else:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kiln_checkpoints"
     if not current:
         sc.setCheckpointDir(root)

@@ -214,7 +214,8 @@ def gen_banded_graph(spark: SparkSession, n: int, degree: int, rings: int = 1) -
 
     With ``rings`` > 1 the ``n`` vertices form that many disjoint rings of
     consecutive ids (sizes differ by at most one), planted clusters for graph
-    clustering.
+    clustering. The edges of ring r then weigh r + 1: vertices of equal degree
+    could not be told apart by a walk that starts from the degrees.
     """
     v = spark.range(n).select(F.col("id").alias("src"))
     size_small = n // rings
@@ -226,10 +227,10 @@ def gen_banded_graph(spark: SparkSession, n: int, degree: int, rings: int = 1) -
         extra * (size_small + 1) + (ring - extra) * size_small)
     size = F.when(ring < extra, F.lit(size_small + 1)).otherwise(F.lit(size_small))
     steps = F.sequence(F.lit(1), F.lit(degree // 2))
-    e = v.select("src", start.alias("_start"), size.alias("_size"), F.explode(steps).alias("s"))
+    e = v.select("src", start.alias("_start"), size.alias("_size"), (ring + 1.0).alias("weight"), F.explode(steps).alias("s"))
     e = e.where(F.col("s") < F.col("_size"))
     dst = F.col("_start") + F.pmod(F.col("src") - F.col("_start") - F.col("s"), F.col("_size"))
-    return e.select(F.col("src").cast("bigint"), dst.cast("bigint").alias("dst"), F.lit(1.0).alias("weight"))
+    return e.select(F.col("src").cast("bigint"), dst.cast("bigint").alias("dst"), "weight")
 
 
 def gen_sentences(spark: SparkSession, n: int, words: int, seed: int = 5,

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import PySparkException
+
+# Held while a table name is pointed at another folder.
+_CATALOG = threading.Lock()
 
 # Declared schemas of the web-log benchmark tables, in their column order.
 RANKINGS_SCHEMA = T.StructType([
@@ -89,52 +95,35 @@ def read_text_lines(spark: SparkSession, path: str | list[str], recursive: bool
 
 
 def store_table(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as warehouse table ``name``, replacing earlier contents; return the table.
+    """Store ``df`` as warehouse table ``name`` and return the rows stored.
 
-    A table of the same shape is overwritten in place. A folder left by an
-    earlier session under the table's default location is adopted as the
-    table's location and overwritten.
+    Every version goes to a new folder, and the table is then pointed at it. Rows returned
+    earlier keep their own folder, so they stay right when the table is replaced, and
+    queries that store the same table at the same time don't meet.
     """
-    spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        if _same_columns(spark.table(name).schema, df.schema):
-            df.write.insertInto(name, overwrite=True)
-            return spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
-    try:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    except PySparkException as e:
-        if not _location_exists(e):
-            raise
-        location = _default_location(spark, name)
-        spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
-        df.write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    path = _new_location(df.sparkSession, name)
+    df.write.parquet(path)
+    with _CATALOG:
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+        df.sparkSession.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def declare_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Create an empty Parquet table ``name`` with ``schema`` unless it exists.
 
-    A folder left at the table's default location by an earlier session is
-    adopted: its rows are kept when they have this schema, else replaced.
+    A table of that name with other columns or types is kept, with all its rows, as
+    ``<name>_<number>``.
     """
-    if spark.catalog.tableExists(name):
-        return
-    try:
-        spark.catalog.createTable(name, source="parquet", schema=schema)
-    except PySparkException as e:
-        if not _location_exists(e):
-            raise
-        location = _default_location(spark, name)
-        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
-        try:
-            compatible = _same_columns(spark.read.parquet(location).schema, schema)
-        except PySparkException:
-            compatible = True
-        if not compatible:
-            # Rows of another shape, left by an earlier table of this name, cannot be kept.
-            spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
+    with _CATALOG:
+        if spark.catalog.tableExists(name):
+            if _same_columns(spark.table(name).schema, schema):
+                return
+            kept = next(k for i in itertools.count(1) if not spark.catalog.tableExists(k := f"{name}_{i}"))
+            spark.sql(f"ALTER TABLE {name} RENAME TO {kept}")
+        path = _new_location(spark, name)
+        spark.createDataFrame([], schema).write.parquet(path)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def insert_into(df: DataFrame, name: str) -> DataFrame:
@@ -145,19 +134,12 @@ def insert_into(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _location_exists(e: PySparkException) -> bool:
-    """Whether Spark refused a managed table because its folder is already there."""
-    return "LOCATION_ALREADY_EXISTS" in (e.getCondition() or "") or "LOCATION_ALREADY_EXISTS" in str(e)
-
-
 def _same_columns(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def _default_location(spark: SparkSession, name: str) -> str:
-    db = spark.catalog.currentDatabase()
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/{name}" if db == "default" else f"{warehouse}/{db}.db/{name}"
+def _new_location(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, level: str = "MEMORY_AND_DISK") -> DataFrame:

@@ -121,3 +121,10 @@ def test_lookup_without_broadcast_gives_the_same_rows(spark, odd):
     small = broadcast_lookup(kv, keys)
     shuffled = broadcast_lookup(kv, keys, max_broadcast=1)
     assert sorted(map(repr, small.collect())) == sorted(map(repr, shuffled.collect()))
+
+
+def test_sort_by_hashed_key(spark, sf01):
+    rows = sorted(P.kv_sort_by_key_hashed(spark, sf01).collect(), key=lambda r: r.pos)
+    assert [r.pos for r in rows] == list(range(P.kv_pairs(spark, sf01).count()))
+    assert all(a.hashed <= b.hashed for a, b in zip(rows, rows[1:]))
+    assert len({(r.key, r.hashed) for r in rows}) == len({r.key for r in rows}) and all(len(r.hashed) == 10 for r in rows)

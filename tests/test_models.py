@@ -80,12 +80,28 @@ def test_linear_svm_is_optimal(spark, sf01):
     z = np.hstack([np.ones((len(y), 1)), x])
     b = _coef(P.linear_svm(spark, sf01))
 
-    def obj(v):
-        return np.maximum(0, 1 - ys * (z @ v)).mean() + 0.05 * (v[1:] ** 2).sum()
-
-    rng = np.random.default_rng(0)
-    best = obj(b)
-    assert all(obj(b + 1e-3 * rng.standard_normal(len(b))) >= best - 1e-9 for _ in range(300))
+    # The optimum follows from which rows lie on the margin: solve for it and check that it is one.
+    slack = 1 - ys * (z @ b)
+    on, over = np.flatnonzero(np.abs(slack) < 3e-5), slack >= 3e-5
+    d, k = z.shape[1], len(on)
+    rows = z[on] * ys[on, None]
+    penalty = np.diag(np.append(0.0, np.full(d - 1, 0.1 * len(y))))
+    system = np.block([[penalty, -rows.T], [rows, np.zeros((k, k))]])
+    right = np.append((z[over] * ys[over, None]).sum(0), np.ones(k))
+    found = np.linalg.lstsq(system, right, rcond=None)[0]
+    exact, share = found[:d], found[d:]
+    assert np.abs(system @ found - right).max() < 1e-6 and share.min() > -1e-6 and share.max() < 1 + 1e-6
+    left = 1 - ys * (z @ exact)
+    assert (left[over] > -1e-9).all() and (np.delete(left, np.append(on, np.flatnonzero(over))) < 1e-9).all()
+    assert np.abs(b[1:] - exact[1:]).max() <= 1e-4 * np.abs(exact).max()
+
+
+def test_naive_bayes_of_any_labels(spark, tmp_dir):
+    rows = [(i, 1.0 if i % 3 else 3.0, 0.0, [float((i + j) % 2) for j in range(24)]) for i in range(60)]
+    spark.createDataFrame(rows, "point_id long, label double, target double, features array<double>").write.parquet(f"{tmp_dir}/points.parquet")
+    for job in (P.naive_bayes_multinomial, P.naive_bayes_bernoulli):
+        got = {r.label: r.value for r in job(spark, tmp_dir).where("term = 'prior'").collect()}
+        assert set(got) == {1.0, 3.0} and got[1.0] > got[3.0]
 
 
 @pytest.mark.parametrize("job,sql", [(P.naive_bayes_multinomial, P.NAIVE_BAYES_MULTINOMIAL_SQL),
@@ -165,8 +181,13 @@ def test_word2vec_vocabulary(spark, sf01):
     want = {r[0] for r in sql_rows(sf01, P.WORD2VEC_VOCABULARY_SQL)}
     assert {r.word for r in got} == want
     assert all(len(r.vector) == 100 and all(math.isfinite(v) for v in r.vector) for r in got)
-    again = {r.word: r.vector for r in P.word2vec(spark, sf01).collect()}
-    assert all(np.allclose(again[r.word], r.vector) for r in got)
+
+
+def test_word2vec_on_one_partition_repeats(spark):
+    from kiln.operators.models import word2vec
+    lines = spark.createDataFrame([([f"w{(i * j) % 17}" for j in range(9)],) for i in range(200)], "tokens array<string>")
+    runs = [{r.word: r.vector for r in word2vec(lines, "tokens", size=8, partitions=1).collect()} for _ in range(2)]
+    assert len(runs[0]) == 17 and all(np.allclose(runs[1][w], v) for w, v in runs[0].items())
 
 
 def test_trees_beat_constant(spark, sf01):
@@ -196,10 +217,16 @@ def test_kmeans_and_mixture(spark, sf01):
 
 def test_power_iteration_recovers_rings(spark, sf01):
     got = {r.id: r.cluster for r in P.power_iteration_clustering(spark, sf01, rings=3).collect()}
-    n = len(got)
-    size = n // 3
-    groups = [{got[v] for v in range(k * size, (k + 1) * size) if v in got} for k in range(3)]
-    assert sum(len(g) == 1 for g in groups) >= 2
+    small, extra = divmod(len(got), 3)
+    edges = [k * small + min(k, extra) for k in range(4)]
+    groups = [{got[v] for v in range(lo, hi)} for lo, hi in zip(edges, edges[1:])]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+def test_term_counts_keep_every_word(spark):
+    from kiln.operators import models as ops
+    docs = spark.createDataFrame([([f"w{i}"],) for i in range(10_500)], "tokens array<string>")
+    assert len(ops.term_counts(docs, "tokens")[1]) == 10_500
 
 
 def test_lda_topics(spark, sf01):

@@ -65,7 +65,7 @@ def test_libsvm_single_file_is_split(spark, sf01, tmp_dir):
     assert again == n_test
 
 
-def test_store_table_adopts_a_left_over_folder(spark):
+def test_store_table_beside_a_left_over_folder(spark):
     from kiln.sources.tables import store_table
     spark.sql("DROP TABLE IF EXISTS left_over")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").split(":", 1)[-1]
@@ -77,7 +77,7 @@ def test_store_table_adopts_a_left_over_folder(spark):
     assert sorted(r.n for r in again.collect()) == [0, 1]
 
 
-def test_declare_table_adopts_a_left_over_folder(spark):
+def test_declare_table_beside_a_left_over_folder(spark):
     from pyspark.sql import types as T
 
     from kiln.sources.tables import declare_table, insert_into
@@ -88,7 +88,7 @@ def test_declare_table_adopts_a_left_over_folder(spark):
     assert insert_into(spark.range(3).withColumnRenamed("id", "n"), "left_declared").count() == 3
 
 
-def test_declare_table_replaces_left_over_rows_of_another_shape(spark):
+def test_declare_table_leaves_left_over_rows_of_another_shape(spark):
     from pyspark.sql import types as T
 
     from kiln.sources.tables import declare_table
@@ -99,3 +99,4 @@ def test_declare_table_replaces_left_over_rows_of_another_shape(spark):
     declare_table(spark, "left_shape", T.StructType([T.StructField("pageURL", T.StringType()),
                                                       T.StructField("pageRank", T.IntegerType())]))
     assert spark.table("left_shape").count() == 0
+    assert spark.read.parquet(os.path.join(warehouse, "left_shape")).count() == 1

@@ -122,3 +122,24 @@ def test_one_pass_gram_matches_blocked_product(spark, sf01):
     g = linalg.gram_matrix(p, "features", 24, block=7)
     x = _feature_matrix(sf01)
     assert np.allclose(g, x.T @ x, rtol=1e-10)
+
+
+def test_chi_square_tail_of_very_large_tables():
+    from kiln.functions.stats import chi2_sf
+    assert abs(chi2_sf(4e8, 400_000_000) - 0.5) < 1e-4
+
+
+def test_constant_position_has_no_correlation(spark):
+    from kiln.operators.stats import correlation_matrix
+    rows = [([1.0, float(i), float(i % 3)],) for i in range(20)]
+    table = spark.createDataFrame(rows, "x array<double>")
+    for method in ("pearson", "spearman"):
+        got = {(r.i, r.j): r.r for r in correlation_matrix(table, "x", method).collect()}
+        assert all(r is None for (i, j), r in got.items() if 0 in (i, j)) and got[1, 1] == pytest.approx(1)
+
+
+def test_reindex_many_labels(spark):
+    from kiln.operators.prepare import reindex_labels
+    table = spark.createDataFrame([(i * 1.5,) for i in range(1200)] + [(None,)], "label double")
+    got = reindex_labels(table)[0].collect()
+    assert {(r.label, r.label_index) for r in got} == {(i * 1.5, i) for i in range(1200)} | {(None, None)}

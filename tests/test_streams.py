@@ -33,7 +33,7 @@ def test_batch_word_counts_add_up(spark, odd):
 
 
 def test_gen_kv_stream(spark, sf001):
-    rows = P.gen_kv_stream(spark, sf001, duration=5, seconds_per_batch=2, timeout_s=300).collect()
+    rows = P.gen_kv_stream(spark, sf001, duration=5, seconds_per_batch=2).collect()
     r = sql_rows(sf001, "SELECT count(*) FROM kv_stream")[0][0]
     rate = -(-r // 10)
     assert len(rows) == 2 * rate * 5

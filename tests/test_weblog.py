@@ -138,3 +138,26 @@ def test_import_crawl_files_names_files_below_the_root(spark, tmp_dir):
     assert stats == [("crawl/00/part-00000", 3, 2), ("crawl/01/part-00001", 1, 0)]
     docs = sorted(tuple(r) for r in spark.table("documents").collect())
     assert docs[2] == ("crawl/00/part-00000", 2, "  spaced\tand tabbed  ")
+
+
+def test_results_stay_right_when_others_store_the_same_table(spark, sf01):
+    from concurrent.futures import ThreadPoolExecutor
+    first = [P.scan_rankings_1a(spark, sf01), P.ip_prefix_revenue_2a(spark, sf01)]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda job: job(spark, sf01).count(), [P.scan_rankings_1b, P.ip_prefix_revenue_2c] * 2))
+    assert_same(first[0], sf01, P.SCAN_RANKINGS_SQL.format(min_rank=1000))
+    assert_same(first[1], sf01, P.IP_PREFIX_REVENUE_SQL.format(n=8), digits=4)
+
+
+def test_append_keeps_all_earlier_rows(spark, sf01):
+    total = P.ip_prefix_revenue_2a(spark, sf01).count()
+    before = {t.name for t in spark.catalog.listTables()}
+    once = P.append_query_result(spark, sf01).count()
+    assert P.append_query_result(spark, sf01).count() == 2 * once
+    kept = {t.name for t in spark.catalog.listTables()} - before
+    assert [spark.table(t).count() for t in kept] == [total]
+
+
+def test_page_traffic_report(spark, sf01, odd):
+    for d in (sf01, odd):
+        assert_same(P.page_traffic_report(spark, d), d, P.PAGE_TRAFFIC_REPORT_SQL, digits=4)
