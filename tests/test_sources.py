@@ -100,3 +100,12 @@ def test_declare_table_leaves_left_over_rows_of_another_shape(spark):
                                                       T.StructField("pageRank", T.IntegerType())]))
     assert spark.table("left_shape").count() == 0
     assert spark.read.parquet(os.path.join(warehouse, "left_shape")).count() == 1
+
+
+def test_remove_scratch_leaves_other_folders(spark, tmp_dir):
+    from kiln.session import remove_scratch, scratch_path
+    own, other = scratch_path(spark, "test"), os.path.join(tmp_dir, "other")
+    for path in (own, other):
+        spark.range(3).write.parquet(path)
+    remove_scratch(spark)
+    assert not os.path.exists(own.split(":", 1)[-1]) and spark.read.parquet(other).count() == 3
