@@ -94,8 +94,8 @@ class PermutationIndex:
     another width than the first pivot, or hold null or non-finite components take no part.
     """
 
-    def __init__(self, vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", pivots: int = 128,
-                 length: int = 16, reranked: int = 800):
+    def __init__(self, vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", pivots: int = 256,
+                 length: int = 48, reranked: int = 800):
         self.rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
         usable = (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         chosen = (self.rows.where(usable & F.exists("vector", lambda x: x != 0)).select("vector").distinct()
