@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import decontaminate, quality, simhash, suffix_dedup
-from kiln.llm.queries import good_documents, language_mixture
+from kiln.llm.queries import good_documents, language_mixture, toxic_documents
 from kiln.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that importance resampling rejects."""
-    return quality.QualityFilter(docs, good_documents(spark, data_dir)).keep(docs)
+    return quality.QualityFilter(docs, good_documents(spark, data_dir), toxic_documents(spark, data_dir)).keep(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -94,3 +94,12 @@ def counts(column: pa.Array, chosen: np.ndarray, n: int, bits: int) -> np.ndarra
         np.add.at(inside, bounds[keep, 1], -1)
         total += np.bincount(found[np.cumsum(inside[:-1], dtype=np.int8) > 0], minlength=1 << bits)
     return total
+
+
+def holders(column: pa.Array, n: int, bits: int) -> np.ndarray:
+    """Texts per bucket that hold an n-gram of it; a text in several pieces counts in each."""
+    total = np.zeros(1 << bits, dtype=np.int64)
+    for found, _, bounds in pieces(column, n, bits):
+        for start, end in bounds:
+            total[np.unique(found[start:end])] += 1
+    return total

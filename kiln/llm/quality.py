@@ -5,11 +5,15 @@ labelled table calls good, one of the whole corpus. A document's importance is t
 of its probabilities under the two. Gumbel noise is added to the logarithm and the
 largest k sums are kept, which draws k documents without replacement, each in proportion
 to its importance.
+
+A few insults hardly change a long text's probability. So the importance is also divided by
+how much more often the documents labelled bad hold an n-gram than the good ones do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,84 +23,130 @@ from pyspark.sql import functions as F
 from kiln.llm import ngrams
 from kiln.session import checkpoint_root
 
+# Length and hash bits of the n-grams: short ones for the two models, which need many of each,
+# longer ones to tell the words of bad texts apart.
 N, BITS = 4, 16
-_COUNTS = "stratum string, target boolean, bucket int, n long"
+BAD_N, BAD_BITS = 5, 20
+_COUNTS = "model string, stratum string, bucket int, n long"
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's n-grams: the corpus as a whole, target documents by stratum.
+    """One task's n-grams per bucket.
 
-    Bucket -1 holds the corpus total of each stratum.
+    Model "corpus" counts those of all texts and "target" those of good ones by stratum.
+    "good" and "bad" count the labelled texts that hold an n-gram of the bucket. Bucket -1
+    has the bytes of each stratum, and the number of good and bad texts.
     """
-    corpus = np.zeros(1 << BITS, dtype=np.int64)
-    target: dict[str, np.ndarray] = {}
-    totals: dict[str, int] = {}
+    found: dict[tuple[str, str], np.ndarray] = {}
+    totals: dict[tuple[str, str], int] = {}
+
+    def add(into: dict, key: tuple[str, str], value) -> None:
+        into[key] = into.get(key, 0) + value
+
     for batch in batches:
-        text, stratum, chosen = batch.columns
-        every = np.ones(len(text), dtype=bool)
-        corpus += ngrams.counts(text, every, N, BITS)
+        text, stratum, label = batch.columns
+        names, labels = np.array(stratum.to_pylist(), dtype=object), np.array(label.to_pylist(), dtype=object)
+        add(found, ("corpus", ""), ngrams.counts(text, np.ones(len(text), dtype=bool), N, BITS))
         sizes = np.diff(ngrams.text_bytes(text)[1])
-        for name in set(stratum.to_pylist()):
-            same = np.array([s == name for s in stratum.to_pylist()])
-            totals[name] = totals.get(name, 0) + int(sizes[same].sum())
-            if (picked := same & chosen.to_numpy(zero_copy_only=False)).any():
+        for name in set(names):
+            add(totals, ("corpus", name), int(sizes[names == name].sum()))
+            if (picked := (names == name) & (labels == "good")).any():
                 part = text.filter(pa.array(picked))
-                found = ngrams.counts(part, np.ones(len(part), dtype=bool), N, BITS)
-                target[name] = target.get(name, 0) + found
-    for name, is_target, found in [("", False, corpus), *((s, True, c) for s, c in target.items())]:
-        full = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([name] * len(full), pa.string()), pa.array([is_target] * len(full)),
-             pa.array(full, pa.int32()), pa.array(found[full])], ["stratum", "target", "bucket", "n"])
+                add(found, ("target", name), ngrams.counts(part, np.ones(len(part), dtype=bool), N, BITS))
+        for kind in ("good", "bad"):
+            if (picked := labels == kind).any():
+                add(found, (kind, ""), ngrams.holders(text.filter(pa.array(picked)), BAD_N, BAD_BITS))
+                add(totals, (kind, ""), int(picked.sum()))
+    for (model, name), n in found.items():
+        full = np.flatnonzero(n)
+        yield _rows([model] * len(full), [name] * len(full), full, n[full])
     if totals:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.string()), pa.array([False] * len(totals)),
-             pa.array([-1] * len(totals), pa.int32()), pa.array(list(totals.values()), pa.int64())],
-            ["stratum", "target", "bucket", "n"])
-
-
-def fit_importance(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text",
-                   stratum: str = "lang", max_good: int = 20_000, prior: float = 5.0) -> np.ndarray:
-    """Log ratio of the two models for every n-gram bucket.
-
-    ``good`` lists keys of good documents; at most ``max_good`` of them, chosen by hash, form
-    the target model. The corpus model counts every document. Target documents are weighted
-    so that each value of ``stratum`` (few, such as languages) has the share of text it has
-    in the corpus; otherwise a chance surplus of one language would count as quality.
-    ``prior`` n-grams are added to each bucket of both models. Without good documents all
-    ratios are 0.
+        yield _rows([m for m, _ in totals], [s for _, s in totals], [-1] * len(totals), list(totals.values()))
+
+
+class Importance(NamedTuple):
+    """What each n-gram adds to a text's log importance: by the two models, and less for bad words."""
+    ratio: np.ndarray
+    evidence: np.ndarray
+
+
+def _rows(model: list[str], stratum: list[str], bucket, n) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(model, pa.string()), pa.array(stratum, pa.string()),
+                                       pa.array(bucket, pa.int32()), pa.array(n, pa.int64())],
+                                      ["model", "stratum", "bucket", "n"])
+
+
+def _sample(labelled: DataFrame, key: str, label: str, size: int) -> DataFrame:
+    return (labelled.select(F.col(key).alias("_key")).where("_key is not null").distinct()
+            .orderBy(F.xxhash64("_key"), "_key").limit(size).withColumn("_label", F.lit(label)))
+
+
+def bad_evidence(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int, deviations: float = 4.0) -> np.ndarray:
+    """For every bucket, the log of how much more often bad texts hold its n-grams than good ones.
+
+    Takes the number of texts that hold them. An excess within ``deviations`` standard
+    deviations of what the good texts lead to expect may be chance and counts as 0.
+    """
+    if not n_good or not n_bad:
+        return np.zeros(len(good))
+    expected = good * (n_bad / n_good)
+    excess = (bad - expected) / np.sqrt(expected + 1) > deviations
+    return np.where(excess, np.log((bad + 1) / (expected + 1)), 0.0)
+
+
+def fit_importance(docs: DataFrame, good: DataFrame, bad: DataFrame | None = None, key: str = "doc_id",
+                   text: str = "text", stratum: str = "lang", max_labelled: int = 20_000,
+                   prior: float = 5.0) -> Importance:
+    """Log ratio of the two models, and the evidence of bad text, for every n-gram bucket.
+
+    ``good`` and ``bad`` list keys of labelled documents; at most ``max_labelled`` of each,
+    chosen by hash, are used, and a key in both is bad. The corpus model counts every document.
+    Good documents are weighted so that each value of ``stratum`` (few, such as languages) has
+    the share of text it has in the corpus; otherwise a chance surplus of one language would
+    count as quality. ``prior`` n-grams are added to each bucket of both models. Without good
+    documents all ratios are 0.
     """
     checkpoint_root(docs.sparkSession)
-    picked = (good.select(F.col(key).alias("_key")).where("_key is not null").distinct()
-              .orderBy(F.xxhash64("_key"), "_key").limit(max_good).withColumn("_good", F.lit(True)))
+    picked = _sample(good, key, "good", max_labelled)
+    if bad is not None:
+        picked = (picked.unionByName(_sample(bad, key, "bad", max_labelled))
+                  .groupBy("_key").agg(F.min("_label").alias("_label")))
     rows = (docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"),
                         F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"))
-            .join(F.broadcast(picked), "_key", "left")  # max_good rows at most
-            .select("_text", "_stratum", F.coalesce("_good", F.lit(False)).alias("_good")))
-    found = (rows.mapInArrow(_count, _COUNTS).groupBy("stratum", "target", "bucket")
-             .agg(F.sum("n").alias("n")).checkpoint())
-    share = found.where("target").groupBy("stratum").agg(F.sum("n").alias("chosen"))
-    weights = found.where("bucket = -1").join(share, "stratum").select("stratum", (F.col("n") / F.col("chosen")).alias("weight"))
-    target = (found.where("target").join(weights, "stratum").groupBy("bucket").agg(F.sum(F.col("n") * F.col("weight")).alias("n")))
-    chosen = found.where("target").agg(F.sum("n")).first()[0]
-    models = np.zeros((2, 1 << BITS))
-    for i, model in enumerate((found.where("not target and bucket >= 0"), target)):
-        part = model.select("bucket", "n").toPandas()  # one row per bucket at most
-        models[i, part["bucket"]] = part["n"]
-    corpus, good_text = models
-    if not chosen or not corpus.sum():
-        return np.zeros(1 << BITS)
-    corpus *= chosen / corpus.sum()
-    good_text *= chosen / good_text.sum()
-    return np.log((good_text + prior) / (corpus + prior))
-
-
-def log_importance(text: Column, weights: np.ndarray) -> Column:
+            .join(F.broadcast(picked), "_key", "left")  # 2 * max_labelled rows at most
+            .select("_text", "_stratum", "_label"))
+    found = rows.mapInArrow(_count, _COUNTS).groupBy("model", "stratum", "bucket").agg(F.sum("n").alias("n")).checkpoint()
+    totals = {(r.model, r.stratum): r.n for r in found.where("bucket = -1").collect()}  # one row per stratum
+    chosen = found.where("model = 'target'")
+    share = chosen.groupBy("stratum").agg(F.sum("n").alias("chosen"))
+    size = found.where("model = 'corpus' and bucket = -1").select("stratum", F.col("n").alias("size"))
+    weights = share.join(size, "stratum").select("stratum", (F.col("size") / F.col("chosen")).alias("weight"))
+    target = (chosen.join(weights, "stratum").groupBy("bucket").agg(F.sum(F.col("n") * F.col("weight")).alias("n")))
+
+    def table(model: DataFrame, bits: int) -> np.ndarray:
+        part = model.where("bucket >= 0").select("bucket", "n").toPandas()  # one row per bucket at most
+        out = np.zeros(1 << bits)
+        out[part["bucket"]] = part["n"]
+        return out
+
+    evidence = bad_evidence(*(table(found.where(F.col("model") == kind), BAD_BITS) for kind in ("good", "bad")),
+                            *(totals.get((kind, ""), 0) for kind in ("good", "bad")))
+    corpus, good_text = table(found.where("model = 'corpus'"), BITS), table(target, BITS)
+    n_chosen = chosen.agg(F.sum("n")).first()[0]
+    if not n_chosen or not corpus.sum():
+        return Importance(np.zeros(1 << BITS), evidence)
+    corpus *= n_chosen / corpus.sum()
+    good_text *= n_chosen / good_text.sum()
+    return Importance(np.log((good_text + prior) / (corpus + prior)), evidence)
+
+
+def log_importance(text: Column, model: Importance) -> Column:
     """Logarithm of each text's importance; 0 for null and very short texts."""
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(ngrams.sums(batch, weights[:, None], N, BITS)[:, 0])
+            yield pa.array(ngrams.sums(batch, model.ratio[:, None], N, BITS)[:, 0]
+                           - ngrams.sums(batch, model.evidence[:, None], BAD_N, BAD_BITS)[:, 0])
     return score(text)
 
 
@@ -134,11 +184,11 @@ class QualityFilter:
     leaves room for good documents that are too short to tell.
     """
 
-    def __init__(self, docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text",
-                 stratum: str = "lang", floor: float = -5.0, seed: int = 42, **model):
+    def __init__(self, docs: DataFrame, good: DataFrame, bad: DataFrame | None = None, key: str = "doc_id",
+                 text: str = "text", stratum: str = "lang", floor: float = -5.0, seed: int = 42, **fit):
         self.key, self.text, self.seed = key, text, seed
-        self.weights = fit_importance(docs, good, key, text, stratum, **model)
-        scored = docs.select(log_importance(F.col(text).cast("string"), self.weights).alias("score"), F.col(key)).checkpoint()
+        self.model = fit_importance(docs, good, bad, key, text, stratum, **fit)
+        scored = docs.select(log_importance(F.col(text).cast("string"), self.model).alias("score"), F.col(key)).checkpoint()
         self.k = scored.where(F.col("score") > floor).count()
         self.cut = kth_largest(scored.select((F.col("score") + gumbel(F.col(key), seed)).alias("value")), self.k)
 
@@ -148,12 +198,12 @@ class QualityFilter:
         Null and empty texts have log importance 0. Repeated rows, and rows with equal sums,
         are kept or rejected together. An empty table gives no rows.
         """
-        scored = docs.select(F.col(self.key), log_importance(F.col(self.text).cast("string"), self.weights).alias("log_importance"))
+        scored = docs.select(F.col(self.key), log_importance(F.col(self.text).cast("string"), self.model).alias("log_importance"))
         return scored.withColumn("kept", self._kept(F.col("log_importance")))
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that are kept, with all their columns."""
-        return docs.where(self._kept(log_importance(F.col(self.text).cast("string"), self.weights)))
+        return docs.where(self._kept(log_importance(F.col(self.text).cast("string"), self.model)))
 
     def _kept(self, score: Column) -> Column:
         return score + gumbel(F.col(self.key), self.seed) >= self.cut

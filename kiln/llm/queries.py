@@ -39,10 +39,15 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the documents that the labels table calls toxic."""
+    return _table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of every document and whether resampling keeps it."""
     docs = _table(spark, data_dir, "documents")
-    return quality.QualityFilter(docs, good_documents(spark, data_dir)).judge(docs)
+    return quality.QualityFilter(docs, good_documents(spark, data_dir), toxic_documents(spark, data_dir)).judge(docs)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

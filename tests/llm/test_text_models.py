@@ -43,6 +43,25 @@ def test_quality_keeps_good_documents(spark):
     assert quality.QualityFilter(docs, good.limit(0)).judge(docs).where("kept").count() == len(rows) + 4
 
 
+def test_quality_rejects_texts_with_words_of_bad_ones(spark):
+    """Every fifth text holds a few insults, made up for the test; half of the texts are labelled."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(1000):
+        words = prose(rng, "en", 150).split()
+        for at in rng.sample(range(150), 6 if i % 5 == 0 else 0):
+            words[at] = rng.choice(["grumblewit", "mudbrained", "snotfaced"])
+        rows.append((i, " ".join(words), "en"))
+    docs = spark.createDataFrame([*rows, (2000, None, None)], "doc_id long, text string, lang string")
+    good = spark.createDataFrame([(i,) for i in range(500) if i % 5], "doc_id long")
+    bad = spark.createDataFrame([(i,) for i in range(0, 500, 5)] + [(None,), (0,)], "doc_id long")
+    kept = {r.doc_id for r in quality.QualityFilter(docs, good, bad).keep(docs).collect()}
+    assert sum(i in kept for i in range(500, 1000) if i % 5) >= 398 and 2000 in kept
+    assert sum(i in kept for i in range(500, 1000, 5)) <= 2
+    nobody = quality.QualityFilter(docs, good, bad.limit(0)).judge(docs)
+    assert nobody.count() == 1001
+
+
 def test_kth_largest(spark):
     values = [random.Random(4).gauss(0, 1000) for _ in range(300)] + [5.0] * 50
     table = spark.createDataFrame([(v,) for v in values], "value double")
