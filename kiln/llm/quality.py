@@ -81,17 +81,21 @@ def _sample(labelled: DataFrame, key: str, label: str, size: int) -> DataFrame:
             .orderBy(F.xxhash64("_key"), "_key").limit(size).withColumn("_label", F.lit(label)))
 
 
-def bad_evidence(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int, deviations: float = 4.0) -> np.ndarray:
+def bad_evidence(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int,
+                 deviations: float = 4.0, min_ratio: float = 8.0) -> np.ndarray:
     """For every bucket, the log of how much more often bad texts hold its n-grams than good ones.
 
     Takes the number of texts that hold them. An excess within ``deviations`` standard
-    deviations of what the good texts lead to expect may be chance and counts as 0.
+    deviations of what the good texts lead to expect may be chance and counts as 0. So does a
+    ratio up to ``min_ratio``: passages that texts of both kinds share have many n-grams, and
+    small ratios would add up to reject good texts.
     """
     if not n_good or not n_bad:
         return np.zeros(len(good))
     expected = good * (n_bad / n_good)
-    excess = (bad - expected) / np.sqrt(expected + 1) > deviations
-    return np.where(excess, np.log((bad + 1) / (expected + 1)), 0.0)
+    ratio = (bad + 1) / (expected + 1)
+    clear = ((bad - expected) / np.sqrt(expected + 1) > deviations) & (ratio > min_ratio)
+    return np.where(clear, np.log(ratio), 0.0)
 
 
 def fit_importance(docs: DataFrame, good: DataFrame, bad: DataFrame | None = None, key: str = "doc_id",
@@ -121,7 +125,8 @@ def fit_importance(docs: DataFrame, good: DataFrame, bad: DataFrame | None = Non
     share = chosen.groupBy("stratum").agg(F.sum("n").alias("chosen"))
     size = found.where("model = 'corpus' and bucket = -1").select("stratum", F.col("n").alias("size"))
     weights = share.join(size, "stratum").select("stratum", (F.col("size") / F.col("chosen")).alias("weight"))
-    target = (chosen.join(weights, "stratum").groupBy("bucket").agg(F.sum(F.col("n") * F.col("weight")).alias("n")))
+    target = (chosen.join(F.broadcast(weights), "stratum")  # one row per stratum, as in totals
+              .groupBy("bucket").agg(F.sum(F.col("n") * F.col("weight")).alias("n")))
 
     def table(model: DataFrame, bits: int) -> np.ndarray:
         part = model.where("bucket >= 0").select("bucket", "n").toPandas()  # one row per bucket at most

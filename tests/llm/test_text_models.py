@@ -62,6 +62,13 @@ def test_quality_rejects_texts_with_words_of_bad_ones(spark):
     assert nobody.count() == 1001
 
 
+def test_bad_evidence_ignores_shared_passages():
+    good, bad = np.array([0, 200, 0, 1000]), np.array([50, 60, 3, 100])
+    found = quality.bad_evidence(good, bad, 10_000, 1000)
+    assert found[0] == np.log(51) and not found[1:].any()
+    assert not quality.bad_evidence(good, bad, 0, 1000).any()
+
+
 def test_kth_largest(spark):
     values = [random.Random(4).gauss(0, 1000) for _ in range(300)] + [5.0] * 50
     table = spark.createDataFrame([(v,) for v in values], "value double")
