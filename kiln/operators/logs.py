@@ -14,6 +14,8 @@ from kiln.functions.text import drop_last_char, read_number, token_at, ws_tokens
 from kiln.operators.ordered import count_before, rank_in_group
 
 SERIES_KEYS = ["run", "worker"]
+# Logs made of samples that end with a blank line.
+SAMPLED_KINDS = ["disk", "jvm", "net"]
 METRIC_COLUMNS = ["util", "exe_mem", "exe_cpu", "exe_gc", "dn_mem", "dn_cpu", "dn_gc",
                   "exe_sent", "exe_recv", "dn_sent", "dn_recv", "running"]
 QUANTILES = [0.25, 0.50, 0.75, 0.90, 0.95, 0.99]
@@ -85,9 +87,18 @@ def task_concurrency(intervals: DataFrame) -> DataFrame:
                     F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint").alias("running")))
 
 
-def _samples(lines: DataFrame) -> DataFrame:
-    """Tag each line with ``raw``, the number of blank lines before it in its series."""
-    return count_before(lines, SERIES_KEYS, "line_no", _blank(F.col("line")), "raw")
+def number_lines(logs: DataFrame) -> DataFrame:
+    """Sampled lines of every kind with ``raw``, the number of blank lines before each in its log.
+
+    Store the result to derive several series from it; each of them then skips this step.
+    """
+    sampled = logs.where(F.col("kind").isin(*SAMPLED_KINDS))
+    return count_before(sampled, [*SERIES_KEYS, "kind"], "line_no", _blank(F.col("line")), "raw")
+
+
+def _samples(logs: DataFrame, kind: str) -> DataFrame:
+    lines = logs.where(F.col("kind") == kind)
+    return (lines if "raw" in logs.columns else number_lines(lines)).drop("kind")
 
 
 def _number_samples(per_raw: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ def disk_utilization(logs: DataFrame, devices: tuple[str, str] = ("xvdb", "xvdc"
     A device's value is the last token of the sample's last line starting with
     its name; a device missing from a sample counts 0.
     """
-    lines = _samples(_kind(logs, "disk")).where(~_blank(F.col("line")))
+    lines = _samples(logs, "disk").where(~_blank(F.col("line")))
     util = read_number(F.try_element_at(ws_tokens("line"), F.lit(-1)))
     aggs = [F.max_by(util, F.when(F.col("line").startswith(d), F.col("line_no"))).alias(d)
             for d in devices]
@@ -123,7 +134,7 @@ def jvm_metrics(logs: DataFrame) -> DataFrame:
     In each sample the last line of each role wins; samples with neither role are
     dropped before numbering.
     """
-    lines = _samples(_kind(logs, "jvm")).withColumn("role", _role(F.col("line"))) \
+    lines = _samples(logs, "jvm").withColumn("role", _role(F.col("line"))) \
         .where(F.col("role").isNotNull())
     t = ws_tokens("line")
     fields = F.struct(token_at(t, 0).alias("pid"),
@@ -157,7 +168,7 @@ def network_traffic(logs: DataFrame, pids: DataFrame) -> DataFrame:
     when the pid piece of its first token is the executor pid, else the
     datanode's when it is the datanode pid or the line holds ':50010'.
     """
-    lines = _samples(_kind(logs, "net"))
+    lines = _samples(logs, "net")
     closers = lines.where(_blank(F.col("line"))).select(*SERIES_KEYS, "raw")
     t = ws_tokens("line")
     pid_piece = F.try_element_at(F.split(token_at(t, 0), "/", -1), F.lit(2))

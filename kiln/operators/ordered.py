@@ -17,7 +17,10 @@ DEFAULT_BLOCK = 1 << 20
 
 def count_before(df: DataFrame, keys: list[str], order: str, flag: Column, out: str,
                  block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``out``: rows of the same group with ``flag`` true strictly before this row."""
+    """Add ``out``: rows of the same group with ``flag`` true strictly before this row.
+
+    A whole number as ``flag`` is added up instead.
+    """
     blk = F.floor(F.col(order) / block)
     tagged = df.withColumn("_blk", blk).withColumn("_f", F.coalesce(flag.cast("long"), F.lit(0)))
     w_in = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -31,35 +34,15 @@ def count_before(df: DataFrame, keys: list[str], order: str, flag: Column, out:
 
 
 def carry_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-               block: int = DEFAULT_BLOCK, marks: DataFrame | None = None,
-               extent: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before this row in its group.
-
-    By default the per-block table comes from ``df`` itself. When ``df`` is
-    costly to compute, pass ``marks``, its rows with a non-null ``value``
-    (columns keys, order, value), and ``extent``, each group's largest
-    ``order`` (columns keys, ``_max``), both cheaper to produce: each marked
-    block's last value is then spread over the following blocks up to the next
-    marked one, so ``df`` is computed once.
-    """
+               block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before this row in its group."""
     tagged = df.withColumn("_blk", F.floor(F.col(order) / block))
     w_in = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(w_in))
-    if marks is None:
-        blocks = (tagged.groupBy(*keys, "_blk")
-                  .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_last")))
-        w_b = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-        carry = blocks.select(*keys, "_blk", F.last("_last", ignorenulls=True).over(w_b).alias("_carry"))
-    else:
-        marked = (marks.withColumn("_blk", F.floor(F.col(order) / block))
-                  .groupBy(*keys, "_blk").agg(F.max_by(value, order).alias("_last")))
-        w_b = Window.partitionBy(*keys).orderBy("_blk")
-        marked = marked.withColumn("_next", F.lead("_blk").over(w_b))
-        spans = marked.join(extent.select(*keys, F.floor(F.col("_max") / block).alias("_end")), keys)
-        upper = F.coalesce(F.col("_next"), F.col("_end"))
-        carry = (spans.where(upper > F.col("_blk"))
-                 .select(*keys, F.explode(F.sequence(F.col("_blk") + 1, upper)).alias("_blk"),
-                         F.col("_last").alias("_carry")))
+    blocks = (tagged.groupBy(*keys, "_blk")
+              .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_last")))
+    w_b = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*keys, "_blk", F.last("_last", ignorenulls=True).over(w_b).alias("_carry"))
     return (local.join(carry, [*keys, "_blk"], "left")
             .withColumn(out, F.coalesce("_local", "_carry"))
             .drop("_blk", "_local", "_carry"))

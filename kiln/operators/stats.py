@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.stats import chi2_sf
+from kiln.operators.ordered import count_before, global_positions
+from kiln.session import scratch_path
 
 SUMMARY_METRICS = ["count", "mean", "variance", "min", "max", "numNonZeros", "normL1", "normL2"]
 
@@ -40,17 +42,44 @@ def column_summary(df: DataFrame, features: str) -> DataFrame:
         F.col("z.normL1").alias("norm_l1"), F.col("z.normL2").alias("norm_l2"))
 
 
+def mean_ranks(df: DataFrame, features: str) -> DataFrame:
+    """Rows of ``features`` with each value replaced by its rank at its position, ties averaged.
+
+    Ranks come from the distinct values and their counts, so equal values never meet in one
+    task. Values that a thousandth of the rows share are at most a thousand per position:
+    their ranks are broadcast, the others joined.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "features")
+    df.select(F.monotonically_increasing_id().alias("_row"), F.col(features).alias("_x")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    cells = rows.select("_row", F.posexplode("_x").alias("_at", "_value"))
+    counts = cells.groupBy("_at", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    placed = global_positions(counts, [F.col("_at"), F.col("_value")], out="_place")
+    ranks = count_before(placed, ["_at"], "_place", F.col("_n"), "_before").select(
+        "_at", "_value", "_n", (F.col("_before") + (F.col("_n") + 1) / 2).alias("_rank"))
+    often = F.col("_n") * 1000 >= rows.count()
+    common = F.broadcast(ranks.where(often).drop("_n"))
+    ranked = cells.join(common, ["_at", "_value"]).unionByName(
+        cells.join(common, ["_at", "_value"], "left_anti").join(ranks.where(~often).drop("_n"), ["_at", "_value"]))
+    in_order = F.array_sort(F.collect_list(F.struct("_at", "_rank")))
+    return ranked.groupBy("_row").agg(F.transform(in_order, lambda c: c["_rank"]).alias(features))
+
+
 def correlation_matrix(df: DataFrame, features: str, method: str = "pearson") -> DataFrame:
     """Correlation between every ordered pair of positions as rows ``(i, j, r)``.
 
-    Pearson or Spearman (ranks with ties averaged) by MLlib. A position with zero
+    Pearson, or Spearman as Pearson over :func:`mean_ranks`. A position with zero
     variance gives null correlations, also with itself.
     """
     spark = df.sparkSession
-    vec = df.select(array_to_vector(F.col(features)).alias("v"))
-    m = Correlation.corr(vec, "v", method).head()[0].toArray()
+    if method == "spearman":
+        df = mean_ranks(df, features)
+    vec = df.select(array_to_vector(F.col(features)).alias("v")).persist()
+    m = Correlation.corr(vec, "v").head()[0].toArray()
     d = m.shape[0]
     spread = vec.select(Summarizer.metrics("min", "max").summary(F.col("v")).alias("s")).select("s.*").first()
+    vec.unpersist()
     varies = [lo < hi for lo, hi in zip(spread["min"], spread["max"])]
     rows = [(i, j, float(m[i, j]) if varies[i] and varies[j] and not math.isnan(m[i, j]) else None)
             for i in range(d) for j in range(d)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.text import links
 from kiln.operators.ordered import carry_last
+from kiln.session import scratch_path
 
 # Lines per ordered block when crediting links to crawled pages; bounds the rows
 # any one window task sorts, whatever the size of a single crawl file.
@@ -95,18 +96,13 @@ def extract_url_counts(crawl: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
     Each line belongs to the last header at or before it in its file ('NONE'
     before the first): a running 'last value' per file, computed by
     :func:`kiln.operators.ordered.carry_last` so that no task sorts more than
-    ``lines_per_block`` lines. Only header and link-bearing lines are shuffled,
-    and only their page and links, never the line text; the per-block table of
-    last headers needs only the header test and each file's last position, not
-    the link search.
+    ``lines_per_block`` lines. The text is read once: the pages and links of
+    header and link-bearing lines are stored, and all further steps read those.
     """
-    ev = (page_headers(crawl)
-          .where(F.col("page").isNotNull() | (F.size("links") > 0)))
-    headers = (crawl.select("file", "line_no", header_page(F.col("line")).alias("page"))
-               .where(F.col("page").isNotNull()))
-    extent = crawl.groupBy("file").agg(F.max("line_no").alias("_max"))
-    ev = carry_last(ev, ["file"], "line_no", "page", "sourcePage", lines_per_block,
-                    marks=headers, extent=extent)
+    spark = crawl.sparkSession
+    path = scratch_path(spark, "links")
+    page_headers(crawl).where(F.col("page").isNotNull() | (F.size("links") > 0)).write.parquet(path)
+    ev = carry_last(spark.read.parquet(path), ["file"], "line_no", "page", "sourcePage", lines_per_block)
     credited = (ev.where(F.size("links") > 0)
                 .select(F.coalesce("sourcePage", F.lit("NONE")).alias("sourcePage"),
                         F.explode("links").alias("destPage")))
@@ -127,9 +123,7 @@ def script_transform(df: DataFrame, columns: list[str], command: str,
     runs one copy of the program per partition, so the work spreads over the
     cluster like any other map stage.
     """
-    view = f"kiln_transform_{abs(hash((tuple(columns), command))) % 10**9}"
-    df.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c in columns)
     outs = ", ".join(f"`{c}` STRING" for c in out_cols)
     quoted = command.replace("\\", "\\\\").replace("'", "\\'")
-    return df.sparkSession.sql(f"SELECT TRANSFORM({cols}) USING '{quoted}' AS ({outs}) FROM {view}")
+    return df.sparkSession.sql(f"SELECT TRANSFORM({cols}) USING '{quoted}' AS ({outs}) FROM {{df}}", df=df)

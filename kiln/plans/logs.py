@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.operators import logs as ops
 from kiln.session import checkpoint_root, scratch_path
@@ -39,6 +40,16 @@ def network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.network_traffic(logs, ops.role_pids(logs))
 
 
+def _metric_series(spark: SparkSession, logs: DataFrame) -> DataFrame:
+    """The twelve-metric series of every run and worker; the sampled logs are put in order once."""
+    path = scratch_path(spark, "samples")
+    ops.number_lines(logs).write.partitionBy("kind").parquet(path)
+    lines = spark.read.parquet(path)
+    return ops.align_metrics(ops.disk_utilization(lines), ops.jvm_metrics(lines),
+                             ops.network_traffic(lines, ops.role_pids(lines)),
+                             ops.task_concurrency(ops.task_intervals(logs)))
+
+
 def worker_metric_series(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The twelve-metric series of every run and worker, also written as one CSV per series.
 
@@ -46,10 +57,7 @@ def worker_metric_series(spark: SparkSession, data_dir: str, out_path: str | Non
     and the returned rows both read it. Without ``out_path`` the CSV files go to
     a new folder under the shared checkpoint folder.
     """
-    logs = monitor_logs(spark, data_dir)
-    series = ops.align_metrics(ops.disk_utilization(logs), ops.jvm_metrics(logs),
-                               ops.network_traffic(logs, ops.role_pids(logs)),
-                               ops.task_concurrency(ops.task_intervals(logs)))
+    series = _metric_series(spark, monitor_logs(spark, data_dir))
     path = out_path or scratch_path(spark, "worker_metric_series")
     checkpoint_root(spark)
     series = series.checkpoint(eager=True)
@@ -57,6 +65,25 @@ def worker_metric_series(spark: SparkSession, data_dir: str, out_path: str | Non
     return series
 
 
+def query_resource_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each benchmark query costs over all its timed runs: seconds, tasks, disk, CPU, memory, network."""
+    logs = monitor_logs(spark, data_dir)
+    tasks = ops.task_intervals(logs).groupBy("run").agg(
+        F.count(F.lit(1)).alias("n_tasks"), F.sum(F.col("finish") - F.col("start")).alias("task_seconds"))
+    means = {"disk_util": "util", "exe_cpu": "exe_cpu", "exe_gc": "exe_gc", "exe_mem": "exe_mem"}
+    traffic = [F.coalesce(F.sum(c), F.lit(0.0)) for c in ("exe_sent", "exe_recv", "dn_sent", "dn_recv")]
+    samples = _metric_series(spark, logs).groupBy("run").agg(
+        *[F.sum(c).alias(f"_sum_{m}") for m, c in means.items()],
+        *[F.count(c).alias(f"_n_{m}") for m, c in means.items()],
+        (traffic[0] + traffic[1] + traffic[2] + traffic[3]).alias("network"))
+    runs = ops.query_times(logs).join(tasks, "run", "left").join(samples, "run", "left")
+    return runs.groupBy("query").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg("seconds").alias("seconds"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_tasks", "task_seconds")],
+        *[F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")).alias(m) for m in means],
+        F.coalesce(F.sum("network"), F.lit(0.0)).alias("network"))
+
+
 def query_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured seconds of each benchmark run."""
     return ops.query_times(monitor_logs(spark, data_dir))
@@ -217,3 +244,16 @@ SELECT run, seconds FROM (SELECT *, row_number() OVER (PARTITION BY run ORDER BY
                           FROM ({_TIME_LINES}) WHERE seconds IS NOT NULL) WHERE i > 2""")
 
 QUERY_TIME_SUMMARY_SQL = _SUMMARY.format(g="query", src=QUERY_TIMES_SQL)
+
+QUERY_RESOURCE_REPORT_SQL = f"""
+WITH t AS (SELECT run, count(*) AS n, sum(finish - start) AS s FROM ({TASK_INTERVALS_SQL}) GROUP BY run),
+m AS (SELECT q.query, w.* FROM ({WORKER_METRIC_SERIES_SQL}) w JOIN ({QUERY_TIMES_SQL}) q USING (run)),
+g AS (SELECT query, avg(util) AS disk_util, avg(exe_cpu) AS exe_cpu, avg(exe_gc) AS exe_gc, avg(exe_mem) AS exe_mem,
+             coalesce(sum(exe_sent), 0) + coalesce(sum(exe_recv), 0) + coalesce(sum(dn_sent), 0)
+             + coalesce(sum(dn_recv), 0) AS network FROM m GROUP BY query),
+r AS (SELECT q.query, count(*) AS n_runs, avg(q.seconds) AS seconds, coalesce(sum(t.n), 0)::BIGINT AS n_tasks,
+             coalesce(sum(t.s), 0)::BIGINT AS task_seconds
+      FROM ({QUERY_TIMES_SQL}) q LEFT JOIN t USING (run) GROUP BY q.query)
+SELECT r.*, disk_util, exe_cpu, exe_gc, exe_mem, coalesce(network, 0)::DOUBLE AS network
+FROM r LEFT JOIN g USING (query)
+"""

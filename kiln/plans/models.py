@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from kiln.functions.text import ws_tokens
 from kiln.operators import models as ops
 from kiln.operators import prepare
 from kiln.plans.mlprep import categorical_arities
-from kiln.plans.points import BINARY_POSITIONS, N_FEATURES, points, rating_splits
+from kiln.plans.points import BINARY_POSITIONS, N_FEATURES, points, rating_splits, ratings
 from kiln.plans.weblog import crawl
 from kiln.sources import generate
 from kiln.sources.tables import read_table
@@ -106,7 +109,6 @@ def naive_bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training accuracy, in percent, of multinomial naive Bayes."""
     p, labels = _indexed(_abs_points(spark, data_dir))
     model = ops.naive_bayes(p, "features", "label_index", len(labels), "multinomial", 1.0)
-    from pyspark.ml.functions import array_to_vector
     scored = model.transform(p.select(array_to_vector("features").alias("_f"), F.col("label_index").alias("_y")))
     return ops.accuracy(scored, "prediction", "_y")
 
@@ -115,11 +117,57 @@ def linear_regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root mean squared training error of the least-squares fit."""
     p = points(spark, data_dir).where(F.col("target").isNotNull())
     model = ops.linear_regression(p, "features", "target")
-    from pyspark.ml.functions import array_to_vector
     scored = model.transform(p.select(array_to_vector("features").alias("_f"), F.col("target").alias("_y")))
     return ops.rmse(scored, "prediction", "_y")
 
 
+def _split_errors(scored: DataFrame, model: str, label: str, metric: str) -> list[DataFrame]:
+    """One row per split: how far ``prediction`` is from ``label``."""
+    measure = {"rmse": ops.rmse, "accuracy": ops.accuracy}[metric]
+    return [measure(scored.where(F.col("split") == split), "prediction", label)
+            .select(F.lit(model).alias("model"), F.lit(split).alias("split"), "n", F.lit(metric).alias("metric"),
+                    F.col(metric).alias("value")) for split in ("train", "test")]
+
+
+def model_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test error of the linear, logistic, support-vector and naive Bayes models.
+
+    Each model is fitted to the training rows alone.
+    """
+    def score(model):
+        weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
+        return prepare.dot(F.col("features"), weights) + F.lit(float(model.intercept))
+
+    p = prepare.train_test_split(points(spark, data_dir), "point_id")
+    train = F.col("split") == "train"
+    rows = p.where(F.col("target").isNotNull())
+    model = ops.linear_regression(rows.where(train), "features", "target")
+    out = _split_errors(rows.withColumn("prediction", score(model)), "linear_regression", "target", "rmse")
+    rows = p.where(F.col("label").isNotNull())
+    for name, fit in (("logistic_regression", ops.logistic_regression), ("linear_svm", ops.linear_svm)):
+        model = fit(rows.where(train), "features", "label", l2=0.1)
+        out += _split_errors(rows.withColumn("prediction", (score(model) > 0).cast("double")), name, "label", "accuracy")
+    for kind, source in (("multinomial", _abs_points), ("bernoulli", _binary_points)):
+        rows = prepare.train_test_split(source(spark, data_dir), "point_id").where(F.col("label").isNotNull())
+        known, labels = _indexed(rows.where(train))
+        model = ops.naive_bayes(known, "features", "label_index", len(labels), kind, 1.0)
+        classes = F.array(*[F.lit(v) for v in labels])
+        scored = model.transform(rows.withColumn("_f", array_to_vector("features")))
+        scored = scored.withColumn("prediction", F.get(classes, F.col("prediction").cast("int")))
+        out += _split_errors(scored, f"naive_bayes_{kind}", "label", "accuracy")
+    return functools.reduce(DataFrame.unionByName, out)
+
+
+def unpenalized_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression and linear SVM of the label without a penalty on the weights."""
+    p = points(spark, data_dir)
+    fits = {"hinge": ops.linear_svm(p, "features", "label", l2=0.0),
+            "logistic": ops.logistic_regression(p, "features", "label")}
+    return functools.reduce(DataFrame.unionByName, [
+        _coefficients(spark, model).select(F.lit(loss).alias("loss"), "term", "coefficient")
+        for loss, model in fits.items()])
+
+
 TREE_SCHEMA = ("model string, task string, trees int, n_train bigint, n_test bigint, metric string, "
                "train_value double, test_value double, nodes int")
 
@@ -171,14 +219,14 @@ def gbt_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_job(spark, data_dir, "gbt", ["classification"], [1, 10])
 
 
+def _latest(rated: DataFrame) -> DataFrame:
+    """Of each user and item the newest rating, of equally new ones the highest."""
+    return rated.groupBy("user_id", "item_id").agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating"))
+
+
 def _rating_sets(spark, data_dir, implicit: bool):
     """Training and test ratings: of each user and item the newest one, of equally new ones the highest."""
-    train, test = rating_splits(spark, data_dir)
-
-    def latest(df):
-        return (df.groupBy("user_id", "item_id")
-                .agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating")))
-    train, test = latest(train), latest(test)
+    train, test = [_latest(df) for df in rating_splits(spark, data_dir)]
     if implicit:
         train = train.withColumn("rating", (F.col("rating") >= 3.0).cast("double"))
         test = test.withColumn("rating", (F.col("rating") >= 3.0).cast("double"))
@@ -187,6 +235,18 @@ def _rating_sets(spark, data_dir, implicit: bool):
     return train, test
 
 
+def als_recommendations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The best items for every user and the best users for every item, by predicted rating."""
+    model = ops.als(_latest(ratings(spark, data_dir).where(F.col("rating").isNotNull())), "user_id", "item_id", "rating")
+
+    def ranked(found, side, key, match):
+        return (found.select(F.lit(side).alias("side"), F.col(key).cast("bigint").alias("id"), F.posexplode("recommendations"))
+                .select("side", "id", (F.col("pos") + 1).alias("position"), F.col(f"col.{match}").cast("bigint").alias("match_id"),
+                        F.col("col.rating").cast("double").alias("score")))
+    return ranked(model.recommendForAllUsers(top), "user", "user_id", "item_id").unionByName(
+        ranked(model.recommendForAllItems(top), "item", "item_id", "user_id"))
+
+
 def als_explicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS rank 10, L2 0.1, 10 iterations on ratings before the cutoff; error on later ratings."""
     train, test = _rating_sets(spark, data_dir, implicit=False)

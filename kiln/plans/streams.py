@@ -29,9 +29,9 @@ WINDOW, SLIDE = "5 hours", "1 hour"
 
 def _kv_streams(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     table = read_table(spark, data_dir, "kv_stream").select("seq", "ts", "stream_id", "key", "value")
-    folders = replay_sources(table, "stream_id", "seq", FILES_PER_SOURCE, root + "/input")
+    folders, pieces = replay_sources(table, "stream_id", "seq", FILES_PER_SOURCE, root + "/input")
     schema = table.drop("stream_id").schema
-    return keyed.union_streams([read_replay(spark, f, schema) for f in folders.values()])
+    return keyed.union_streams([read_replay(spark, f, schema, pieces) for f in folders.values()])
 
 
 def _run_update(agg: DataFrame, root: str) -> DataFrame:

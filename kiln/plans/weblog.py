@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from kiln.operators import weblog as ops
 from kiln.sources.tables import (CRAWL_SCHEMA, RANKINGS_SCHEMA, USERVISITS_SCHEMA, conform,
-                                 declare_table, insert_into, read_table, read_text_lines, store_table)
+                                 declare_table, insert_into, read_delimited_table, read_table, read_text_lines, store_table)
 
 QUERY3_START = "1980-01-01"
 QUERY3_ENDS = {"3a": "1980-04-01", "3b": "1983-01-01", "3c": "2010-01-01"}
@@ -48,6 +48,19 @@ def import_weblog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
+def import_delimited_tables(spark: SparkSession, rankings_path: str, uservisits_path: str) -> DataFrame:
+    """Store both tables from comma-delimited text; one row per column with its rows, nulls and distinct values."""
+    stats = []
+    for name, path, schema in (("rankings", rankings_path, RANKINGS_SCHEMA),
+                               ("uservisits", uservisits_path, USERVISITS_SCHEMA)):
+        stored = store_table(read_delimited_table(spark, path, schema), name)
+        columns = [F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_rows"),
+                            F.count_if(F.col(c).isNull()).alias("n_null"),
+                            F.count_distinct(F.col(c)).alias("n_distinct")) for c in stored.columns]
+        stats.append(stored.agg(F.array(*columns).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c")))
+    return stats[0].unionByName(stats[1])
+
+
 def import_crawl_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the crawl lines table as warehouse table ``documents``; one row per file."""
     return _document_stats(store_table(crawl(spark, data_dir), "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 import threading
 import uuid
 
@@ -49,17 +50,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_delimited_table(spark: SparkSession, path: str | list[str], schema: T.StructType,
                          sep: str = ",") -> DataFrame:
-    """Comma-delimited text without header or quoting, typed by ``schema``.
+    r"""Delimited text without header, quotes or escapes, typed by ``schema``.
 
-    Quoting is switched off, so a quote character is an ordinary character, as in
-    a Hive table declared ``FIELDS TERMINATED BY ','``; white space around fields
-    is kept. Fields that do not parse become null rather than failing the job.
+    Every line is cut at each ``sep`` and fills the columns by position. A field is null if
+    it is ``\N``, missing, or does not read as its column's type; surplus fields are dropped.
+    Empty text, quotes and white space are kept.
     """
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("quote", "").option("escape", "")
-            .option("header", "false").option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    fields = F.split("value", re.escape(sep), -1)
+    return spark.read.text(path).select(*[
+        F.nullif(F.get(fields, F.lit(i)), F.lit(r"\N")).try_cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema.fields)])
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str], recursive: bool = False,

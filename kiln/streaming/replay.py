@@ -16,17 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from kiln.session import scratch_path
 
 
-def replay_sources(df: DataFrame, source_col: str, order: str, chunks: int,
-                   root: str | None = None, rel_error: float = 0.001) -> dict:
-    """Write ``df`` as a replay folder per value of ``source_col``; returns {value: folder}.
+def replay_sources(df: DataFrame, source_col: str, order: str, chunks: int, root: str | None = None,
+                   pieces: int | None = None, rel_error: float = 0.001) -> tuple[dict, int]:
+    """Write ``df`` as a replay folder per value of ``source_col``.
 
     Rows are cut into ``chunks`` consecutive ranges of ``order`` (by approximate
-    quantiles) and the ranges are appended one after another, so each source
-    folder receives its files in ``order`` and a file stream picks them up in
-    that order.
+    quantiles) and the ranges are appended one after another, so a file stream picks
+    them up in that order. Each source's part of a range is written by up to ``pieces``
+    tasks, by default so many that all sources together use every core. Returns
+    {value: folder} and ``pieces``, the number of files to read per trigger.
     """
     spark = df.sparkSession
     root = root or scratch_path(spark, "replay")
+    values = [r[0] for r in df.select(source_col).distinct().orderBy(source_col).collect()]
+    pieces = pieces or max(1, spark.sparkContext.defaultParallelism // max(1, len(values)))
     bounds = sorted(set(df.approxQuantile(order, [i / chunks for i in range(1, chunks)], rel_error)))
     edges = [None, *bounds, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
@@ -35,10 +38,10 @@ def replay_sources(df: DataFrame, source_col: str, order: str, chunks: int,
             cond = cond & (F.col(order) > lo)
         if hi is not None:
             cond = cond & (F.col(order) <= hi)
-        (df.where(cond).repartition(source_col).sortWithinPartitions(source_col, order)
+        (df.where(cond).repartition(pieces * max(1, len(values)), source_col, F.pmod(F.xxhash64(order), F.lit(pieces)))
+         .sortWithinPartitions(source_col, order)
          .write.mode("append").partitionBy(source_col).parquet(root))
-    values = [r[0] for r in df.select(source_col).distinct().orderBy(source_col).collect()]
-    return {v: f"{root}/{source_col}={v}" for v in values}
+    return {v: f"{root}/{source_col}={v}" for v in values}, pieces
 
 
 def read_replay(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:

@@ -57,3 +57,8 @@ def test_quantiles_pick_without_interpolation(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4)], "g string, seconds double")
     r = latency_summary(df, "g", "seconds").first()
     assert (r.p50, r.p25, r.p99, r["count"], r.min, r.max) == (3.0, 2.0, 4.0, 4, 1.0, 4.0)
+
+
+def test_query_resource_report(spark, sf01, odd):
+    for d in (sf01, odd):
+        assert_same(P.query_resource_report(spark, d), d, P.QUERY_RESOURCE_REPORT_SQL)

@@ -253,3 +253,50 @@ def test_l1_svm_by_sgd(spark, sf01):
     pred = (b[0] + x @ b[1:] > 0).astype(float)
     assert (pred == y).mean() > max(y.mean(), 1 - y.mean())
     assert np.abs(b[1:]).sum() > 0 and len(b) == 25
+
+
+def test_unpenalized_svm_reaches_the_lowest_loss(spark):
+    from kiln.operators.models import linear_svm
+    rng = np.random.default_rng(3)
+    y = rng.integers(0, 2, 40)
+    x = y + rng.normal(0, 1, 40)
+    model = linear_svm(spark.createDataFrame([([float(a)], float(b)) for a, b in zip(x, y)],
+                                             "features array<double>, label double"), "features", "label", l2=0.0)
+    s = 2 * y - 1
+
+    def loss(w, b):
+        return np.maximum(0, 1 - s * (w * x + b)).mean()
+    # The lowest loss lies where two rows are on the margin, or at a constant prediction.
+    best = min([loss(0, 1), loss(0, -1)] + [loss(*np.linalg.solve([[x[i], 1], [x[j], 1]], [s[i], s[j]]))
+                                            for i in range(40) for j in range(i)])
+    assert loss(model.coefficients[0], model.intercept) <= best + 1e-4
+
+
+def test_model_test_metrics(spark, sf001):
+    from kiln.plans.points import points
+    from kiln.operators.prepare import train_test_split
+    got = {(r.model, r.split): r for r in P.model_test_metrics(spark, sf001).collect()}
+    assert len(got) == 10
+    p = train_test_split(points(spark, sf001), "point_id").where("target IS NOT NULL").toPandas()
+    x = np.column_stack([np.stack(p.features), np.ones(len(p))])
+    y, train = p.target.to_numpy(), (p.split == "train").to_numpy()
+    w = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+    for split, rows in (("train", train), ("test", ~train)):
+        row = got["linear_regression", split]
+        assert row.n == rows.sum()
+        assert abs(row.value - np.sqrt(((x[rows] @ w - y[rows]) ** 2).mean())) < 1e-3 * row.value
+    labelled = train_test_split(points(spark, sf001), "point_id").where("label IS NOT NULL")
+    share = {r.split: r.one for r in labelled.groupBy("split").agg({"label": "avg"}).toDF("split", "one").collect()}
+    for name in ("logistic_regression", "linear_svm"):
+        assert got[name, "train"].value > 100 * max(share["train"], 1 - share["train"])
+
+
+def test_als_recommendations(spark, sf001):
+    from kiln.plans.points import ratings
+    rated = ratings(spark, sf001).where("rating IS NOT NULL").toPandas()
+    found = P.als_recommendations(spark, sf001).toPandas()
+    users = found[found.side == "user"]
+    assert set(users.id) == set(rated.user_id)
+    assert (users.groupby("id").match_id.nunique() == min(10, rated.item_id.nunique())).all()
+    both = users.merge(rated, left_on=["id", "match_id"], right_on=["user_id", "item_id"])
+    assert (both.score - both.rating).abs().mean() < (rated.rating - rated.rating.mean()).abs().mean()

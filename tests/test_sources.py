@@ -14,13 +14,10 @@ def test_delimited_round_trip(spark, odd, tmp_dir):
                                  ("uservisits", uservisits, USERVISITS_SCHEMA)):
         src = reader(spark, odd).where(~F.concat_ws("", *schema.fieldNames()).contains(","))
         path = os.path.join(tmp_dir, name)
-        (src.write.option("quote", "").option("escape", "").option("nullValue", "").option("emptyValue", "")
+        (src.write.option("quote", "").option("escape", "").option("nullValue", r"\N").option("emptyValue", "")
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
         back = read_delimited_table(spark, path, schema)
-        cols = schema.fieldNames()
-        want = src.select([F.when(F.col(c).cast("string") == "", None).otherwise(F.col(c)).alias(c)
-                           for c in cols])
-        assert sorted(map(repr, back.collect())) == sorted(map(repr, want.collect()))
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, src.collect()))
 
 
 def test_materialize_keeps_rows(spark, sf01):

@@ -143,3 +143,12 @@ def test_reindex_many_labels(spark):
     table = spark.createDataFrame([(i * 1.5,) for i in range(1200)] + [(None,)], "label double")
     got = reindex_labels(table)[0].collect()
     assert {(r.label, r.label_index) for r in got} == {(i * 1.5, i) for i in range(1200)} | {(None, None)}
+
+
+def test_mean_ranks_share_ties(spark):
+    import pandas as pd
+    from kiln.operators.stats import mean_ranks
+    rows = [[float(i % 2), float(i * 7 % 3000), 5.0] for i in range(3000)]
+    df = spark.createDataFrame([(r,) for r in rows], "features array<double>").repartition(5)
+    got = sorted(tuple(r.features) for r in mean_ranks(df, "features").collect())
+    assert got == sorted(map(tuple, pd.DataFrame(rows).rank().to_numpy().tolist()))

@@ -41,3 +41,14 @@ def test_gen_kv_stream(spark, sf001):
     assert all(1 <= int(x.key) <= 1000 and 1 <= int(x.value) <= 100 for x in rows)
     base = min(x.ts for x in rows)
     assert all((x.ts - base).total_seconds() == x.seq // rate for x in rows)
+
+
+def test_replay_spreads_a_source_over_tasks(spark, tmp_dir):
+    import glob
+    from pyspark.sql import functions as F
+    from kiln.streaming.replay import replay_sources
+    df = spark.range(4000).select("id", F.lit(1).alias("source"))
+    folders, _ = replay_sources(df, "source", "id", 2, tmp_dir + "/replay", pieces=8)
+    files = glob.glob(folders[1] + "/*.parquet")
+    assert len(files) > 4
+    assert spark.read.parquet(*files).distinct().count() == 4000

@@ -161,3 +161,16 @@ def test_append_keeps_all_earlier_rows(spark, sf01):
 def test_page_traffic_report(spark, sf01, odd):
     for d in (sf01, odd):
         assert_same(P.page_traffic_report(spark, d), d, P.PAGE_TRAFFIC_REPORT_SQL, digits=4)
+
+
+def test_import_delimited_tables(spark, tmp_dir):
+    # Made-up lines: a comma inside a value, surplus and missing fields, nulls and bad numbers.
+    with open(tmp_dir + "/rankings.txt", "w") as fh:
+        fh.write('"a",5,1\nb,c,6,2\n\\N,7\n,x,3,4,5\n')
+    with open(tmp_dir + "/visits.txt", "w") as fh:
+        fh.write("1.2.3.4,u,2000-01-01,0.5, agent ,,en,w,7\n")
+    stats = {(r.table_name, r.column_name): (r.n_rows, r.n_null, r.n_distinct)
+             for r in P.import_delimited_tables(spark, tmp_dir + "/rankings.txt", tmp_dir + "/visits.txt").collect()}
+    assert len(stats) == 12 and stats["rankings", "pageURL"] == (4, 1, 3) and stats["uservisits", "countryCode"] == (1, 0, 1)
+    assert {tuple(r) for r in spark.table("rankings").collect()} == {
+        ('"a"', 5, 1), ("b", None, 6), (None, 7, None), ("", None, 3)}
