@@ -119,7 +119,7 @@ def linear_svm(df: DataFrame, features: str, label: str, l2: float = 0.1, width:
                 slope = sums[:d + 1] + penalty * at
                 bend = sums[d + 1:].reshape(d + 1, d + 1) + np.diag(penalty)
                 # Where few rows lie in the corner, a full step leads astray: try damped and shorter ones too.
-                moves = [-np.linalg.solve(bend + damping * np.eye(d + 1), slope) for damping in dampings]
+                moves = [-np.linalg.lstsq(bend + damping * np.eye(d + 1), slope)[0] for damping in dampings]
                 tried = np.array([at, *(at + length * move for move in moves for length in lengths)])
                 value = _hinge_sums(data, tried, round_off, False) / n + (penalty * tried ** 2).sum(1) / 2
                 best = tried[int(np.argmin(value))]

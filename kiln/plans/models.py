@@ -161,7 +161,7 @@ def model_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpenalized_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression and linear SVM of the label without a penalty on the weights."""
     p = points(spark, data_dir)
-    fits = {"hinge": ops.linear_svm(p, "features", "label", l2=0.0),
+    fits = {"hinge": ops.linear_svm(p, "features", "label", l2=0.0, width=1e-4),
             "logistic": ops.logistic_regression(p, "features", "label")}
     return functools.reduce(DataFrame.unionByName, [
         _coefficients(spark, model).select(F.lit(loss).alias("loss"), "term", "coefficient")
