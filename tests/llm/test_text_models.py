@@ -90,3 +90,22 @@ def test_mixture_reaches_targets(spark):
     german = sum(out[i].tokens * out[i].rate for i, _, d in rows if d == "de")
     assert abs(german / total - 0.7) < 0.05
     assert mixing.Mixture(docs.limit(0), labelled, {"en": 1.0}).rates(docs.limit(0)).count() == 0
+
+
+def test_mixture_reaches_targets_despite_a_very_long_text(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, "en" if i % 4 else "de", rng.randrange(50, 300)), "en" if i % 4 else "de") for i in range(200)]
+    rows.append((200, prose(rng, "en", 300_000), "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mix = mixing.Mixture(docs, docs.select("doc_id", "domain").where("doc_id < 200"), {"en": 0.4, "de": 0.6})
+    out = mix.rates(docs).collect()
+    assert np.allclose(mix.totals / sum(r.tokens for r in out), [0.4, 0.6], atol=1e-3)
+
+
+def test_mixture_comes_as_near_as_it_can(spark):
+    """One text can only be scaled, so the nearest totals are the targets' projection on its shares."""
+    docs = spark.createDataFrame([(0, prose(random.Random(9), "en", 500))], "doc_id long, text string")
+    labelled = spark.createDataFrame([(0, "en")], "doc_id long, domain string")
+    mix = mixing.Mixture(docs, labelled, {"en": 0.2, "de": 0.8})
+    wanted = np.array([100, 400])
+    assert abs(mix.totals @ (mix.totals - wanted)) < 1e-2 * (wanted @ wanted)
