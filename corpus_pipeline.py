@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import decontaminate, quality, simhash, suffix_dedup
 from kiln.llm.queries import good_documents, language_mixture, toxic_documents
+from kiln.llm.storage import stored
 from kiln.session import scratch_path
 
 
@@ -18,10 +19,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each SimHash group, of those with the smallest id.
+
+    Ids may be missing or shared, so rows are told apart by a number stored with them.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

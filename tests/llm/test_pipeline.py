@@ -16,6 +16,9 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_dir):
     texts |= {300: clean[3], 301: clean[4] + " x", 310: prose(100) + " " + exam}
     texts |= {i: prose(90) + "\n" + passage + "\n" + prose(90) for i in (320, 321)}
     rows = [(i, t, "en", "web", len(t)) for i, t in texts.items()] + [(400, None, None, None, None), (401, "", "en", "web", 0)]
+    # A row that occurs twice, and an id shared by a copy and a text of its own.
+    alone = prose(120)
+    rows += [(5, clean[5], "en", "web", len(clean[5])), (330, clean[6], "en", "web", len(clean[6])), (330, alone, "en", "web", len(alone))]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_dir}/documents.parquet")
     labels = [(i, 1, 0) for i in range(0, 150, 2)] + [(i, 0, 0) for i in range(200, 215, 2)]
@@ -23,10 +26,13 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_dir):
     spark.createDataFrame([(1, exam)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
 
     out = corpus_pipeline.run(spark, tmp_dir)
-    got = {r.doc_id: r for r in out.collect()}
+    found = out.collect()
+    got = {r.doc_id: r for r in found}
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "tokens", "rate"]
     assert set(clean) <= set(got) and not set(range(200, 215)) & set(got)
     assert 300 not in got and 310 not in got
     assert all(passage not in got[i].text and got[i].n_chars == len(got[i].text) for i in (320, 321))
     assert all(got[i].text == clean[i] for i in clean if i != 4)
     assert got[400].text is None and got[400].rate == 1
+    assert [r.text for r in found if r.doc_id == 5] == [clean[5]]
+    assert [r.text for r in found if r.doc_id == 330] == [alone]
