@@ -129,10 +129,11 @@ class Benchmark:
         first = docs.select(F.col(key), F.xxhash64(text).alias("_text"), self._searches[0](text).alias("_found"))
         out = first.select(key, "_text", "_found.n_words", "_found.hits", "_found.items")
         for search in self._searches[1:]:
-            more = (docs.select(F.col(key), F.xxhash64(text).alias("_text"), search(text).alias("_found"))
-                    .where(F.size("_found.hits") > 0).groupBy(key, "_text")
+            more = (docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_same"), search(text).alias("_found"))
+                    .where(F.size("_found.hits") > 0).groupBy("_key", "_same")
                     .agg(F.first("_found.hits").alias("_hits"), F.first("_found.items").alias("_items")))
-            out = out.join(more, [key, "_text"], "left").select(
+            same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_same"))
+            out = out.join(more, same, "left").select(
                 key, "_text", "n_words", F.array_union("hits", F.coalesce("_hits", F.array())).alias("hits"),
                 F.array_union("items", F.coalesce("_items", F.array())).alias("items"))
         n_hit = F.size("hits").cast("long")

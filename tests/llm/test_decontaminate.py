@@ -39,3 +39,11 @@ def test_against_brute_force(spark):
         assert clean == sorted(g[0] for g in got if not g[5])
     assert dc.Benchmark(table, bench.limit(0)).judge(table).where("contaminated").count() == 0
     assert dc.Benchmark(table.limit(0), bench).judge(table.limit(0)).count() == 0
+
+
+def test_missing_key_with_several_blocks(spark):
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(12))) for i in range(8)]
+    docs = spark.createDataFrame([(None, f"some words {text} and more") for _, text in items], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = dc.Benchmark(docs, bench, block_words=20).judge(docs).collect()
+    assert len(got) == 8 and all(r.n_hit == 12 and r.n_items == 1 and r.contaminated for r in got)
