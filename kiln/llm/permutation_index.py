@@ -91,17 +91,18 @@ class PermutationIndex:
     ``pivots`` vectors, chosen by hash, are the only rows the index is fitted to; all rows
     are indexed. A vector is posted under its ``length`` nearest pivots, and ``reranked``
     vectors of each few thousand are compared exactly. Vectors that are null, zero, of
-    another width than the first pivot, or hold null or non-finite components take no part.
+    another width than most, or hold null or non-finite components take no part.
     """
 
     def __init__(self, vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", pivots: int = 256,
                  length: int = 48, reranked: int = 800):
         self.rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
         usable = (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        chosen = (self.rows.where(usable & F.exists("vector", lambda x: x != 0)).select("vector").distinct()
-                  .orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect())
-        self.width = len(chosen[0].vector) if chosen else 0
-        same = [r.vector for r in chosen if len(r.vector) == self.width]
+        good = self.rows.where(usable & F.exists("vector", lambda x: x != 0)).select("vector")
+        widths = good.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
+        self.width = widths.width if widths else 0
+        same = [r.vector for r in good.where(F.size("vector") == self.width).distinct()
+                .orderBy(F.xxhash64("vector"), "vector").limit(pivots).collect()]
         self.pivots = _unit(np.array(same)) if same else np.zeros((0, 0))
         self.length, self.reranked = min(length, len(same)), reranked
 

@@ -31,3 +31,10 @@ def test_fewer_rows_than_asked_for(spark):
     assert sorted((r.rank, r.vec_id) for r in got) == [(1, 1), (2, 2)]
     assert PermutationIndex(table.limit(0)).search(table).count() == 0
     assert PermutationIndex(table).search(table.limit(0)).count() == 0
+
+
+def test_the_most_frequent_width_counts(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30)] + [(100 + i, [1.0] * (3 + i)) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = PermutationIndex(table).search(table).collect()
+    assert {r.query_id for r in got} == set(range(30)) and len(got) == 150 and all(r.vec_id < 30 for r in got)
