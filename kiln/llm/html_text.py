@@ -1,6 +1,8 @@
 """Main text of web pages by scoring the page's tree.
 
-Menus, forms, adverts and the like are cut by tag and class name. Each paragraph left
+Menus, forms, adverts and the like are cut by tag and class name. Layouts also give such
+names to wrappers of the whole article, or put the page into one form; what holds the
+article is therefore kept, and only the unwanted parts inside it are cut. Each paragraph left
 gives points for its length and commas to the elements around it, fewer the further out;
 an element's points shrink with the share of its text that is links. The element with
 most points holds the article; its siblings are kept if they look like text as well.
@@ -9,6 +11,7 @@ most points holds the article; its siblings are kept if they look like text as w
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,12 +22,14 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp
 small span strike strong sub sup time tt u var wbr""".split())
-CUT_TAGS = set("""head script style noscript template iframe object svg nav header footer aside form button select
+CUT_TAGS = set("""head script style noscript template iframe object svg nav header footer aside button select
 textarea dialog menu""".split())
 # Words of class, id and role names that mark what is not the article.
 CUT_NAMES = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related share
 sharing sidebar social sponsor sponsored subscribe subscription toolbar widget complementary contentinfo""".split())
+# Names of parts that may well be longer than the article.
+LONG_NAMES = {"comment", "comments", "disqus", "related"}
 CLOSES_P = set("""address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p
 pre section table ul""".split())
 CLOSES_SAME = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
@@ -38,6 +43,7 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends, self.cut = ["body"], [-1], [0], [False]
+        self.names: list[frozenset[str]] = [frozenset()]  # what speaks against each element
         self.open = [0]
         self.links = 0  # open <a> elements
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters within links
@@ -78,7 +84,8 @@ class _Tree(HTMLParser):
         if tag in VOID or tag in ("html", "body"):
             return
         names = {w for k, v in attrs if k in ("class", "id", "role") for w in _NAME.findall((v or "").lower())}
-        self.cut.append(self.cut[self.open[-1]] or tag in CUT_TAGS or bool(names & CUT_NAMES))
+        self.cut.append(self.cut[self.open[-1]] or tag in CUT_TAGS)
+        self.names.append(frozenset(names & CUT_NAMES | ({"form"} if tag == "form" else set())))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.ends.append(0)
@@ -102,12 +109,51 @@ class _Tree(HTMLParser):
             self._linked += len(data) if self.links else 0
 
 
+def _unwanted(tree: _Tree) -> list[bool]:
+    """Whether each element is, or lies in, a form or an element with an unwanted name that doesn't hold the article.
+
+    The article is the article or main element inside the fewest such elements, the longest
+    of these. Elements that hold most of the paragraphs' text hold it as well; neighbours of
+    the same names count together, as layouts may wrap each part of an article.
+    """
+    count = len(tree.tags)
+    length, prose = [0] * count, [0] * count
+    for element, text, links in tree.blocks:
+        length[element] += len(text)
+        if tree.tags[element] in ("p", "pre", "blockquote") or len(text) >= 100:
+            prose[element] += max(0, len(text) - links)
+    for element in range(count - 1, 0, -1):
+        length[tree.parents[element]] += length[element]
+        prose[tree.parents[element]] += prose[element]
+    around = [0] * count
+    for element in range(1, count):
+        around[element] = around[tree.parents[element]] + bool(tree.names[element])
+    articles = [i for i in range(count) if tree.tags[i] in ("article", "main") and length[i]]
+    at = article = min(articles, key=lambda i: (around[i], -length[i], i), default=0)
+    holds = {0}
+    while at > 0:
+        holds.add(at)
+        at = tree.parents[at]
+    together: Counter = Counter()
+    for element in range(1, count):
+        together[tree.parents[element], tree.names[element]] += prose[element]
+    unwanted = [False] * count
+    for element in range(1, count):
+        names = tree.names[element]
+        most = 0.9 if names & LONG_NAMES or article and not around[article] else 0.5
+        spared = element in holds or together[tree.parents[element], names] > most * prose[0]
+        unwanted[element] = unwanted[tree.parents[element]] or bool(names) and not spared
+    return unwanted
+
+
 def main_text(html: str | None) -> str:
     """The page's article: white space in a block becomes one space, blocks are joined by one."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
     tree._close(0)
+    unwanted = _unwanted(tree)
+    tree.blocks = [block for block in tree.blocks if not unwanted[block[0]]]
     count = len(tree.tags)
     points, length, linked = [0.0] * count, [0] * count, [0] * count
     for element, text, links in tree.blocks:

@@ -28,6 +28,26 @@ def test_main_text(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_wrappers_of_the_article():
+    """Made-up layouts whose wrappers have names of unwanted parts."""
+    parts = [f"Part {i} of the story, long enough, with commas, to count as text." for i in range(4)]
+    story = "".join(f"<p>{p}</p>" for p in parts)
+    talk = '<div class="comments">' + '<article class="comment-body"><p>Nice, post, indeed!</p></article>' * 3 + "</div>"
+    search = '<div class="search widget"><p>Search here.</p></div>'
+    pages = [
+        f'<div class="content-sidebar-wrap"><main>{story}</main>{SIDE}</div>',
+        f'<div class="has-sidebar"><div>{story}</div>{SIDE}</div>',
+        f'<div class="has-sidebar"><article>{story}{SIDE}</article>{talk}</div>',
+        f'<article class="post has-sidebar">{story}</article>{talk}',
+        f'<div class="elementor-widget"><div class="elementor-widget-container">{story}</div></div>{SIDE}',
+        "<div>" + "".join(f'<div class="elementor-widget"><p>{p}</p></div>' for p in parts) + f"</div>{SIDE}",
+        f'<form id="aspnetForm"><div class="menu"><a href=x>Menu</a></div><div>{story}</div>{search}{SIDE}</form>',
+        f"<div>{story}</div>" + talk * 5,
+    ]
+    for i, page in enumerate(pages):
+        assert html_text.main_text(page) == " ".join(parts), i
+
+
 def test_long_page():
     body = "<p>" + "word, " * 20 + "</p>"
     assert len(html_text.main_text("<article>" + body * 5000 + "</article>")) == 5000 * 120 - 1
