@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import decontaminate, html_text, mixing, permutation_index, quality, simhash, suffix_dedup, url_filter, warc
+from kiln.llm import (decontaminate, html_text, lexical_search, mixing, ngram_join, permutation_index, quality, simhash,
+                      suffix_dedup, url_filter, warc)
 from kiln.session import scratch_path
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -90,3 +91,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archive(_table(spark, data_dir, "pages"), path)
     return warc.read_chunks(spark, path, data=False).where("last").select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_texts(_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
