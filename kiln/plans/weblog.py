@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators import graph
 from kiln.operators import weblog as ops
 from kiln.sources.tables import (CRAWL_SCHEMA, RANKINGS_SCHEMA, USERVISITS_SCHEMA, conform,
                                  declare_table, insert_into, read_delimited_table, read_table, read_text_lines, store_table)
@@ -204,6 +205,11 @@ def url_link_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(ops.url_count_totals(partial), "url_counts_total")
 
 
+def crawl_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming links and PageRank score of every crawled or linked address."""
+    return graph.page_rank(url_link_counts(spark, data_dir).select("sourcePage", "destPage"))
+
+
 def page_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank, visits, visitors, revenue and incoming links of every address of the web log."""
     visits = uservisits(spark, data_dir).groupBy(F.col("destURL").alias("page")).agg(
