@@ -9,51 +9,49 @@ read from its replay-safe sink.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kiln.functions.random import uniform
 from kiln.operators.ordered import global_positions
 from kiln.session import scratch_path
 from kiln.sources.tables import read_table
 from kiln.streaming import keyed, words
-from kiln.streaming.replay import (batch_folder_sink, latest_per_key, read_changes, read_replay,
-                                   replay_sources, run_to_end)
+from kiln.streaming.replay import Replay, batch_folder_sink, latest_per_key, read_changes, run_to_end
 
-# Chunks a keyed source is replayed in, and rounds the word files arrive in.
-FILES_PER_SOURCE = 6
+# Ranges in which the keyed stream arrives, and rounds in which the word files do.
+CHUNKS = 6
 WORD_FILE_GROUPS = 8
-WINDOW, SLIDE = "5 hours", "1 hour"
+WINDOW, SLIDE, DELAY = "5 hours", "1 hour", "1 hour"
 
 
-def _kv_streams(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def _kv_replay(spark: SparkSession, data_dir: str, root: str) -> Replay:
     table = read_table(spark, data_dir, "kv_stream").select("seq", "ts", "stream_id", "key", "value")
-    folders, pieces = replay_sources(table, "stream_id", "seq", FILES_PER_SOURCE, root + "/input")
-    schema = table.drop("stream_id").schema
-    return keyed.union_streams([read_replay(spark, f, schema, pieces) for f in folders.values()])
+    return Replay(table, "stream_id", "seq", CHUNKS, root + "/input")
 
 
-def _run_update(agg: DataFrame, root: str) -> DataFrame:
-    """Run ``agg`` in update mode into a batch-folder sink; return the sink's folder."""
-    sink = root + "/changes"
-    q = (agg.writeStream.outputMode("update").foreachBatch(batch_folder_sink(sink))
-         .option("checkpointLocation", root + "/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    return sink
+def _update_query(agg: DataFrame, root: str) -> Callable[[], StreamingQuery]:
+    """Starts ``agg`` in update mode into the batch-folder sink ``<root>/changes``."""
+    return lambda: (agg.writeStream.outputMode("update").foreachBatch(batch_folder_sink(root + "/changes"))
+                    .option("checkpointLocation", root + "/checkpoint").trigger(availableNow=True).start())
 
 
 def stream_state_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total and row count per key over the union of the keyed sources."""
     root = scratch_path(spark, "stream_state_by_key")
-    sink = _run_update(keyed.state_by_key(_kv_streams(spark, data_dir, root)), root)
-    return latest_per_key(read_changes(spark, sink), ["key"])
+    replay = _kv_replay(spark, data_dir, root)
+    replay.run(_update_query(keyed.state_by_key(keyed.union_streams(replay.streams())), root))
+    return latest_per_key(read_changes(spark, root + "/changes"), ["key"])
 
 
 def _windowed_job(spark, data_dir, name: str, op) -> DataFrame:
     root = scratch_path(spark, name)
-    sink = _run_update(op(_kv_streams(spark, data_dir, root), WINDOW, SLIDE), root)
-    return latest_per_key(read_changes(spark, sink), ["window_start", "key"])
+    replay = _kv_replay(spark, data_dir, root)
+    replay.run(_update_query(op(keyed.union_streams(replay.streams()), WINDOW, SLIDE), root))
+    return latest_per_key(read_changes(spark, root + "/changes"), ["window_start", "key"])
 
 
 def stream_sum_by_key_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +60,29 @@ def stream_sum_by_key_window(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("window_start", "window_end", "key", "total", "n_rows")
 
 
+def stream_sum_by_key_window_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sums of five-hour windows with state kept for an hour behind the latest event.
+
+    n_rows and total cover the rows that counted, n_late the rows that came too late. Those are
+    kept as a table, one row for each window that missed them.
+    """
+    root = scratch_path(spark, "stream_sum_by_key_window_watermarked")
+    replay = _kv_replay(spark, data_dir, root)
+    sort_out = keyed.late_row_sink(root, WINDOW, SLIDE, DELAY)
+    arriving = keyed.union_streams(replay.streams())
+    schema = arriving.withColumn("watermark", F.col("ts")).schema
+    spark.createDataFrame([], schema).write.parquet(f"{root}/arrived/batch_id=-1")
+    arrived = spark.readStream.schema(schema).option("basePath", root + "/arrived").parquet(root + "/arrived")
+    replay.run(lambda: arriving.writeStream.foreachBatch(sort_out).option("checkpointLocation", root + "/arriving")
+               .trigger(availableNow=True).start(),
+               _update_query(keyed.sum_by_open_window(arrived, WINDOW, SLIDE, DELAY), root))
+    counted = latest_per_key(read_changes(spark, root + "/changes"), ["window_start", "window_end", "key"])
+    late = read_changes(spark, root + "/late").groupBy("window_start", "window_end", "key").agg(F.count("*").alias("n_late"))
+    zero = F.lit(0).cast("long")
+    return counted.join(late, ["window_start", "window_end", "key"], "full").select(
+        "window_start", "window_end", "key", *[F.coalesce(c, zero).alias(c) for c in ("total", "n_rows", "n_late")])
+
+
 def stream_concat_by_key_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-hour windows sliding by an hour: per key, values concatenated in event order."""
     return _windowed_job(spark, data_dir, "stream_concat_by_key_window", keyed.concat_by_key_window) \
@@ -83,9 +104,10 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         (batch.agg(F.count(F.lit(1)).alias("n")).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n")
          .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
 
-    q = (_kv_streams(spark, data_dir, root).writeStream.foreachBatch(count_batch)
-         .option("checkpointLocation", root + "/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
+    replay = _kv_replay(spark, data_dir, root)
+    rows = keyed.union_streams(replay.streams())
+    replay.run(lambda: rows.writeStream.foreachBatch(count_batch).option("checkpointLocation", root + "/checkpoint")
+               .trigger(availableNow=True).start())
     return spark.read.parquet(f"{sink}/batch=*").select("batch_id", "n")
 
 
@@ -121,8 +143,8 @@ def file_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "file_stream_word_count")
     per_trigger = _word_file_replay(spark, data_dir, root + "/input")
     counts = words.running_word_count(words.text_file_stream(spark, root + "/input", per_trigger))
-    sink = _run_update(counts, root)
-    return latest_per_key(read_changes(spark, sink), ["word"]).select("word", "n")
+    run_to_end(_update_query(counts, root)())
+    return latest_per_key(read_changes(spark, root + "/changes"), ["word"]).select("word", "n")
 
 
 def file_stream_batch_word_count(spark: SparkSession, data_dir: str, per_partition: bool = False) -> DataFrame:
@@ -158,7 +180,7 @@ def recoverable_word_count(spark: SparkSession, data_dir: str, max_files: int =
     for part in (first, rest):
         per_trigger = _word_file_replay(spark, data_dir, inbox, part, groups=WORD_FILE_GROUPS // 2)
         counts = words.running_word_count(words.text_file_stream(spark, inbox, per_trigger))
-        _run_update(counts, root)
+        run_to_end(_update_query(counts, root)())
     latest = latest_per_key(read_changes(spark, root + "/changes"), ["word"])
     return latest.select("word", "n", words.is_triangular(F.col("n"), max_files).alias("is_expected"))
 

@@ -6,6 +6,7 @@ values; a value counts in a sum when it reads as a signed integer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,44 @@ def sum_by_key_window(stream: DataFrame, length: str, slide: str, watermark: str
     return agg.select(*_bounds(agg), "total", "n_rows")
 
 
+def late_row_sink(path: str, length: str, slide: str, delay: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that tells which rows come too late for their windows.
+
+    The watermark of a batch is the latest ``ts`` of all earlier ones less ``delay``. Under
+    ``path``, ``arrived`` takes every row with that watermark, ``late`` one row for each window
+    that ended by then, and ``clock`` each batch's latest ``ts``. A repeated batch replaces
+    what it wrote before.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = None
+        if batch_id:
+            clock = spark.read.parquet(f"{path}/clock").where(F.col("batch_id") < batch_id)
+            latest = clock.agg(F.max("latest")).first()[0]
+        watermark = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        arrived = f"{path}/arrived/batch_id={batch_id}"
+        batch.withColumn("watermark", watermark).write.mode("overwrite").parquet(arrived)
+        rows = spark.read.parquet(arrived)
+        ended = rows.withColumn("w", F.window("ts", length, slide)).where("w.end <= watermark")
+        (ended.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *batch.columns)
+         .write.mode("overwrite").parquet(f"{path}/late/batch_id={batch_id}"))
+        rows.agg(F.max("ts").alias("latest")).write.mode("overwrite").parquet(f"{path}/clock/batch_id={batch_id}")
+
+    return write
+
+
+def sum_by_open_window(arrived: DataFrame, length: str, slide: str, delay: str) -> DataFrame:
+    """Sums and row counts of the windows still open when a row arrived, as ``late_row_sink`` wrote it.
+
+    Spark drops the state of a window once the watermark reaches its end.
+    """
+    rows = arrived.withWatermark("ts", delay).select(F.window("ts", length, slide).alias("w"), "key", "value", "watermark")
+    agg = rows.where("watermark IS NULL OR w.end > watermark").groupBy("w", "key").agg(
+        F.coalesce(F.sum(read_signed("value")), F.lit(0)).cast("bigint").alias("total"),
+        F.count(F.lit(1)).alias("n_rows"))
+    return agg.select(*_bounds(agg), "total", "n_rows")
+
+
 def concat_by_key_window(stream: DataFrame, length: str, slide: str,
                          watermark: str | None = None) -> DataFrame:
     """Per sliding window and key: non-null value texts joined without separator in (ts, seq) order."""

@@ -1,53 +1,56 @@
 """Replaying stored tables as streams, and replay-safe sinks.
 
-A table is written as a sequence of files under a shared folder, one folder
-per source, and read back with ``readStream`` a few files per trigger. Sinks
-write each micro-batch into a folder named by its batch id, replacing what a
+A table arrives as files under a shared folder, one folder per source, and is read
+with ``readStream`` as it grows. Sinks write each micro-batch into a folder named by its batch id, replacing what a
 failed attempt of the same batch left, so a replayed batch never counts twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kiln.session import scratch_path
-
 
-def replay_sources(df: DataFrame, source_col: str, order: str, chunks: int, root: str | None = None,
-                   pieces: int | None = None, rel_error: float = 0.001) -> tuple[dict, int]:
-    """Write ``df`` as a replay folder per value of ``source_col``.
+class Replay:
+    """A table that arrives range by range of ``order``, each source's rows in a folder of their own.
 
-    Rows are cut into ``chunks`` consecutive ranges of ``order`` (by approximate
-    quantiles) and the ranges are appended one after another, so a file stream picks
-    them up in that order. Each source's part of a range is written by up to ``pieces``
-    tasks, by default so many that all sources together use every core. Returns
-    {value: folder} and ``pieces``, the number of files to read per trigger.
+    The rows are cut into up to ``chunks`` consecutive ranges, by approximate quantiles. A range is
+    written by as many tasks as Spark likes, and only once the ranges before it were read, so
+    no micro-batch holds rows that come after those of a later one. An empty table arrives as
+    one empty source.
     """
-    spark = df.sparkSession
-    root = root or scratch_path(spark, "replay")
-    values = [r[0] for r in df.select(source_col).distinct().orderBy(source_col).collect()]
-    pieces = pieces or max(1, spark.sparkContext.defaultParallelism // max(1, len(values)))
-    bounds = sorted(set(df.approxQuantile(order, [i / chunks for i in range(1, chunks)], rel_error)))
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(order) > lo)
-        if hi is not None:
-            cond = cond & (F.col(order) <= hi)
-        (df.where(cond).repartition(pieces * max(1, len(values)), source_col, F.pmod(F.xxhash64(order), F.lit(pieces)))
-         .sortWithinPartitions(source_col, order)
-         .write.mode("append").partitionBy(source_col).parquet(root))
-    return {v: f"{root}/{source_col}={v}" for v in values}, pieces
-
-
-def read_replay(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of a replay folder, ``files_per_trigger`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+
+    def __init__(self, df: DataFrame, source_col: str, order: str, chunks: int, root: str, rel_error: float = 0.001):
+        self._df, self._source, self._order, self._root = df, source_col, order, root
+        bounds = sorted(set(df.approxQuantile(order, [i / chunks for i in range(1, chunks)], rel_error)))
+        self._edges = list(zip([None, *bounds], [*bounds, None]))
+        values = [r[0] for r in df.select(source_col).distinct().orderBy(source_col).collect()]
+        self.folders = [f"{root}/{source_col}={v}" for v in values or [0]]
+        for folder in self.folders:
+            df.drop(source_col).limit(0).write.mode("append").parquet(folder)
+
+    def streams(self) -> list[DataFrame]:
+        """One streaming DataFrame per source."""
+        schema = self._df.drop(self._source).schema
+        return [self._df.sparkSession.readStream.schema(schema).parquet(f) for f in self.folders]
+
+    def run(self, *starts: Callable[[], StreamingQuery]) -> None:
+        """Let each range arrive, then start every query in turn and wait until it has read all there is.
+
+        The queries must keep a checkpoint, from which each start goes on.
+        """
+        for low, high in self._edges:
+            rows = self._df
+            if low is not None:
+                rows = rows.where(F.col(self._order) > low)
+            if high is not None:
+                rows = rows.where(F.col(self._order) <= high)
+            rows.write.mode("append").partitionBy(self._source).parquet(self._root)
+            for start in starts:
+                run_to_end(start())
 
 
 def batch_folder_sink(path: str):

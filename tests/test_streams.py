@@ -1,7 +1,13 @@
+import datetime
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.plans import streams as P
-from tests.oracle import assert_same, sql_rows
+from kiln.streaming.keyed import union_streams
+from kiln.streaming.replay import Replay, batch_folder_sink, read_changes
+from tests.oracle import assert_same, bag, sql_rows
 
 CASES = [
     (P.stream_state_by_key, P.STREAM_STATE_BY_KEY_SQL),
@@ -43,12 +49,40 @@ def test_gen_kv_stream(spark, sf001):
     assert all((x.ts - base).total_seconds() == x.seq // rate for x in rows)
 
 
-def test_replay_spreads_a_source_over_tasks(spark, tmp_dir):
-    import glob
-    from pyspark.sql import functions as F
-    from kiln.streaming.replay import replay_sources
-    df = spark.range(4000).select("id", F.lit(1).alias("source"))
-    folders, _ = replay_sources(df, "source", "id", 2, tmp_dir + "/replay", pieces=8)
-    files = glob.glob(folders[1] + "/*.parquet")
-    assert len(files) > 4
-    assert spark.read.parquet(*files).distinct().count() == 4000
+@pytest.mark.parametrize("tasks", [2, 8, 16])
+def test_batches_follow_the_order(spark, tmp_dir, tasks):
+    rows = spark.range(4000, numPartitions=tasks).select("id", (F.col("id") % 3).alias("source"))
+    replay = Replay(rows, "source", "id", 4, tmp_dir + "/input")
+    stream = union_streams(replay.streams())
+    replay.run(lambda: stream.writeStream.foreachBatch(batch_folder_sink(tmp_dir + "/out"))
+               .option("checkpointLocation", tmp_dir + "/checkpoint").trigger(availableNow=True).start())
+    found = read_changes(spark, tmp_dir + "/out").groupBy("batch_id").agg(F.min("id"), F.max("id"), F.count("*")).orderBy("batch_id").collect()
+    assert len(found) == 4 and sum(r[3] for r in found) == 4000
+    assert all(a[2] < b[1] for a, b in zip(found, found[1:]))
+
+
+def test_rows_behind_the_watermark(spark, odd):
+    rows = sql_rows(odd, "SELECT seq, ts::TIMESTAMP, key FROM kv_stream ORDER BY seq, ts")
+    hour = datetime.timedelta(hours=1)
+    may_drop, latest, at, behind = Counter(), None, None, None
+    for seq, ts, key in rows:
+        if seq != at:  # rows of equal seq don't make each other late
+            at, behind = seq, latest
+        first = ts.replace(minute=0, second=0, microsecond=0) - 4 * hour
+        for start in (first + i * hour for i in range(5)):
+            may_drop[start, key] += behind is not None and behind >= start + 6 * hour
+        latest = max(latest or ts, ts)
+    exact = {(r[0], r[2]): (r[3], r[4]) for r in bag(sql_rows(odd, P.STREAM_SUM_BY_KEY_WINDOW_SQL))}
+    got = P.stream_sum_by_key_window_watermarked(spark, odd).collect()
+    assert {(r.window_start, r.key) for r in got} == set(exact) and len(got) == len(exact)
+    for r in got:
+        total, n_rows = exact[r.window_start, r.key]
+        assert r.n_rows + r.n_late == n_rows and r.n_late <= may_drop[r.window_start, r.key]
+        assert r.n_late or r.total == total
+    assert sum(r.n_late for r in got) > 0
+
+
+def test_empty_stream(spark, odd, tmp_dir):
+    spark.read.parquet(f"{odd}/kv_stream.parquet").limit(0).write.parquet(f"{tmp_dir}/kv_stream.parquet")
+    for job in (P.stream_state_by_key, P.stream_sum_by_key_window, P.stream_sum_by_key_window_watermarked):
+        assert job(spark, tmp_dir).collect() == []
