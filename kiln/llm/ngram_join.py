@@ -69,14 +69,15 @@ def _sketch(text: Column, shingle: int) -> Column:
     return sketch(text)
 
 
-def _whole_set(text: Column, shingle: int) -> Column:
-    @F.arrow_udf("set binary, shingles array<long>")
-    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sets = [shingle_set(text.as_py(), shingle) for text in texts]
-            yield pa.array([{"set": xxh3_128_digest(s.tobytes()), "shingles": s} for s in sets],
-                           pa.struct([("set", pa.binary()), ("shingles", pa.list_(pa.int64()))]))
-    return whole(text)
+def _whole_sets(texts: DataFrame, shingle: int) -> DataFrame:
+    """The shingles of each node's text; ``wanted`` tells it from others of the same row hash."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), shingle) for text in batch["text"]]
+            right = [xxh3_128_digest(s.tobytes()) == w.as_py() for s, w in zip(sets, batch["wanted"])]
+            found = pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+            yield found.filter(pa.array(right, pa.bool_()))
+    return texts.select("node", "wanted", "text").mapInArrow(read, "node long, shingles array<long>")
 
 
 class _Branch:
@@ -188,8 +189,9 @@ def _grouped(members: DataFrame) -> DataFrame:
 def _links(members: DataFrame, block: int) -> DataFrame:
     """Links (a, b) that connect all linked members of each group. A tree holds about ``block`` shingles."""
     usual = members.groupBy("group").agg(F.min(F.struct(F.col("n") - F.size("shingles"), "node"))["node"].alias("node"))
-    usual = members.join(usual.select("node"), "node").select(
-        "group", F.col("node").alias("usual"), F.col("n").alias("usual_n"), F.col("shingles").alias("usual_shingles"))
+    # What the members are joined with is stored first, so that the joins are free to split a large group.
+    usual = stored(members.join(usual.select("node"), "node").select(
+        "group", F.col("node").alias("usual"), F.col("n").alias("usual_n"), F.col("shingles").alias("usual_shingles")), "usual")
     overlap = F.size(F.array_intersect("shingles", "usual_shingles"))
     near = 19 * overlap >= 9 * (F.col("n") + F.col("usual_n"))
     # Sets of nearly equal size share trees, so that most trees are ruled out by size.
@@ -200,14 +202,14 @@ def _links(members: DataFrame, block: int) -> DataFrame:
     parts = F.ceil(size / block).cast("int")
     others = rows.where("not near")
     asked = others.groupBy("group").agg(parts.alias("calls"))
-    trees = rows.join(asked, "group", "left_semi").groupBy("group", "band").agg(
-        parts.alias("trees"), F.min("n").alias("low"), F.max("n").alias("high"))
-    held = (rows.join(trees, ["group", "band"]).join(asked, "group")
+    trees = stored(rows.groupBy("group", "band").agg(
+        parts.alias("trees"), F.min("n").alias("low"), F.max("n").alias("high")).join(asked, "group"), "trees")
+    held = (rows.join(trees, ["group", "band"])
             .withColumn("tree", F.pmod(F.xxhash64("node"), F.col("trees")).cast("int"))
             .withColumn("call", F.explode(F.sequence(F.lit(0), F.col("calls") - 1))))
     reached = ((19 * F.size("shingles") >= 9 * (F.col("n") + F.col("low"))) & (10 * F.col("high") >= 9 * F.col("n"))
                & (9 * F.col("low") <= 10 * F.col("n")))
-    asking = (others.drop("band").join(trees, "group").where(reached).join(asked, "group")
+    asking = (others.drop("band").join(trees, "group").where(reached)
               .withColumn("call", F.pmod(F.xxhash64("node"), F.col("calls")).cast("int"))
               .withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1))))
     label = F.when(F.col("near"), F.col("usual")).otherwise(F.col("node")).alias("label")
@@ -233,8 +235,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
         F.min("key").alias("key"), F.min("row").alias("row"), F.first("n").alias("n"), F.first("least").alias("least"))
         .withColumn("node", F.monotonically_increasing_id()), "classes")
     wanted = stored(_with_partners(classes).select("node", "row", "set"), "wanted")
-    texts = rows.join(wanted, "row").select("node", F.col("set").alias("wanted"), _whole_set(F.col("text"), shingle).alias("s"))
-    sets = stored(texts.where("s.set = wanted").select("node", "s.shingles").dropDuplicates(["node"]), "sets")
+    texts = rows.join(wanted.withColumnRenamed("set", "wanted"), "row")
+    sets = stored(_whole_sets(texts, shingle).dropDuplicates(["node"]), "sets")
     members = stored(_grouped(stored(_members(sets), "ordered")), "grouped")
     groups = connected_components(_links(members, block))
     named = classes.select("set", "node", "key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
