@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,33 +22,80 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp
 small span strike strong sub sup time tt u var wbr""".split())
-CUT_TAGS = set("""head script style noscript template iframe object svg nav header footer aside button select
+CUT_TAGS = set("""head title script style noscript template iframe object svg nav header footer aside button select
 textarea dialog menu""".split())
 # Words of class, id and role names that mark what is not the article.
-CUT_NAMES = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related share
-sharing sidebar social sponsor sponsored subscribe subscription toolbar widget complementary contentinfo""".split())
+CUT_NAMES = set("""ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment comments consent
+cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related replies
+reviews share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget complementary contentinfo""".split())
 # Names of parts that may well be longer than the article.
-LONG_NAMES = {"comment", "comments", "disqus", "related"}
+LONG_NAMES = {"comment", "comments", "disqus", "related", "replies", "reviews"}
+# Names that also speak against a few words inside a paragraph.
+CUT_INLINE = set("""ad ads advert advertisement advertising adverts alert comments consent cookie cookies newsletter notice
+notices popup promo related reviews share sharing social sponsor sponsored subscribe subscription""".split())
 CLOSES_P = set("""address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p
 pre section table ul""".split())
 CLOSES_SAME = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "td": {"tr", "table"}, "th": {"tr", "table"},
                "tr": {"table", "tbody", "thead", "tfoot"}, "option": {"select"}}
+IN_HEAD = set("base basefont bgsound head html link meta noscript script style template title".split())
+RAW = {t: re.compile(rf"</{t}(?=[\s/>])", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "iframe", "xmp")}
 _NAME = re.compile(r"[a-z]+")
+_TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*([^\s>\"'][^\s>]*|(?=[\"'])))?")
+_GAP = re.compile(r"[\s/]*")
 
 
-class _Tree(HTMLParser):
+class _Tree:
     """Elements in page order, and the page's text cut into blocks."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends, self.cut = ["body"], [-1], [0], [False]
         self.names: list[frozenset[str]] = [frozenset()]  # what speaks against each element
         self.open = [0]
         self.links = 0  # open <a> elements
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters within links
+        self.hidden, self._inner = "", 0  # tag of an open unwanted inline element, and how many of the tag are open in it
         self._parts: list[str] = []
         self._linked = 0
+        self._held: Counter = Counter()  # open elements by tag
+
+    def read(self, html: str) -> None:
+        """Walk the page once. A tag, comment or script that is never closed takes the rest of the page, as in browsers."""
+        at = 0
+        while at < len(html):
+            start = html.find("<", at)
+            while start >= 0 and not (_TAG.match(html, start) or html[start + 1:start + 2] in ("!", "?")):
+                start = html.find("<", start + 1)
+            if start != at:
+                self.handle_data(unescape(html[at:start if start >= 0 else len(html)]))
+            if start < 0:
+                return
+            tag = _TAG.match(html, start)
+            if not tag:
+                comment = html.startswith("<!--", start)
+                end = html.find("-->" if comment else ">", start + 2)
+                at = end + (3 if comment else 1) if end >= 0 else len(html)
+                continue
+            name, attrs, at = tag[1].lower(), [], tag.end()
+            while (at := _GAP.match(html, at).end()) < len(html) and html[at] != ">":
+                attribute = _ATTRIBUTE.match(html, at)
+                value, at = attribute[2], attribute.end()
+                if value == "":  # a quoted value follows
+                    end = html.find(html[at], at + 1)
+                    value, at = html[at + 1:end], end + 1 if end >= 0 else len(html)
+                attrs.append((attribute[1].lower(), value))
+            if at >= len(html):
+                return
+            at += 1
+            if html[start + 1] == "/":
+                self.handle_endtag(name)
+                continue
+            self.handle_starttag(name, attrs)
+            if html[at - 2] == "/" and name not in VOID:
+                self.handle_endtag(name)
+            elif name in RAW:
+                end = RAW[name].search(html, at)
+                at = end.start() if end else len(html)
 
     def flush(self) -> None:
         text = " ".join("".join(self._parts).split())
@@ -61,9 +108,12 @@ class _Tree(HTMLParser):
         self.flush()
         for element in self.open[depth:]:
             self.ends[element] = len(self.tags)
+            self._held[self.tags[element]] -= 1
         del self.open[depth:]
 
     def _find(self, wanted: str, until: set[str]) -> int:
+        if not self._held[wanted]:
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag == wanted:
@@ -72,9 +122,25 @@ class _Tree(HTMLParser):
                 break
         return 0
 
+    def _enter(self, tag: str, names: set[str]) -> None:
+        self.cut.append(self.cut[self.open[-1]] or tag in CUT_TAGS)
+        self.names.append(frozenset(names & CUT_NAMES | ({"form"} if tag == "form" else set())))
+        self.tags.append(tag)
+        self.parents.append(self.open[-1])
+        self.ends.append(0)
+        self.open.append(len(self.tags) - 1)
+        self._held[tag] += 1
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD and (depth := self._find("head", set())):
+            self._close(depth)
+        names = {w for k, v in attrs if k in ("class", "id", "role") for w in _NAME.findall((v or "").lower())}
         if tag in INLINE:
             self.links += tag == "a"
+            if self.hidden:
+                self._inner += tag == self.hidden
+            elif tag not in VOID and names & CUT_INLINE and not self._held["pre"]:
+                self.hidden, self._inner = tag, 1
             return
         if tag in CLOSES_P and (depth := self._find("p", {"div", "article", "section", "td", "li", "body"})):
             self._close(depth)
@@ -83,28 +149,25 @@ class _Tree(HTMLParser):
         self.flush()
         if tag in VOID or tag in ("html", "body"):
             return
-        names = {w for k, v in attrs if k in ("class", "id", "role") for w in _NAME.findall((v or "").lower())}
-        self.cut.append(self.cut[self.open[-1]] or tag in CUT_TAGS)
-        self.names.append(frozenset(names & CUT_NAMES | ({"form"} if tag == "form" else set())))
-        self.tags.append(tag)
-        self.parents.append(self.open[-1])
-        self.ends.append(0)
-        self.open.append(len(self.tags) - 1)
-
-    def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self.handle_endtag(tag)
+        if self.hidden:  # an inline element around whole blocks is judged as they are
+            self._enter(self.hidden, {"ad"})
+            self.hidden = ""
+        self._enter(tag, names)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
+            if tag == self.hidden:
+                self._inner -= 1
+                self.hidden = tag if self._inner else ""
+            elif depth := self._find(tag, set()):
+                self._close(depth)
         elif depth := self._find(tag, set()):
-            self.links = 0
+            self.links, self.hidden = 0, ""
             self._close(depth)
 
     def handle_data(self, data: str) -> None:
-        if not self.cut[self.open[-1]]:
+        if not self.cut[self.open[-1]] and not self.hidden:
             self._parts.append(data)
             self._linked += len(data) if self.links else 0
 
@@ -149,8 +212,7 @@ def _unwanted(tree: _Tree) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The page's article: white space in a block becomes one space, blocks are joined by one."""
     tree = _Tree()
-    tree.feed(html or "")
-    tree.close()
+    tree.read(html or "")
     tree._close(0)
     unwanted = _unwanted(tree)
     tree.blocks = [block for block in tree.blocks if not unwanted[block[0]]]

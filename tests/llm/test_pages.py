@@ -1,3 +1,4 @@
+import time
 from base64 import b32encode
 from hashlib import sha1
 
@@ -28,6 +29,32 @@ def test_main_text(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_unwanted_parts_and_missing_tags():
+    """Made-up pages: an open head, adverts within paragraphs, notices, reviews, odd attributes."""
+    story = "<p>First part, long enough, of a story.</p><p>Second part, also long, of it.</p>"
+    want = "First part, long enough, of a story. Second part, also long, of it."
+    advert = '<span class="ad">Buy <span>this</span> now</span>'
+    pages = [
+        f"<html><head><title>Title</title><body><div>{story}</div></body></html>",
+        f"<head><title>Title</title><meta charset=utf-8>{story}",
+        f"<div>{story.replace('enough', advert + 'enough')}</div>",
+        f'<div>{story}<span class="ad"><div>Buy, this, thing, now!</div></span></div>',
+        f'<div role="alert">We moved, all of us.</div><div>{story}</div><div id="reviews"><p>Great, really, great.</p></div>',
+        f"""<div data-x='a > b' class=menu>Menu</div><div title="x > y">{story}</div><!-- <p>none</p> --><div""",
+    ]
+    for i, page in enumerate(pages):
+        assert html_text.main_text(page) == want, i
+    assert html_text.main_text("<p>a < b, c <3 d &amp; e</p>") == "a < b, c <3 d & e"
+    assert html_text.main_text('<pre>x = 1 <span class="comment"># one</span></pre>') == "x = 1 # one"
+
+
+def test_broken_pages_take_linear_time():
+    start = time.process_time()
+    for part in ("<a ", "<!--", "<", "<script>", '<a href="', "<a =", "<span class=ad>", "&", "</b>"):
+        html_text.main_text("<div>" * 1000 + part * (300_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
 def test_wrappers_of_the_article():
     """Made-up layouts whose wrappers have names of unwanted parts."""
     parts = [f"Part {i} of the story, long enough, with commas, to count as text." for i in range(4)]
