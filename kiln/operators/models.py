@@ -1,4 +1,4 @@
-"""Model training and evaluation on DataFrames with ``pyspark.ml``; no solver is written here.
+"""Model training and evaluation on DataFrames with ``pyspark.ml``.
 
 Penalized linear models are stated in one objective form,
 ``loss + l1 * sum|w| + (l2 / 2) * sum w²`` on unscaled features with an
@@ -9,6 +9,9 @@ measured first and folded into the parameters.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -271,16 +274,73 @@ def term_counts(docs: DataFrame, tokens: str):
     return cv.transform(docs), cv.vocabulary
 
 
+def fit_lda(counts: DataFrame, k: int = 20, iterations: int = 20, optimizer: str = "online", seed: int = 42):
+    return LDA(featuresCol="counts", k=k, maxIter=iterations, optimizer=optimizer, seed=seed).fit(counts)
+
+
 def lda_topics(counts: DataFrame, vocabulary: list[str], k: int = 20, iterations: int = 20,
                optimizer: str = "online", top: int = 10, seed: int = 42) -> DataFrame:
     """Topics of a corpus: the ``top`` words of each topic with their weights."""
-    model = LDA(featuresCol="counts", k=k, maxIter=iterations, optimizer=optimizer, seed=seed).fit(counts)
+    model = fit_lda(counts, k, iterations, optimizer, seed)
     topics = model.describeTopics(top)
     rows = [(t.topic, rank, vocabulary[i], float(w)) for t in topics.collect()  # k rows of ``top`` words
             for rank, (i, w) in enumerate(zip(t.termIndices, t.termWeights))]
     return counts.sparkSession.createDataFrame(rows, "topic int, rank int, word string, weight double")
 
 
+def digamma(x: np.ndarray) -> np.ndarray:
+    """Derivative of the log gamma function for positive numbers."""
+    x, below = np.array(x, dtype=float), 0.0
+    for _ in range(6):
+        below = below + np.where(x < 6, 1 / x, 0.0)
+        x = np.where(x < 6, x + 1, x)
+    s = 1 / (x * x)
+    return np.log(x) - 0.5 / x - s * (1 / 12 - s * (1 / 120 - s * (1 / 252 - s / 240))) - below
+
+
+def document_bound(counts: np.ndarray, words: np.ndarray, prior: np.ndarray, rounds: int = 100) -> float:
+    """A lower bound of the log-probability of one document's tokens under a topic model.
+
+    ``words`` holds each topic's probability of the document's distinct words, a column per
+    word; ``counts`` says how often each occurs. The bound is that of variational inference of
+    the document's topic weights, improved until it stands still.
+    """
+    gamma = prior + counts.sum() / len(prior)
+    for _ in range(rounds):
+        weight = np.exp(digamma(gamma) - digamma(gamma.sum()))
+        better = prior + weight * (words @ (counts / (weight @ words)))
+        still = np.abs(better - gamma).mean() < 1e-4
+        gamma = better
+        if still:
+            break
+    mean_log = digamma(gamma) - digamma(gamma.sum())
+    log_gamma = np.vectorize(math.lgamma)
+    return float(counts @ np.log(np.exp(mean_log) @ words) + (prior - gamma) @ mean_log
+                 + log_gamma(gamma).sum() - math.lgamma(gamma.sum()) - log_gamma(prior).sum() + math.lgamma(prior.sum()))
+
+
+def held_out_fit(model, vocabulary: list[str], docs: DataFrame, tokens: str) -> tuple[int, float]:
+    """Known tokens of ``docs``, and a lower bound of their log-likelihood under a fitted LDA model.
+
+    ``tokens`` is a column of token arrays; tokens outside the vocabulary are skipped. The topics,
+    a topics x words matrix, go to every task, as MLlib's own inference sends them.
+    """
+    topics = model.topicsMatrix().toArray().T
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ({w: i for i, w in enumerate(vocabulary)}, topics / topics.sum(axis=1, keepdims=True),
+         np.array(model.estimatedDocConcentration().toArray())))
+
+    def bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, topics, prior = shared.value
+        for batch in batches:
+            counts = [Counter(known[t] for t in doc if t in known) for doc in batch[tokens].dropna()]
+            yield pd.DataFrame([(c.total(), document_bound(np.array(list(c.values())), topics[:, list(c)], prior))
+                                for c in counts if c], columns=["tokens", "bound"])
+
+    row = docs.select(tokens).mapInPandas(bounds, "tokens long, bound double").agg(F.sum("tokens"), F.sum("bound")).first()
+    return row[0] or 0, row[1] or 0.0
+
+
 def power_iteration_clustering(edges: DataFrame, k: int, iterations: int = 20) -> DataFrame:
     """Cluster assignment ``(id, cluster)`` of a weighted graph ``(src, dst, weight)``."""
     pic = PowerIterationClustering(k=k, maxIter=iterations, srcCol="src", dstCol="dst",

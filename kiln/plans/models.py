@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.random import uniform
 from kiln.functions.text import ws_tokens
 from kiln.operators import models as ops
 from kiln.operators import prepare
@@ -300,6 +302,24 @@ def lda_topics(spark: SparkSession, data_dir: str, optimizers: tuple[str, ...] =
     return out
 
 
+def lda_topics_perplexity(spark: SparkSession, data_dir: str, optimizers: tuple[str, ...] = ("em", "online")) -> DataFrame:
+    """How well the topics of each optimizer predict crawl lines they were not fitted to.
+
+    A fifth of the lines is held out, chosen by file and line number.
+    """
+    lines = crawl(spark, data_dir).select(ws_tokens(F.lower("line")).alias("tokens"),
+                                          (uniform(42, F.xxhash64("file", "line_no")) < 0.2).alias("held_out"))
+    counts, vocabulary = ops.term_counts(lines.where("not held_out"), "tokens")
+    counts = counts.cache()
+    rows = []
+    for optimizer in optimizers:
+        model = ops.fit_lda(counts, k=20, iterations=20, optimizer=optimizer)
+        n_tokens, bound = ops.held_out_fit(model, vocabulary, lines.where("held_out"), "tokens")
+        rows.append((optimizer, len(vocabulary), n_tokens, bound, math.exp(-bound / n_tokens) if n_tokens else None))
+    counts.unpersist()
+    return spark.createDataFrame(rows, "optimizer string, n_words long, n_tokens long, log_likelihood double, perplexity double")
+
+
 def power_iteration_clustering(spark: SparkSession, data_dir: str, rings: int = 5) -> DataFrame:
     """Cluster the vertices of disjoint banded rings, one per ranked page, into ``rings`` groups."""
     n = read_table(spark, data_dir, "rankings").count()

@@ -69,6 +69,13 @@ def svd_top(spark: SparkSession, data_dir: str, rank: int = 10) -> DataFrame:
     return spark.createDataFrame(rows, "component int, sigma double, v array<double>")
 
 
+def svd_row_factors(spark: SparkSession, data_dir: str, rank: int = 10) -> DataFrame:
+    """Left singular vectors of the feature matrix: each row's entries, and the part of it they leave out."""
+    rows = points(spark, data_dir)
+    sigma, v = linalg.svd_top(rows, "features", N_FEATURES, rank)
+    return linalg.row_factors(rows, "features", sigma, v).select("point_id", "u", "residual")
+
+
 def pca_project(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Uncentered feature vectors projected on the top principal components."""
     return linalg.pca_project(points(spark, data_dir), "features", k).select("point_id", "projection")

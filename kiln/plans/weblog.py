@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from kiln.operators import graph
 from kiln.operators import weblog as ops
-from kiln.sources.tables import (CRAWL_SCHEMA, RANKINGS_SCHEMA, USERVISITS_SCHEMA, conform,
-                                 declare_table, insert_into, read_delimited_table, read_table, read_text_lines, store_table)
+from kiln.sources.tables import (CRAWL_SCHEMA, RANKINGS_SCHEMA, USERVISITS_SCHEMA, CachedTables, conform, declare_table,
+                                 insert_into, read_delimited_table, read_table, read_text_lines, store_table)
 
 QUERY3_START = "1980-01-01"
 QUERY3_ENDS = {"3a": "1980-04-01", "3b": "1983-01-01", "3c": "2010-01-01"}
@@ -222,6 +222,30 @@ def page_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_visitors", F.lit(0)).alias("n_visitors"), "revenue", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def cached_weblog_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total of each benchmark query, all run on in-memory copies of the three input tables."""
+    found = []
+
+    def add(query: str, result: DataFrame, value: str) -> None:
+        row = result.agg(F.count(F.lit(1)), F.sum(F.col(value).cast("double"))).first()
+        found.append((query, *row))
+
+    with CachedTables(spark) as cached:
+        pages = cached.store(rankings(spark, data_dir), "rankings_cached")
+        visits = cached.store(uservisits(spark, data_dir), "uservisits_cached")
+        lines = cached.store(crawl(spark, data_dir), "documents_cached")
+        for query, least in QUERY1_MIN_RANK.items():
+            add(query, cached.store(ops.scan_filter(pages, least), "result_cached"), "pageRank")
+        for query, length in QUERY2_PREFIX.items():
+            add(query, cached.store(ops.revenue_by_ip_prefix(visits, length), "result_cached"), "adRevenue")
+        for query, end in QUERY3_ENDS.items():
+            top = ops.top_revenue_source(pages, visits, QUERY3_START, end)
+            add(query, cached.store(top, "result_cached"), "totalRevenue")
+        partial = cached.store(ops.extract_url_counts(lines), "url_counts_partial_cached")
+        add("4", cached.store(ops.url_count_totals(partial), "url_counts_total_cached"), "totalCount")
+    return spark.createDataFrame(found, "query string, n_rows long, total double")
+
+
 URL_LINK_TOTALS_SQL = r"""
 SELECT destPage, count(*)::BIGINT AS totalCount
 FROM (SELECT unnest(regexp_extract_all(line, 'https?://\S+')) AS destPage FROM crawl_lines)
@@ -254,6 +278,14 @@ FROM (SELECT sourcePage, unnest(regexp_extract_all(line, 'https?://\S+')) AS des
 GROUP BY sourcePage, destPage
 """
 
+CACHED_WEBLOG_QUERIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{query}' AS query, count(*) AS n_rows, sum({value})::DOUBLE AS total FROM ({sql})"
+    for query, value, sql in (
+        *[(q, "pageRank", SCAN_RANKINGS_SQL.format(min_rank=n)) for q, n in QUERY1_MIN_RANK.items()],
+        *[(q, "adRevenue", IP_PREFIX_REVENUE_SQL.format(n=n)) for q, n in QUERY2_PREFIX.items()],
+        *[(q, "totalRevenue", TOP_REVENUE_SOURCE_SQL.format(hi=end)) for q, end in QUERY3_ENDS.items()],
+        ("4", "totalCount", URL_LINK_TOTALS_SQL)))
+
 # --- script transform ----------------------------------------------------------
 
 def transform_through_program(spark: SparkSession, data_dir: str,

@@ -7,12 +7,14 @@ import re
 import threading
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Held while a table name is pointed at another folder.
-_CATALOG = threading.Lock()
+# Held while a table name is pointed at another folder, or files are moved into its folder.
+_CATALOG = threading.RLock()
+_VERSIONS: list[str] = []  # folders of the table versions that this process wrote
 
 # Declared schemas of the web-log benchmark tables, in their column order.
 RANKINGS_SCHEMA = T.StructType([
@@ -127,11 +129,48 @@ def declare_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
 
 
 def insert_into(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to declared table ``name`` by column position; return the table."""
-    df.write.insertInto(name, overwrite=False)
+    """Append ``df`` to declared table ``name`` by column position; return the rows it then holds.
+
+    The rows are written beside the table first, and their files then moved into it, so
+    appends at the same time keep each other's rows, and a failed one leaves none. If another
+    query has replaced the table by one of another shape meanwhile, that one is kept under
+    another name, as :func:`declare_table` does.
+    """
     spark = df.sparkSession
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    schema = spark.table(name).schema
+    rows = df.select([c.cast(f.dataType).alias(f.name) for c, f in zip([df[c] for c in df.columns], schema, strict=True)])
+    staged = _new_location(spark, name)
+    rows.write.parquet(staged)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    with _CATALOG:
+        declare_table(spark, name, schema)
+        table = _location(spark, name)
+        for file in fs.listStatus(path(staged)):
+            if file.getPath().getName().startswith("part-") and not fs.rename(file.getPath(), path(table, file.getPath().getName())):
+                raise OSError(f"could not move {file.getPath()} into {table}")
+        fs.delete(path(staged), True)
+        spark.catalog.refreshTable(name)
+        return spark.read.schema(schema).parquet(table)
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    described = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'")
+    return described.first()["data_type"]
+
+
+def remove_replaced(spark: SparkSession) -> None:
+    """Delete the table versions this process wrote that no table shows any more.
+
+    Results that still read them are lost, so call it once nothing does.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    conf = spark._jsc.hadoopConfiguration()
+    with _CATALOG:
+        shown = {path(_location(spark, t.name)).toUri().getPath() for t in spark.catalog.listTables() if not t.isTemporary}
+        for version in [v for v in _VERSIONS if path(v).toUri().getPath() not in shown]:
+            path(version).getFileSystem(conf).delete(path(version), True)
+            _VERSIONS.remove(version)
 
 
 def _same_columns(a: T.StructType, b: T.StructType) -> bool:
@@ -139,12 +178,46 @@ def _same_columns(a: T.StructType, b: T.StructType) -> bool:
 
 
 def _new_location(spark: SparkSession, name: str) -> str:
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _VERSIONS.append(path)
+    return path
+
+
+class CachedTables:
+    """Named tables kept in memory, and on disk where that is full, until the block ends.
+
+    ``with CachedTables(spark) as cached: cached.store(df, "name")`` makes ``name`` known to SQL.
+    """
+
+    def __init__(self, spark: SparkSession, level: str = "MEMORY_AND_DISK"):
+        self._spark, self._level, self._names = spark, getattr(StorageLevel, level), []
+
+    def __enter__(self) -> CachedTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._names:
+            self._release(self._names[-1])
+
+    def _release(self, name: str) -> None:
+        self._spark.catalog.uncacheTable(name)
+        self._spark.catalog.dropTempView(name)
+        self._names.remove(name)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Keep ``df`` as table ``name``, in place of an earlier one of that name, and return it."""
+        if name in self._names:
+            self._release(name)
+        df.createOrReplaceTempView(name)
+        self._spark.catalog.cacheTable(name, self._level)
+        self._names.append(name)
+        table = self._spark.table(name)
+        table.write.format("noop").mode("overwrite").save()
+        return table
 
 
 def materialize(df: DataFrame, level: str = "MEMORY_AND_DISK") -> DataFrame:
     """Keep ``df`` in memory or on disk (a StorageLevel name) and force it once."""
-    from pyspark import StorageLevel
     out = df.persist(getattr(StorageLevel, level))
     out.write.format("noop").mode("overwrite").save()
     return out

@@ -300,3 +300,36 @@ def test_als_recommendations(spark, sf001):
     assert (users.groupby("id").match_id.nunique() == min(10, rated.item_id.nunique())).all()
     both = users.merge(rated, left_on=["id", "match_id"], right_on=["user_id", "item_id"])
     assert (both.score - both.rating).abs().mean() < (rated.rating - rated.rating.mean()).abs().mean()
+
+
+def test_document_bound_is_close_below_the_exact_probability():
+    from kiln.operators.models import digamma, document_bound
+    assert np.allclose(digamma(np.array([1.0, 0.1, 30.0])), [-0.5772156649, -10.4237549404, 3.3844381167])
+    rng = np.random.default_rng(1)
+    words, counts = np.array([[0.7, 0.2, 0.1], [0.1, 0.3, 0.6]]), np.array([3, 1, 2])
+    for prior, gap in (([0.5, 1.5], 0.5), ([50.0, 150.0], 0.02)):
+        exact = np.log(np.exp(np.log(rng.dirichlet(prior, 400_000) @ words) @ counts).mean())
+        assert exact - gap < document_bound(counts, words, np.array(prior)) < exact + 0.002
+
+
+def test_better_topics_predict_held_out_lines_better(spark):
+    from kiln.operators import models as ops
+    # Made-up lines about two subjects that share no word, and lines that mix both.
+    apart = [([f"{'ab'[i % 2]}{(i * j) % 17}" for j in range(1, 20)],) for i in range(200)]
+    mixed = [([f"{'ab'[(i + j) % 2]}{(i * j) % 17}" for j in range(1, 20)],) for i in range(200)]
+    unseen = spark.createDataFrame([(["a1", "a2", "a5", "a1", "new"],), ([],), (None,), (["b3", "b4", "b3"],)], "tokens array<string>")
+    bounds = []
+    for lines in (apart, mixed):
+        counts, vocabulary = ops.term_counts(spark.createDataFrame(lines, "tokens array<string>"), "tokens")
+        n_tokens, bound = ops.held_out_fit(ops.fit_lda(counts, 2, 20, "em"), vocabulary, unseen, "tokens")
+        assert n_tokens == 7
+        bounds.append(bound)
+    assert bounds[0] > bounds[1]
+
+
+def test_topic_perplexity(spark, sf001):
+    rows = P.lda_topics_perplexity(spark, sf001).collect()
+    assert {r.optimizer for r in rows} == {"em", "online"}
+    assert len({(r.n_words, r.n_tokens) for r in rows}) == 1
+    for r in rows:
+        assert r.perplexity == pytest.approx(np.exp(-r.log_likelihood / r.n_tokens)) and 1 < r.perplexity < 3 * r.n_words

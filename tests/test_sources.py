@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiln.plans import logs, mlprep
@@ -106,3 +107,37 @@ def test_remove_scratch_leaves_other_folders(spark, tmp_dir):
         spark.range(3).write.parquet(path)
     remove_scratch(spark)
     assert not os.path.exists(own.split(":", 1)[-1]) and spark.read.parquet(other).count() == 3
+
+
+def test_parallel_appends_keep_every_row(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import types as T
+
+    from kiln.sources.tables import declare_table, insert_into, remove_replaced, store_table
+    spark.sql("DROP TABLE IF EXISTS appended")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StringType())])
+    declare_table(spark, "appended", schema)
+
+    def append(i):
+        return insert_into(spark.range(100).selectExpr("id AS other", f"{i} AS name"), "appended").count()
+    with ThreadPoolExecutor(6) as pool:
+        sizes = sorted(pool.map(append, range(6)))
+    assert sizes == [100, 200, 300, 400, 500, 600]  # each sees the table as its own append left it
+    assert spark.sql("SELECT count(*), count(DISTINCT s), sum(n) FROM appended").first()[:] == (600, 6, 6 * 4950)
+    with pytest.raises(ValueError):
+        insert_into(spark.range(3), "appended")
+    first = store_table(spark.range(3), "replaced").inputFiles()[0].split(":", 1)[-1].replace("//", "/")
+    store_table(spark.range(4), "replaced")
+    remove_replaced(spark)
+    assert not os.path.exists(first) and spark.table("replaced").count() == 4 and spark.table("appended").count() == 600
+
+
+def test_cached_tables_serve_queries_and_are_released(spark):
+    from kiln.sources.tables import CachedTables
+    with CachedTables(spark) as cached:
+        cached.store(spark.range(5), "kept")
+        kept = cached.store(spark.range(7), "kept")
+        assert kept.count() == 7 and spark.sql("SELECT * FROM kept").count() == 7
+        assert "InMemoryRelation" in spark.table("kept")._jdf.queryExecution().executedPlan().toString()
+    assert not spark.catalog.tableExists("kept")

@@ -152,3 +152,25 @@ def test_mean_ranks_share_ties(spark):
     df = spark.createDataFrame([(r,) for r in rows], "features array<double>").repartition(5)
     got = sorted(tuple(r.features) for r in mean_ranks(df, "features").collect())
     assert got == sorted(map(tuple, pd.DataFrame(rows).rank().to_numpy().tolist()))
+
+
+def test_row_factors_rebuild_the_matrix(spark, sf001):
+    x = np.array([r[0] for r in duck(sf001).execute("SELECT features FROM points ORDER BY point_id").fetchall()])
+    rows = S.svd_row_factors(spark, sf001).orderBy("point_id").collect()
+    u = np.array([r.u for r in rows])
+    assert np.allclose(u.T @ u, np.eye(10), atol=1e-6)
+    parts = {r.component: (r.sigma, r.v) for r in S.svd_top(spark, sf001).collect()}
+    rebuilt = sum(np.outer(u[:, i] * sigma, v) for i, (sigma, v) in parts.items())
+    full = np.linalg.svd(x, full_matrices=False)
+    assert np.allclose(rebuilt, (full[0][:, :10] * full[1][:10]) @ full[2][:10], atol=1e-6 * np.abs(x).max())
+    assert np.allclose([r.residual for r in rows], np.linalg.norm(x - rebuilt, axis=1), atol=1e-6 * np.abs(x).max())
+
+
+def test_row_factors_of_a_low_rank_matrix(spark):
+    from kiln.operators.linalg import row_factors, svd_top
+    rows = [(i, [float(i), 2.0 * i, float(i % 3)]) for i in range(20)] + [(99, None)]
+    df = spark.createDataFrame(rows, "id int, x array<double>")
+    sigma, v = svd_top(df.where("x IS NOT NULL"), "x", 3, 3)
+    found = row_factors(df, "x", np.where(sigma > 1e-6 * sigma[0], sigma, 0.0), v).orderBy("id").collect()
+    assert found[-1].u is None and found[-1].residual is None
+    assert all(r.u[2] == 0 and abs(r.residual) < 1e-6 for r in found[:-1])

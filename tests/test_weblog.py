@@ -174,3 +174,8 @@ def test_import_delimited_tables(spark, tmp_dir):
     assert len(stats) == 12 and stats["rankings", "pageURL"] == (4, 1, 3) and stats["uservisits", "countryCode"] == (1, 0, 1)
     assert {tuple(r) for r in spark.table("rankings").collect()} == {
         ('"a"', 5, 1), ("b", None, 6), (None, 7, None), ("", None, 3)}
+
+
+def test_cached_queries_agree_with_the_uncached_ones(spark, odd):
+    assert_same(P.cached_weblog_queries(spark, odd), odd, P.CACHED_WEBLOG_QUERIES_SQL)
+    assert not any(t.name.endswith("_cached") for t in spark.catalog.listTables())
