@@ -48,6 +48,16 @@ def carry_last(df: DataFrame, keys: list[str], order: str, value: str, out: str,
             .drop("_blk", "_local", "_carry"))
 
 
+def running_max(df: DataFrame, keys: list[str], order: str, value: str, out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the largest ``value`` at or before this row in its group."""
+    tagged = df.withColumn("_blk", F.floor(F.col(order) / block))
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w_b = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = tagged.groupBy(*keys, "_blk").agg(F.max(value).alias("_most")).select(*keys, "_blk", F.max("_most").over(w_b).alias("_carry"))
+    return (tagged.withColumn("_local", F.max(value).over(w_in)).join(blocks, [*keys, "_blk"])
+            .withColumn(out, F.greatest("_local", "_carry")).drop("_blk", "_local", "_carry"))
+
+
 def global_positions(df: DataFrame, order: list, partitions: int | None = None,
                      out: str = "pos", path: str | None = None) -> DataFrame:
     """Add ``out``: each row's 0-based position in a total order by ``order``.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kiln.functions.random import uniform
+from kiln.functions.text import read_signed
 from kiln.operators.ordered import global_positions
 from kiln.session import scratch_path
 from kiln.sources.tables import read_table
@@ -83,6 +84,24 @@ def stream_sum_by_key_window_watermarked(spark: SparkSession, data_dir: str) ->
         "window_start", "window_end", "key", *[F.coalesce(c, zero).alias(c) for c in ("total", "n_rows", "n_late")])
 
 
+def stream_key_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running maximum of every key, kept until the key was idle for an hour.
+
+    Every range of the stream stops the queries, and the next one resumes them from their checkpoints.
+    """
+    root = scratch_path(spark, "stream_key_peaks")
+    replay = _kv_replay(spark, data_dir, root)
+    arriving = keyed.union_streams(replay.streams())
+    schema = arriving.withColumn("clock", F.col("ts")).schema
+    spark.createDataFrame([], schema).write.parquet(f"{root}/clocked/batch_id=-1")
+    clocked = spark.readStream.schema(schema).option("basePath", root + "/clocked").parquet(root + "/clocked")
+    peaks = keyed.follow_keys(clocked.select("key", "seq", "clock", read_signed("value").alias("number")), keyed.running_peak,
+                              "first_seq long, last_seq long, n_rows long, peak long, n_rises long", datetime.timedelta(hours=1))
+    replay.run(lambda: arriving.writeStream.foreachBatch(keyed.clock_sink(root)).option("checkpointLocation", root + "/arriving")
+               .trigger(availableNow=True).start(), _update_query(peaks, root))
+    return latest_per_key(read_changes(spark, root + "/changes"), ["key", "first_seq"])
+
+
 def stream_concat_by_key_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-hour windows sliding by an hour: per key, values concatenated in event order."""
     return _windowed_job(spark, data_dir, "stream_concat_by_key_window", keyed.concat_by_key_window) \

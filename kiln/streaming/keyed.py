@@ -6,13 +6,18 @@ values; a value counts in a sum when it reads as a signed integer.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime
+from collections.abc import Callable, Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from kiln.functions.text import read_signed
+from kiln.operators.ordered import global_positions, running_max
 
 
 def union_streams(streams: list[DataFrame]) -> DataFrame:
@@ -55,6 +60,80 @@ def sum_by_key_window(stream: DataFrame, length: str, slide: str, watermark: str
     return agg.select(*_bounds(agg), "total", "n_rows")
 
 
+def _latest_before(spark: SparkSession, path: str, batch_id: int):
+    """The latest ``ts`` of all batches before this one, from the clock that a sink keeps under ``path``."""
+    if not batch_id:
+        return None
+    return spark.read.parquet(f"{path}/clock").where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+
+
+def clock_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each row to ``<path>/clocked`` with its clock.
+
+    The clock at a row is the latest ``ts`` of all rows, of any key, whose ``seq`` is not above
+    its own. Batches must come in ``seq`` order; a repeated one replaces what it wrote before.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = F.lit(_latest_before(spark, path, batch_id)).cast("timestamp")
+        rows = running_max(global_positions(batch, [F.col("seq")], out="_at"), [], "_at", "ts", "clock").drop("_at")
+        clocked = f"{path}/clocked/batch_id={batch_id}"
+        rows.withColumn("clock", F.greatest("clock", latest)).write.mode("overwrite").parquet(clocked)
+        (spark.read.parquet(clocked).agg(F.max("clock").alias("latest"))
+         .write.mode("overwrite").parquet(f"{path}/clock/batch_id={batch_id}"))
+
+    return write
+
+
+def follow_keys(clocked: DataFrame, update: Callable[[tuple | None, pd.DataFrame], tuple], state: str, idle: datetime.timedelta) -> DataFrame:
+    """A state per key of ``clocked`` (key, seq, clock, ...) that the caller's function moves on.
+
+    ``update(state, rows)`` takes the key's state, None for a new one, and its next rows in ``seq``
+    order, and returns the new state, a tuple with the columns that ``state`` declares. A key whose
+    next row comes more than ``idle`` later by the clock starts anew, and Spark drops the state of
+    idle keys. Each batch returns the key and all states that it changed. A task holds the rows
+    that one key has in one batch.
+    """
+    micros = idle // datetime.timedelta(microseconds=1)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+        if held.hasTimedOut:
+            held.remove()
+            return
+        rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
+        clock = rows.pop("_clock").to_numpy()
+        last, current = (held.get[0], held.get[1:]) if held.exists else (clock[0], None)
+        gaps = np.flatnonzero(np.diff(clock, prepend=last) > micros)
+        edges = [0, *gaps[gaps > 0], len(rows)]
+        if len(gaps) and gaps[0] == 0:
+            current = None
+        found = []
+        for start, end in zip(edges, edges[1:]):
+            current = update(current if start == 0 else None, rows.iloc[start:end])
+            found.append((*key, *current))
+        held.update((int(clock[-1]), *current))
+        held.setTimeoutTimestamp(int(clock[-1] + micros) // 1000 + 1)
+        yield pd.DataFrame(found, columns=names)
+
+    # Spark leaves out rows at or behind the watermark; a second's delay keeps those at the latest clock.
+    rows = clocked.withWatermark("clock", "1 second").withColumn("_clock", F.unix_micros("clock"))
+    names = ["key", *[part.split()[0] for part in state.split(",")]]
+    return rows.groupBy("key").applyInPandasWithState(step, f"key string, {state}", f"_clock long, {state}", "update", "EventTimeTimeout")
+
+
+def running_peak(state: tuple | None, rows: pd.DataFrame) -> tuple:
+    """An update for :func:`follow_keys`: first_seq, last_seq, n_rows, peak, n_rises of the column ``number``.
+
+    Null numbers count as rows only. A rise is a number above all earlier ones, the first included.
+    """
+    first, _, n_rows, peak, n_rises = state or (int(rows["seq"].iloc[0]), None, 0, None, 0)
+    numbers = [int(n) for n in rows["number"].dropna()]
+    for number in numbers:
+        if peak is None or number > peak:
+            peak, n_rises = number, n_rises + 1
+    return first, int(rows["seq"].iloc[-1]), n_rows + len(rows), peak, n_rises
+
+
 def late_row_sink(path: str, length: str, slide: str, delay: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that tells which rows come too late for their windows.
 
@@ -65,11 +144,7 @@ def late_row_sink(path: str, length: str, slide: str, delay: str) -> Callable[[D
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = None
-        if batch_id:
-            clock = spark.read.parquet(f"{path}/clock").where(F.col("batch_id") < batch_id)
-            latest = clock.agg(F.max("latest")).first()[0]
-        watermark = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        watermark = F.lit(_latest_before(spark, path, batch_id)).cast("timestamp") - F.expr(f"INTERVAL {delay}")
         arrived = f"{path}/arrived/batch_id={batch_id}"
         batch.withColumn("watermark", watermark).write.mode("overwrite").parquet(arrived)
         rows = spark.read.parquet(arrived)

@@ -1,4 +1,5 @@
 import datetime
+import re
 from collections import Counter
 
 import pytest
@@ -82,7 +83,24 @@ def test_rows_behind_the_watermark(spark, odd):
     assert sum(r.n_late for r in got) > 0
 
 
+def test_key_peaks_row_by_row(spark, odd):
+    rows = sql_rows(odd, "SELECT seq, ts::TIMESTAMP, key, value FROM kv_stream ORDER BY seq")
+    want, state, clock = [], {}, datetime.datetime.min
+    for seq, ts, key, value in rows:
+        clock = max(clock, ts)
+        if key not in state or clock - state[key][0] > datetime.timedelta(hours=1):
+            state[key] = [clock, [key, seq, seq, 0, None, 0]]
+            want.append(state[key][1])
+        state[key][0], found = clock, state[key][1]
+        found[2], found[3] = seq, found[3] + 1
+        if value is not None and re.fullmatch("-?[0-9]+", value) and (found[4] is None or int(value) > found[4]):
+            found[4], found[5] = int(value), found[5] + 1
+    got = P.stream_key_peaks(spark, odd).select("key", "first_seq", "last_seq", "n_rows", "peak", "n_rises").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert len(want) > len(state)
+
+
 def test_empty_stream(spark, odd, tmp_dir):
     spark.read.parquet(f"{odd}/kv_stream.parquet").limit(0).write.parquet(f"{tmp_dir}/kv_stream.parquet")
-    for job in (P.stream_state_by_key, P.stream_sum_by_key_window, P.stream_sum_by_key_window_watermarked):
+    for job in (P.stream_state_by_key, P.stream_sum_by_key_window, P.stream_sum_by_key_window_watermarked, P.stream_key_peaks):
         assert job(spark, tmp_dir).collect() == []
