@@ -1,13 +1,14 @@
 """Mixing weights: how often to repeat each document so that domains reach their target shares.
 
 A naive Bayes model of hashed byte n-grams, fitted to labelled documents, gives every
-document a soft membership in each domain. The rates are the nonnegative ones nearest to
-one copy of each document with which the expected tokens of each domain, summed over all
-documents, are the targets, or as near to them as any rates bring them.
-
-Such rates follow from one price per domain: a document's rate is 1 less the prices of
-its tokens, cut off at 0. Newton's method finds the prices. Each step sums up the documents
-whose rate is above 0, and nothing but sums per domain reaches the driver.
+document a soft membership in each domain. Projected gradient steps then fit nonnegative
+rates, starting from one copy of each document, until the expected tokens of each domain,
+summed over all documents, are the targets, or as near to them as the steps bring them.
+
+Long documents would make plain steps tiny. So each step is scaled by how much the domains'
+tokens move with the rates, summed anew over the documents whose rate is above 0. A rate
+follows from a document's own tokens and the steps taken, so no rates are stored, and nothing
+but sums per domain reaches the driver.
 """
 
 from __future__ import annotations
@@ -76,17 +77,20 @@ def memberships(text: Column, model: np.ndarray) -> Column:
     return score(text)
 
 
-def _rate(tokens: Column, share: Column, prices: np.ndarray) -> Column:
-    price = sum((share[j] * float(x) for j, x in enumerate(prices)), F.lit(0.0))
-    return F.greatest(1 - tokens * price, F.lit(0.0))
+def _rate(tokens: Column, share: Column, steps: list[np.ndarray]) -> Column:
+    """One copy, less each step's change for the document's tokens per domain, never below 0."""
+    rate = F.lit(1.0)
+    for step in steps:
+        rate = F.greatest(rate - tokens * sum((share[j] * float(x) for j, x in enumerate(step)), F.lit(0.0)), F.lit(0.0))
+    return rate
 
 
 class Mixture:
     """Rates that bring ``docs`` to the ``targets``, a share of all tokens for each domain.
 
-    Fitting stops when every domain is within ``tolerance`` of its target, or when no rates
-    can bring the totals nearer by more than that: a domain that has no text can't reach its
-    target, and the others then come as near to theirs as they can.
+    Fitting stops when every domain is within ``tolerance`` of its target, or when a step no
+    longer brings the totals nearer by a hundredth of that: a domain that has no text can't
+    reach its target.
     """
 
     def __init__(self, docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id",
@@ -97,61 +101,38 @@ class Mixture:
         table = (docs.select(memberships(F.col(text).cast("string"), self.model).alias("m")).select("m.*")
                  .where("tokens > 0").checkpoint())
         total = table.agg(F.sum("tokens")).first()[0] or 0
-        self.prices = self.totals = np.zeros(len(self.domains))
+        self.steps: list[np.ndarray] = []
+        self.totals = np.zeros(len(self.domains))
         if total:
             self._fit(table, np.array(list(targets.values())) / sum(targets.values()) * total, tolerance * total)
 
     def _fit(self, table: DataFrame, wanted: np.ndarray, near: float) -> None:
-        """Minimize half the squared rates plus the prices of the targets, a convex function of the prices.
-
-        A small ``weight`` on the squared prices keeps them finite where targets are out of reach.
-        The totals then miss the targets by weight times prices, so it shrinks until that is enough.
-        """
-        squares, self.totals, gram = self._sums(table, self.prices)
-        weight = 1e-3 * np.trace(gram) / len(wanted)
+        self.totals, moved = self._sums(table, self.steps)
         while np.abs(self.totals - wanted).max() > near:
-            slope = wanted - self.totals + weight * self.prices
-            moved = False
-            if np.linalg.norm(slope) > near / 10:
-                step = np.linalg.solve(gram + weight * np.eye(len(wanted)), slope)
-                value = squares / 2 + wanted @ self.prices + weight / 2 * self.prices @ self.prices
-                size = 1.0
-                while not moved and size > 1e-6:
-                    prices = self.prices - size * step
-                    found = self._sums(table, prices)
-                    moved = (found[0] / 2 + wanted @ prices + weight / 2 * prices @ prices
-                             <= value - 1e-4 * size * (slope @ step))
-                    size /= 2
-                if moved:
-                    self.prices, (squares, self.totals, gram) = prices, found
-            if not moved:
-                # Below this weight the equations can't be solved in double precision.
-                if self._nearest(table, wanted, near) or weight < 1e-13 * np.trace(gram):
+            gap = self.totals - wanted
+            scaled = np.linalg.solve(moved + 1e-9 * np.trace(moved) * np.eye(len(gap)), gap)
+            # The last two directions are plain ones; they help where no rates reach the targets.
+            tried = [scaled * size for size in (1.0, 0.5, 0.1)] + [gap / np.trace(moved) * size for size in (1.0, 0.1)]
+            for step in tried:
+                totals, found = self._sums(table, [*self.steps, step])
+                if np.linalg.norm(totals - wanted) < np.linalg.norm(gap) - near / 100 and np.trace(found) > 0:
+                    self.steps.append(step)
+                    self.totals, moved = totals, found
                     break
-                weight /= 100
+            else:
+                break
 
-    def _sums(self, table: DataFrame, prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Squared rates, tokens per domain, and products of the domains' tokens where the rate is above 0."""
-        k = len(prices)
+    def _sums(self, table: DataFrame, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens per domain, and products of the domains' tokens where the rate is above 0."""
+        k = len(self.domains)
         own = [F.col("tokens") * F.col("share")[j] for j in range(k)]
-        rated = table.select(_rate(F.col("tokens"), F.col("share"), prices).alias("rate"),
+        rated = table.select(_rate(F.col("tokens"), F.col("share"), steps).alias("rate"),
                              *[o.alias(f"own{j}") for j, o in enumerate(own)])
         row = rated.where("rate > 0").agg(
-            F.sum(F.col("rate") * F.col("rate")), *[F.sum(F.col("rate") * F.col(f"own{j}")) for j in range(k)],
+            *[F.sum(F.col("rate") * F.col(f"own{j}")) for j in range(k)],
             *[F.sum(F.col(f"own{i}") * F.col(f"own{j}")) for i in range(k) for j in range(k)]).first()
         found = np.array([x or 0.0 for x in row])
-        return found[0], found[1:k + 1], found[k + 1:].reshape(k, k)
-
-    def _nearest(self, table: DataFrame, wanted: np.ndarray, near: float) -> bool:
-        """Whether no rates bring the totals nearer to the targets by more than ``near``.
-
-        Other rates can lower the distance only through documents whose shares point against
-        the gap, and by no more than their share of totals as large as the targets.
-        """
-        gap = self.totals - wanted
-        against = table.agg(F.min(sum((F.col("share")[j] * float(x) for j, x in enumerate(gap)), F.lit(0.0)))).first()[0]
-        slack = gap @ self.totals - min(against, 0.0) * np.sqrt(len(gap)) * np.linalg.norm(wanted)
-        return bool(2 * slack <= near * np.linalg.norm(gap))
+        return found[:k], found[k:].reshape(k, k)
 
     def rates(self, docs: DataFrame, *columns: str) -> DataFrame:
         """``columns`` (by default the key), ``tokens`` and ``rate`` of every row.
@@ -162,4 +143,4 @@ class Mixture:
         found = memberships(F.col(self.text).cast("string"), self.model)
         rows = docs.select(*[F.col(c) for c in columns or [self.key]], found.alias("_found"))
         return rows.select(*(columns or [self.key]), F.col("_found.tokens").alias("tokens"),
-                           _rate(F.col("_found.tokens"), F.col("_found.share"), self.prices).alias("rate"))
+                           _rate(F.col("_found.tokens"), F.col("_found.share"), self.steps).alias("rate"))

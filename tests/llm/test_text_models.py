@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from kiln.llm import mixing, ngrams, quality
 
@@ -109,3 +110,22 @@ def test_mixture_comes_as_near_as_it_can(spark):
     mix = mixing.Mixture(docs, labelled, {"en": 0.2, "de": 0.8})
     wanted = np.array([100, 400])
     assert abs(mix.totals @ (mix.totals - wanted)) < 1e-2 * (wanted @ wanted)
+
+
+def test_rates_are_those_of_single_steps(spark):
+    """Take the fitted steps one by one with NumPy, and add up what each document gives."""
+    rng = random.Random(11)
+    rows = [(i, prose(rng, "en" if i % 3 else "de", int(50 * rng.paretovariate(1.2)))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, "en" if i % 3 else "de") for i in range(120)], "doc_id long, domain string")
+    mix = mixing.Mixture(docs, labelled, {"en": 0.2, "de": 0.8})
+    rates = {r.doc_id: r.rate for r in mix.rates(docs).collect()}
+    totals = np.zeros(2)
+    for doc_id, tokens, share in docs.select("doc_id", mixing.memberships(docs.text, mix.model).alias("m")).select("doc_id", "m.*").collect():
+        own, rate = tokens * np.array(share), 1.0
+        for step in mix.steps:
+            rate = max(0.0, rate - own @ step)
+        assert rates[doc_id] == pytest.approx(rate, abs=1e-9)
+        totals += rate * own
+    assert np.allclose(totals, mix.totals) and np.allclose(totals / sum(len(t.split()) for _, t in rows), [0.2, 0.8], atol=1e-3)
+    assert len(mix.steps) <= 10
