@@ -75,12 +75,19 @@ def format_conversations(rows: DataFrame, key: str = "conv_id") -> DataFrame:
 def conversation_digests(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
     """What the formatted texts hold when parsed again: turns and trained-on text, counted and hashed.
 
-    ``turns_sha256`` covers role, new line, text and new line of every turn;
-    ``loss_sha256`` the assistant's texts in order, with nothing between them.
+    ``turns_sha256`` covers role, new line, text and new line of every turn; ``loss_sha256``
+    what the mask marks for the loss, unescaped, with nothing between. A mask that doesn't fit
+    the formatted text is an error.
     """
-    read = formatted.select(key, "formatted", parse_turns(F.col("formatted")).alias("turns"))
+    bodies = F.regexp_extract_all("formatted", F.lit(TURN), F.lit(2))
+    read = formatted.select(key, "formatted", "mask", parse_turns(F.col("formatted")).alias("turns"), bodies.alias("bodies"))
+    # The mask has three spans for each turn: its head, its text and its end.
+    fits = F.forall(F.transform("bodies", lambda b, i: F.char_length(b) == F.get("mask", 3 * i + 1)["chars"]), lambda same: same) & (
+        F.aggregate("mask", F.lit(0), lambda n, span: n + span["chars"]) == F.char_length("formatted"))
+    marked = F.filter("bodies", lambda b, i: F.get("mask", 3 * i + 1)["loss"])
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    loss = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+    loss = F.when(fits, F.array_join(F.transform(marked, unescape), "")).otherwise(
+        F.raise_error(F.lit("a mask does not fit its formatted text")).cast("string"))
     return read.select(
         key, F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
         F.char_length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
