@@ -20,7 +20,8 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_dir):
     alone = prose(120)
     rows += [(5, clean[5], "en", "web", len(clean[5])), (330, clean[6], "en", "web", len(clean[6])), (330, alone, "en", "web", len(alone))]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
-    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_dir}/documents.parquet")
+    docs = spark.createDataFrame(rows, schema).selectExpr("*", "'mine' AS tokens", "lang AS n_bytes", "'own' AS kept_text")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
     labels = [(i, 1, 0) for i in range(0, 150, 2)] + [(i, 0, 0) for i in range(200, 215, 2)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
     spark.createDataFrame([(1, exam)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
@@ -28,7 +29,8 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_dir):
     out = corpus_pipeline.run(spark, tmp_dir)
     found = out.collect()
     got = {r.doc_id: r for r in found}
-    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "tokens", "rate"]
+    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_bytes", "kept_text", "tokens", "rate"]
+    assert {(r.n_bytes, r.kept_text) for r in found} == {("en", "own"), (None, "own")}
     assert set(clean) <= set(got) and not set(range(200, 215)) & set(got)
     assert 300 not in got and 310 not in got
     assert all(passage not in got[i].text and got[i].n_chars == len(got[i].text) for i in (320, 321))
@@ -36,3 +38,11 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_dir):
     assert got[400].text is None and got[400].rate == 1
     assert [r.text for r in found if r.doc_id == 5] == [clean[5]]
     assert [r.text for r in found if r.doc_id == 330] == [alone]
+
+
+def test_empty_table(spark, tmp_dir):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, tmp_dir).count() == 0
