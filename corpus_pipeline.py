@@ -1,7 +1,11 @@
 """Prepare the documents table for training: filter, deduplicate, decontaminate and mix it.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame that is written as Parquet
-and read again as the next stage's documents.
+and read again as the next stage's documents. Documents need doc_id, text, lang and n_chars;
+further columns go along. Null and empty texts hold nothing to judge, repeat or match: the
+quality stage decides about them like others, one row of them stays after the near copies are
+dropped, and the later stages keep it. Repeated rows are near copies of one another, so one
+stays. An empty table passes all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +27,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Ids may be missing or shared, so rows are told apart by a number stored with them.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = simhash.near_duplicates(rows, "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    row = max(docs.columns, key=len) + "_row"  # a name that no column has
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows, row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select(f"first.{row}"), row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur more than once from every text."""
-    kept = suffix_dedup.remove_repeats(docs)
+    # The other columns travel in one, so that none has the name of a result.
+    others = [c for c in docs.columns if c != "text"]
+    kept = suffix_dedup.remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    return kept.select(*[text.alias(c) if c == "text" else F.coalesce(F.char_length(text), "n_chars").cast("long").alias(c)
-                         if c == "n_chars" else F.col(c) for c in docs.columns])
+    chars = F.coalesce(F.char_length(text), F.col("others.n_chars")).cast("long")
+    return kept.select(*[{"text": text, "n_chars": chars}.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's tokens and the rate at which to repeat it."""
-    return language_mixture(docs).rates(docs, *docs.columns)
+    """Add each document's tokens and the rate at which to repeat it, in place of columns of these names."""
+    return language_mixture(docs).rates(docs, *[c for c in docs.columns if c not in ("tokens", "rate")])
 
 
 STAGES = [
