@@ -37,12 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur more than once from every text."""
-    # The other columns travel in one, so that none has the name of a result.
-    others = [c for c in docs.columns if c != "text"]
-    kept = suffix_dedup.remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    # The other columns travel under longer names, so that none has the name of a result.
+    others = {c: f"{c}_of_document" for c in docs.columns if c not in ("doc_id", "text")}
+    kept = suffix_dedup.remove_repeats(docs.withColumnsRenamed(others))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
-    chars = F.coalesce(F.char_length(text), F.col("others.n_chars")).cast("long")
-    return kept.select(*[{"text": text, "n_chars": chars}.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
+    changed = {"text": text, "n_chars": F.coalesce(F.char_length(text), "n_chars_of_document").cast("long")}
+    return kept.select(*[changed.get(c, F.col(others.get(c, c))).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
