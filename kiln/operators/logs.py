@@ -41,7 +41,12 @@ def _kind(logs: DataFrame, kind: str) -> DataFrame:
 
 
 def task_intervals(logs: DataFrame) -> DataFrame:
-    """Task start and finish seconds from the scheduler's 'Finished task' lines.
+    """Task start and finish seconds of :func:`finished_tasks`."""
+    return finished_tasks(logs).drop("ms")
+
+
+def finished_tasks(logs: DataFrame) -> DataFrame:
+    """Start and finish seconds and running time ``ms`` of tasks, from the scheduler's 'Finished task' lines.
 
     Times are relative to the run's origin, its earliest task start, found by a
     per-run aggregate joined back (one row per run).
@@ -64,7 +69,36 @@ def task_intervals(logs: DataFrame) -> DataFrame:
     return (parsed.join(origin, "run")
             .select("run", "line_no", "worker", "task_id", "stage_id",
                     (F.col("_start") - F.col("_origin")).alias("start"),
-                    (F.col("_t") - F.col("_origin")).alias("finish")))
+                    (F.col("_t") - F.col("_origin")).alias("finish"), F.col("_ms").alias("ms")))
+
+
+def stragglers(tasks: DataFrame, times_median: float = 1.5) -> DataFrame:
+    """Add ``straggler``: whether a task ran longer than ``times_median`` medians of its run and stage.
+
+    The median is the value at position floor(count / 2) in ascending order.
+    """
+    ranked = rank_in_group(tasks, ["run", "stage_id"], "ms", "_pos", "_count")
+    medians = ranked.where(F.col("_pos") == F.floor(F.col("_count") / 2)).select("run", "stage_id", F.col("ms").alias("_median"))
+    return (ranked.join(medians, ["run", "stage_id"])
+            .withColumn("straggler", F.col("ms") > times_median * F.col("_median")).drop("_pos", "_count", "_median"))
+
+
+def straggler_report(tasks: DataFrame, series: DataFrame) -> DataFrame:
+    """Tasks and stragglers of every worker, and its disk, processor and garbage collection while one runs and otherwise.
+
+    Takes the tasks of :func:`stragglers` and the samples of :func:`align_metrics`, one a second.
+    """
+    counts = tasks.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n_tasks"), F.count_if("straggler").alias("n_stragglers"))
+    slow = task_concurrency(tasks.where("straggler")).where("running > 0").select(*SERIES_KEYS, F.col("t").alias("sample_no"), F.lit(True).alias("_slow"))
+    seconds = slow.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("slow_seconds"))
+    is_slow = F.col("_slow").isNotNull()
+    means = [F.avg(F.when(when, F.col(metric))).alias(f"{name}_{metric.removeprefix('exe_')}")
+             for metric in ("util", "exe_cpu", "exe_gc") for name, when in (("slow", is_slow), ("other", ~is_slow))]
+    metrics = series.join(slow, [*SERIES_KEYS, "sample_no"], "left").groupBy(*SERIES_KEYS).agg(*means)
+    return (counts.join(seconds, SERIES_KEYS, "left").join(metrics, SERIES_KEYS, "left")
+            .withColumn("slow_seconds", F.coalesce("slow_seconds", F.lit(0)))
+            .select(*SERIES_KEYS, "n_tasks", "n_stragglers", "slow_seconds",
+                    "slow_util", "other_util", "slow_cpu", "other_cpu", "slow_gc", "other_gc"))
 
 
 def task_concurrency(intervals: DataFrame) -> DataFrame:

@@ -109,6 +109,16 @@ def extract_url_counts(crawl: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
     return credited.groupBy("sourcePage", "destPage").agg(F.count(F.lit(1)).alias("count"))
 
 
+def page_lines(crawl: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The lines of every crawled page as (page, line): a null line for each header, and the lines that follow it.
+
+    Lines before the first header of their file belong to no page and are left out.
+    """
+    marked = crawl.select("file", "line_no", "line", header_page(F.col("line")).alias("header"))
+    owned = carry_last(marked, ["file"], "line_no", "header", "page", lines_per_block)
+    return owned.where("page is not null").select("page", F.when(F.col("header").isNull(), F.col("line")).alias("line"))
+
+
 def url_count_totals(partial: DataFrame) -> DataFrame:
     """Second stage of query 4: total links per address over the per-page counts."""
     return partial.groupBy("destPage").agg(F.sum("count").cast("bigint").alias("totalCount"))

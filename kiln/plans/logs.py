@@ -84,6 +84,14 @@ def query_resource_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("network"), F.lit(0.0)).alias("network"))
 
 
+def straggler_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which workers hold up each run, and how busy they are while their tasks straggle."""
+    logs = monitor_logs(spark, data_dir)
+    path = scratch_path(spark, "stragglers")
+    ops.stragglers(ops.finished_tasks(logs)).write.parquet(path)
+    return ops.straggler_report(spark.read.parquet(path), _metric_series(spark, logs))
+
+
 def query_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured seconds of each benchmark run."""
     return ops.query_times(monitor_logs(spark, data_dir))
@@ -119,6 +127,8 @@ SELECT run, line_no, worker, task_id, stage_id, s - min(s) OVER (PARTITION BY ru
        ts - min(s) OVER (PARTITION BY run) AS finish FROM q
 """
 
+FINISHED_TASKS_SQL = f"{TASK_INTERVALS_SQL.rstrip().removesuffix(' FROM q')}, ms FROM q"
+
 TASK_CONCURRENCY_SQL = f"""
 WITH iv AS ({TASK_INTERVALS_SQL}),
 g AS (SELECT run, worker, unnest(range(0, max(finish) + 1)) AS t FROM iv GROUP BY run, worker)
@@ -257,3 +267,19 @@ r AS (SELECT q.query, count(*) AS n_runs, avg(q.seconds) AS seconds, coalesce(su
 SELECT r.*, disk_util, exe_cpu, exe_gc, exe_mem, coalesce(network, 0)::DOUBLE AS network
 FROM r LEFT JOIN g USING (query)
 """
+
+STRAGGLER_REPORT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY run, stage_id ORDER BY ms) - 1 AS pos,
+                  count(*) OVER (PARTITION BY run, stage_id) AS cnt FROM ({FINISHED_TASKS_SQL})),
+t AS (SELECT *, ms > 1.5 * max(ms) FILTER (WHERE pos = cnt // 2) OVER (PARTITION BY run, stage_id) AS late FROM r),
+s AS (SELECT DISTINCT run, worker, unnest(range(start, finish)) AS sample_no FROM t WHERE late),
+m AS (SELECT w.*, s.sample_no IS NOT NULL AS slow FROM ({WORKER_METRIC_SERIES_SQL}) w LEFT JOIN s USING (run, worker, sample_no)),
+g AS (SELECT run, worker, avg(util) FILTER (WHERE slow) AS slow_util, avg(util) FILTER (WHERE NOT slow) AS other_util,
+             avg(exe_cpu) FILTER (WHERE slow) AS slow_cpu, avg(exe_cpu) FILTER (WHERE NOT slow) AS other_cpu,
+             avg(exe_gc) FILTER (WHERE slow) AS slow_gc, avg(exe_gc) FILTER (WHERE NOT slow) AS other_gc
+      FROM m GROUP BY run, worker)
+SELECT n.*, (SELECT count(*) FROM s WHERE s.run = n.run AND s.worker = n.worker) AS slow_seconds,
+       slow_util, other_util, slow_cpu, other_cpu, slow_gc, other_gc
+FROM (SELECT run, worker, count(*) AS n_tasks, count(*) FILTER (WHERE late) AS n_stragglers FROM t GROUP BY run, worker) n
+LEFT JOIN g USING (run, worker)
+"""

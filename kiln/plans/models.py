@@ -13,11 +13,12 @@ from kiln.functions.random import uniform
 from kiln.functions.text import ws_tokens
 from kiln.operators import models as ops
 from kiln.operators import prepare
+from kiln.operators.tuning import tune_elastic_net
 from kiln.plans.mlprep import categorical_arities
 from kiln.plans.points import BINARY_POSITIONS, N_FEATURES, points, rating_splits, ratings
 from kiln.plans.weblog import crawl
 from kiln.sources import generate
-from kiln.sources.tables import read_table
+from kiln.sources.tables import read_table, store_table
 
 
 def _coefficients(spark, model) -> DataFrame:
@@ -54,6 +55,16 @@ def elastic_net_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_mix(spark, lambda **kw: ops.linear_regression(p, "features", "target", **kw), 0.01)
 
 
+def tuned_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each elastic-net penalty in five-fold cross-validation; the best one's fit is stored as ``tuned_coefficients``."""
+    tried, best, model = tune_elastic_net(points(spark, data_dir), "features", "target", F.pmod("point_id", F.lit(5)),
+                                          strengths=[0.001, 0.01, 0.1, 1.0], mixes=[0.0, 1.0])
+    rows = ops.coefficient_rows(spark, model[0], model[1:]) if model is not None else spark.createDataFrame([], "term string, coefficient double")
+    store_table(rows, "tuned_coefficients")
+    return spark.createDataFrame([(*candidate, i == best) for i, candidate in enumerate(tried)],
+                                 "strength double, mix double, n long, rmse double, chosen boolean")
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary logistic regression of the label with an L2 penalty of 0.1."""
     return _coefficients(spark, ops.logistic_regression(points(spark, data_dir), "features", "label", l2=0.1))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import graph
+from kiln.operators import graph, search
 from kiln.operators import weblog as ops
 from kiln.sources.tables import (CRAWL_SCHEMA, RANKINGS_SCHEMA, USERVISITS_SCHEMA, CachedTables, conform, declare_table,
                                  insert_into, read_delimited_table, read_table, read_text_lines, store_table)
+from kiln.sources.web_archives import read_html_pages
 
 QUERY3_START = "1980-01-01"
 QUERY3_ENDS = {"3a": "1980-04-01", "3b": "1983-01-01", "3c": "2010-01-01"}
@@ -62,6 +63,11 @@ def import_delimited_tables(spark: SparkSession, rankings_path: str, uservisits_
     return stats[0].unionByName(stats[1])
 
 
+def import_warc_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store address and text of every HTML page in the crawl's web archives as table ``html_pages``."""
+    return store_table(read_html_pages(read_table(spark, data_dir, "web_archives")), "html_pages")
+
+
 def import_crawl_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the crawl lines table as warehouse table ``documents``; one row per file."""
     return _document_stats(store_table(crawl(spark, data_dir), "documents"))
@@ -210,6 +216,13 @@ def crawl_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.page_rank(url_link_counts(spark, data_dir).select("sourcePage", "destPage"))
 
 
+def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matching crawled pages for every search that led visitors to the site."""
+    searches = (uservisits(spark, data_dir).where("searchWord is not null").groupBy(F.lower("searchWord").alias("search"))
+                .agg(F.count(F.lit(1)).alias("n_visits")))
+    return search.best_pages(ops.page_lines(crawl(spark, data_dir)), searches)
+
+
 def page_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank, visits, visitors, revenue and incoming links of every address of the web log."""
     visits = uservisits(spark, data_dir).groupBy(F.col("destURL").alias("page")).agg(
@@ -278,6 +291,28 @@ FROM (SELECT sourcePage, unnest(regexp_extract_all(line, 'https?://\S+')) AS des
 GROUP BY sourcePage, destPage
 """
 
+SEARCH_RESULTS_SQL = r"""
+WITH h AS (
+  SELECT file, line_no, line, CASE WHEN starts_with(line, 'http') AND len(string_split(line, ' ')) = 5
+                                   THEN string_split(line, ' ')[1] END AS header
+  FROM crawl_lines),
+o AS (SELECT header, line, last_value(header IGNORE NULLS) OVER (PARTITION BY file ORDER BY line_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS page FROM h),
+t AS (SELECT page, unnest(regexp_extract_all(lower(line), '\S+')) AS token FROM o WHERE header IS NULL AND page IS NOT NULL),
+p AS (SELECT page, count(token) AS len FROM (SELECT page, token FROM t UNION ALL SELECT header, NULL FROM o WHERE header IS NOT NULL)
+      GROUP BY page),
+c AS (SELECT count(*) AS n, avg(len) AS mean FROM p),
+f AS (SELECT page, token, count(*) AS tf, count(*) OVER (PARTITION BY token) AS df FROM t GROUP BY page, token),
+s AS (SELECT lower(searchWord) AS search, count(*) AS n_visits FROM uservisits WHERE searchWord IS NOT NULL GROUP BY 1),
+w AS (SELECT DISTINCT search, n_visits, unnest(regexp_extract_all(search, '\S+')) AS token FROM s),
+r AS (SELECT search, n_visits, page,
+             round(sum(ln(1 + (n - df + 0.5::DOUBLE) / (df + 0.5::DOUBLE)) * 2.2::DOUBLE * tf
+                       / (tf + 0.3::DOUBLE + 0.9::DOUBLE * len / mean)), 6) AS score
+      FROM w JOIN f USING (token) JOIN p USING (page), c GROUP BY search, n_visits, page)
+SELECT search, n_visits, row_number() OVER (PARTITION BY search ORDER BY score DESC, page)::INT AS position, page, score
+FROM r QUALIFY position <= 10
+"""
+
 CACHED_WEBLOG_QUERIES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{query}' AS query, count(*) AS n_rows, sum({value})::DOUBLE AS total FROM ({sql})"
     for query, value, sql in (

@@ -15,6 +15,7 @@ CASES = [
     (P.query_times, P.QUERY_TIMES_SQL),
     (P.latency_summary, P.LATENCY_SUMMARY_SQL),
     (P.query_time_summary, P.QUERY_TIME_SUMMARY_SQL),
+    (P.straggler_report, P.STRAGGLER_REPORT_SQL),
 ]
 
 
