@@ -33,11 +33,11 @@ def fold_products(df: DataFrame, features: str, label: str, fold: Column) -> tup
     """
     row = F.concat(F.col(features), F.array(F.col(label).cast("double")))
     data = df.where(F.col(label).isNotNull()).select(row.alias("row"), fold.cast("int").alias("fold"))
-    sums = data.groupBy(F.lit(0)).agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(array_to_vector("row")).alias("s"))
-    total = sums.select("n", vector_to_array("s").alias("s")).first()
-    if total is None:
+    totals = (data.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(array_to_vector("row")).alias("s"))
+              .select("n", vector_to_array("s").alias("s")).collect())
+    if not totals:
         return np.zeros(0), {}
-    center = np.array(total.s) / total.n
+    center = np.sum([t.s for t in totals], axis=0) / sum(t.n for t in totals)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kiln.operators import linalg, stats
 from kiln.plans.points import BINARY_POSITIONS, CATEGORICAL_POSITIONS, N_FEATURES, points
 from kiln.plans.weblog import uservisits
+from kiln.session import scratch_path
 from kiln.sources.tables import read_table
 
 BLOCK = 1024
@@ -56,8 +57,10 @@ def block_grid(spark: SparkSession, data_dir: str, n: int = 10000, block: int =
 
 
 def block_matrix_multiply(spark: SparkSession, data_dir: str, block: int = BLOCK) -> DataFrame:
-    """AᵀA of the feature matrix, multiplied blockwise, as entries (i, j, value)."""
-    blocks = linalg.rows_to_blocks(points(spark, data_dir), "features", N_FEATURES, block)
+    """AᵀA of the feature matrix, stored as blocks and multiplied blockwise, as entries (i, j, value)."""
+    path = scratch_path(spark, "blocks")
+    linalg.rows_to_blocks(points(spark, data_dir), "features", N_FEATURES, block).write.parquet(path)
+    blocks = spark.read.parquet(path)
     product = linalg.block_multiply(blocks, blocks, transpose_a=True)
     return linalg.blocks_to_entries(product, block)
 

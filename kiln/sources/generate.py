@@ -201,12 +201,12 @@ def gen_gaussian_mixture(spark: SparkSession, n: int, d: int, k: int, seed: int
 
 def gen_corpus(spark: SparkSession, docs: int, vocabulary: int, length: int, seed: int = 5,
                partitions: int | None = None) -> DataFrame:
-    """Term counts ``(doc_id, term, count)`` of documents of ``length`` uniform term draws."""
-    terms = _ids(spark, docs, partitions).select(
-        F.col("id").alias("doc_id"),
-        F.explode(_vec(length, lambda t: F.floor(uniform(seed, F.col("id"), t) * vocabulary)
-                       .cast("int"))).alias("term"))
-    return terms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    """Term counts ``(doc_id, term, count)`` of documents of ``length`` uniform term draws, counted within each row."""
+    drawn = _vec(length, lambda t: F.floor(uniform(seed, F.col("id"), t) * vocabulary).cast("int"))
+    # The draws are bound to a name first, so that they are made once per document.
+    counted = F.transform(F.array(drawn), lambda terms: F.transform(F.array_distinct(terms), lambda term: F.struct(
+        term.alias("term"), F.size(F.filter(terms, lambda t: t == term)).cast("bigint").alias("count"))))
+    return _ids(spark, docs, partitions).select(F.col("id").alias("doc_id"), F.inline(counted[0]))
 
 
 def gen_banded_graph(spark: SparkSession, n: int, degree: int, rings: int = 1) -> DataFrame:
@@ -294,9 +294,9 @@ def gen_block_matrix(spark: SparkSession, m: int, n: int, block: int, seed: int
 
     def fill(batches):
         for pdf in batches:
-            values = [np.random.default_rng([seed, int(bi), int(bj)]).standard_normal(int(r) * int(c))
-                      for bi, bj, r, c in zip(pdf["bi"], pdf["bj"], pdf["n_rows"], pdf["n_cols"])]
-            yield pdf.assign(values=values)
+            for i, block in enumerate(pdf.itertuples(index=False)):  # one at a time: blocks are large
+                values = np.random.default_rng([seed, int(block.bi), int(block.bj)]).standard_normal(int(block.n_rows) * int(block.n_cols))
+                yield pdf.iloc[i:i + 1].assign(values=[values])
 
     return grid.mapInPandas(fill, "bi int, bj int, n_rows int, n_cols int, values array<double>")
 
