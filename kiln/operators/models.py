@@ -100,11 +100,12 @@ def _hinge_sums(data: DataFrame, points: np.ndarray, width: float, curvature: bo
     return found.sort_values("i")["s"].to_numpy()
 
 
-def linear_svm(df: DataFrame, features: str, label: str, l2: float = 0.1, width: float = 1e-5) -> LinearModel:
-    """Hinge loss ``(1/n)·sum max(0, 1 - y(b+w·x)) + (l2/2)·sum w²``, minimized.
+def linear_svm(df: DataFrame, features: str, label: str, l1: float = 0.0, l2: float = 0.0, width: float = 1e-5) -> LinearModel:
+    """Hinge loss ``(1/n)·sum max(0, 1 - y(b+w·x)) + l1·sum|w| + (l2/2)·sum w²``, minimized.
 
-    Newton steps solve the problem with the hinge's corner rounded off, over a width that
-    shrinks to ``width``; the weights' error is of that order. Only sums the size of the feature matrix reach the driver. Labels
+    Newton steps solve the problem with the corners of the hinge and of ``|w|`` rounded off, over a
+    width that shrinks to ``width``; the weights' error is of that order. With an L1 part, weights
+    below it are 0. Only sums the size of the feature matrix reach the driver. Labels
     must be 0 or 1; rows without one are left out.
     """
     data = df.where(F.col(label).isNotNull()).select(F.col(features).alias("_x"), F.col(label).cast("double").alias("_y"))
@@ -113,47 +114,31 @@ def linear_svm(df: DataFrame, features: str, label: str, l2: float = 0.1, width:
         if data.where(~F.col("_y").isin(0.0, 1.0)).limit(1).count():
             raise ValueError("labels must be 0 or 1")
         n, d = data.count(), len(data.select("_x").first()[0])
-        penalty = np.append(np.full(d, l2), 0.0)
+        penalty, lasso = np.append(np.full(d, l2), 0.0), np.append(np.full(d, l1), 0.0)
         at, round_off = np.zeros(d + 1), 1.0
         lengths, dampings = 0.25 ** np.arange(5), np.append(1e-12, 10.0 ** np.arange(-8, 3))
         while True:
             while True:
                 sums = _hinge_sums(data, at[None], round_off, True) / n
-                slope = sums[:d + 1] + penalty * at
-                bend = sums[d + 1:].reshape(d + 1, d + 1) + np.diag(penalty)
+                slope = sums[:d + 1] + penalty * at + lasso * np.clip(at / round_off, -1, 1)
+                bend = sums[d + 1:].reshape(d + 1, d + 1) + np.diag(penalty + lasso * (np.abs(at) < round_off) / round_off)
                 # Where few rows lie in the corner, a full step leads astray: try damped and shorter ones too.
                 moves = [-np.linalg.lstsq(bend + damping * np.eye(d + 1), slope)[0] for damping in dampings]
                 tried = np.array([at, *(at + length * move for move in moves for length in lengths)])
-                value = _hinge_sums(data, tried, round_off, False) / n + (penalty * tried ** 2).sum(1) / 2
+                size = np.abs(tried)
+                rounded = np.where(size < round_off, size ** 2 / (2 * round_off), size - round_off / 2)
+                value = _hinge_sums(data, tried, round_off, False) / n + (penalty * tried ** 2).sum(1) / 2 + rounded @ lasso
                 best = tried[int(np.argmin(value))]
                 moved, at = np.abs(best - at).max(), best
                 if moved <= 1e-9 * max(np.abs(at).max(), 1e-9):
                     break
             if round_off <= width:
-                return LinearModel(float(at[-1]), at[:-1])
+                return LinearModel(float(at[-1]), np.where((l1 > 0) & (np.abs(at[:-1]) <= width), 0.0, at[:-1]))
             round_off = max(width, round_off / 10)
     finally:
         data.unpersist()
 
 
-def linear_svm_sgd(df: DataFrame, features: str, label: str, reg_type: str | None = "l1",
-                   reg: float = 0.1, iterations: int = 100, step: float = 1.0):
-    """Hinge-loss SVM by MLlib's stochastic gradient descent, with an L1, L2 or no penalty.
-
-    ``pyspark.ml``'s LinearSVC has no L1 penalty, so this trainer takes the
-    RDD-based one; rows become LabeledPoints only at that boundary. Returns the
-    model (``weights``, ``intercept``); unlike :func:`linear_svm` it stops after
-    ``iterations`` fixed-step passes rather than at the exact minimizer.
-    """
-    from pyspark.mllib.classification import SVMWithSGD
-    from pyspark.mllib.regression import LabeledPoint
-
-    points = (df.where(F.col(label).isNotNull()).select(label, features).rdd
-              .map(lambda r: LabeledPoint(r[0], r[1])))
-    return SVMWithSGD.train(points, iterations=iterations, step=step, regParam=reg,
-                            regType=reg_type, intercept=True)
-
-
 def naive_bayes(df: DataFrame, features: str, label: str, classes: int, model_type: str = "multinomial",
                 smoothing: float = 1.0):
     """Naive Bayes on non-negative features (multinomial) or 0/1 features (bernoulli).

@@ -82,9 +82,8 @@ def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_svm_l1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear SVM with an L1 penalty of 0.1 by stochastic gradient descent, 100 iterations."""
-    model = ops.linear_svm_sgd(points(spark, data_dir), "features", "label", "l1", 0.1, 100)
-    return ops.coefficient_rows(spark, model.intercept, model.weights.toArray())
+    """Linear SVM with an L1 penalty of 0.1, which sets the weights of weak features to 0."""
+    return _coefficients(spark, ops.linear_svm(points(spark, data_dir), "features", "label", l1=0.1))
 
 
 def _indexed(df: DataFrame) -> tuple[DataFrame, list[float]]:

@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 
+from kiln.operators import models as ops
 from kiln.plans import models as P
 from tests.oracle import assert_same, duck, sql_rows
 
@@ -200,11 +202,56 @@ def test_trees_beat_constant(spark, sf01):
     assert all(r.train_value < t.std() for r in reg if r.trees == 10)
 
 
-def test_als_errors(spark, sf01):
-    e = P.als_explicit(spark, sf01).first()
-    i = P.als_implicit(spark, sf01).first()
-    assert e.n > 0 and 0 < e.rmse < 5
-    assert i.n > 0 and 0 <= i.rmse <= 1
+def test_tree_queries_beat_a_constant(spark, sf01):
+    share = _xy(sf01, "label")[1].mean()
+    constant = {"rmse": _xy(sf01, "target")[1].std(), "accuracy": 100 * max(share, 1 - share)}
+    for job in (P.decision_tree, P.random_forest_regression, P.gbt_classification):
+        for r in job(spark, sf01).collect():
+            assert (r.train_value - constant[r.metric]) * (1 if r.metric == "accuracy" else -1) > 0, r
+
+
+@pytest.mark.parametrize("kind", ["tree", "forest", "gbt"])
+def test_trees_find_steps(spark, kind):
+    # Made-up rows: the label is a rule on two features, the target a sum of two steps.
+    x = np.random.default_rng(5).random((1200, 3))
+    label, target = (x[:, 0] > 0.5) & (x[:, 1] > 0.3), 3.0 * (x[:, 0] > 0.5) + (x[:, 1] > 0.3)
+    rows = [(i, [*map(float, v)], float(a), float(b)) for i, (v, a, b) in enumerate(zip(x, label, target))]
+    table = spark.createDataFrame(rows, "id long, x array<double>, label double, target double").withColumn("v", array_to_vector("x"))
+    train, test = table.where("id < 900"), table.where("id >= 900")
+    options = {"trees": 1 if kind == "tree" else 30}
+    found = ops.fit_trees(train, "v", "label", kind, "classification", **options).transform(test)
+    assert ops.accuracy(found, "prediction", "label").first()["accuracy"] > 95
+    found = ops.fit_trees(train, "v", "target", kind, "regression", **options).transform(test)
+    assert ops.rmse(found, "prediction", "target").first()["rmse"] < 0.4 < target.std() / 3
+
+
+def test_als_finds_hidden_tastes(spark):
+    # Made-up ratings from two hidden tastes.
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(80, 2)), rng.normal(size=(50, 2))
+    rows = [(u, i, float(3 + users[u] @ items[i]), float((u + i) % 2)) for u in range(80) for i in range(50)]
+    held = rng.random(len(rows)) < 0.2
+    train, test = [spark.createDataFrame([r for r, h in zip(rows, held) if h == part], "u int, i int, rating double, liked double")
+                   for part in (False, True)]
+    explicit = ops.als_holdout_error(train, test, "u", "i", "rating", reg=0.01).first()
+    assert explicit.n == held.sum() and explicit.rmse < 0.2
+    implicit = ops.als_holdout_error(train, test, "u", "i", "liked", implicit=True).first()
+    assert implicit.n == held.sum() and implicit.rmse < 0.35
+
+
+def test_als_queries_beat_a_constant(spark, sf01):
+    for job, implicit in ((P.als_explicit, False), (P.als_implicit, True)):
+        error, rated = job(spark, sf01).first(), P._rating_sets(spark, sf01, implicit)[1].toPandas()["rating"]
+        assert error.n == len(rated) and error.rmse < (1.5 * rated.std() if not implicit else math.sqrt((rated ** 2).mean()))
+
+
+def test_mixture_finds_its_parts(spark):
+    # Made-up points around two centers, three tenths of them at the first.
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal([0, 0], 1, (600, 2)), rng.normal([8, -5], 0.5, (1400, 2))])
+    model = ops.gaussian_mixture(spark.createDataFrame([([*map(float, v)],) for v in x], "x array<double>"), "x", k=2, iterations=50)
+    parts = sorted((w, *g.mean.toArray()) for w, g in zip(model.weights, model.gaussians))
+    assert np.allclose(parts, [[0.3, 0, 0], [0.7, 8, -5]], atol=0.15)
 
 
 def test_kmeans_and_mixture(spark, sf01):
@@ -247,12 +294,25 @@ def test_kmeans_error_is_nearest_center_distance(spark, sf01):
     assert got.rmse == pytest.approx(math.sqrt(d2.mean()), rel=1e-9)
 
 
-def test_l1_svm_by_sgd(spark, sf01):
+def test_l1_svm_is_optimal(spark, sf01):
     x, y = _xy(sf01, "label")
+    ys = 2 * y - 1
     b = _coef(P.linear_svm_l1(spark, sf01))
-    pred = (b[0] + x @ b[1:] > 0).astype(float)
-    assert (pred == y).mean() > max(y.mean(), 1 - y.mean())
-    assert np.abs(b[1:]).sum() > 0 and len(b) == 25
+    slack = 1 - ys * (b[0] + x @ b[1:])
+    loss = np.maximum(slack, 0).mean() + 0.1 * np.abs(b[1:]).sum()
+
+    # Any shares of the rows that keep to the dual's limits bound the lowest loss from below.
+    on, over, used = np.flatnonzero(np.abs(slack) < 1e-3), slack >= 1e-3, np.flatnonzero(b[1:])
+    pull = np.column_stack([np.ones(len(y)), x]) * ys[:, None]
+    rows = np.append(0, used + 1)
+    right = np.append(0, 0.1 * len(y) * np.sign(b[1:][used])) - pull[over].sum(0)[rows]
+    share = over.astype(float)
+    middle = np.full(len(on), 0.5)
+    share[on] = middle + np.linalg.lstsq(pull[on][:, rows].T, right - pull[on][:, rows].T @ middle, rcond=None)[0]
+    share = np.clip(share, 0, 1)
+    excess = np.abs(share @ pull[:, 1:]).max() / (0.1 * len(y))
+    assert abs(share @ ys) < 1e-6 * len(y) and excess < 1 + 1e-4
+    assert 0 < len(used) < 24 and loss - share.mean() / max(excess, 1) < 1e-4
 
 
 def test_unpenalized_svm_reaches_the_lowest_loss(spark):
