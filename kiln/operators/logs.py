@@ -104,21 +104,21 @@ def straggler_report(tasks: DataFrame, series: DataFrame) -> DataFrame:
 def task_concurrency(intervals: DataFrame) -> DataFrame:
     """Tasks running on each worker in every second t from 0 to its last finish.
 
-    Each task adds +1 at its start and -1 at its finish; per-second sums of these
-    are aggregated map-side, laid on the worker's seconds, and summed cumulatively.
+    Each task adds +1 at its start and -1 at its finish; per-second sums of these are
+    aggregated map-side and summed cumulatively, and each sum lasts until the next change.
     A worker's series is as long as its run lasts in seconds, not as its task count.
     """
-    live = intervals.where(F.col("start") < F.col("finish"))
-    deltas = (live.select("run", "worker", F.col("start").alias("t"), F.lit(1).alias("d"))
-              .unionByName(live.select("run", "worker", F.col("finish").alias("t"), F.lit(-1).alias("d")))
-              .groupBy("run", "worker", "t").agg(F.sum("d").alias("d")))
-    seconds = (intervals.groupBy("run", "worker").agg(F.max("finish").alias("_last"))
-               .select("run", "worker", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last")))
-                       .alias("t")))
-    w = Window.partitionBy("run", "worker").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    return (seconds.join(deltas, ["run", "worker", "t"], "left")
-            .select("run", "worker", "t",
-                    F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint").alias("running")))
+    def event(t: Column, d: int) -> Column:
+        return F.struct(t.cast("bigint").alias("t"), F.lit(d).alias("d"))
+
+    start, finish = F.col("start"), F.col("finish")
+    events = F.when(start < finish, F.array(event(F.lit(0), 0), event(start, 1), event(finish, -1))) \
+        .otherwise(F.array(event(F.lit(0), 0), event(finish, 0)))
+    changes = intervals.select(*SERIES_KEYS, F.inline(events)).groupBy(*SERIES_KEYS, "t").agg(F.sum("d").alias("d"))
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("t")
+    lasting = changes.select(*SERIES_KEYS, "t", F.coalesce(F.lead("t").over(w) - 1, "t").alias("_until"),
+                             F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("running"))
+    return lasting.select(*SERIES_KEYS, F.explode(F.sequence("t", "_until")).alias("t"), "running")
 
 
 def number_lines(logs: DataFrame) -> DataFrame:

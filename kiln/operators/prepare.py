@@ -147,8 +147,8 @@ def read_libsvm(spark, train_path: str, test_path: str | None = None,
     """Training and test sets from LibSVM text.
 
     The test file is read with the training set's width. Without a test file the
-    training file is split by :func:`train_test_split` on a row id made from the
-    file name and line position.
+    training file is split by :func:`train_test_split` on the hash of each row, so the
+    split doesn't depend on how Spark cuts the files, and repeated rows stay together.
     """
     reader = spark.read.format("libsvm")
     if num_features:
@@ -158,8 +158,7 @@ def read_libsvm(spark, train_path: str, test_path: str | None = None,
     if test_path is not None:
         test = spark.read.format("libsvm").option("numFeatures", width).load(test_path)
         return train, test
-    rid = F.xxhash64(F.col("_metadata.file_path"), F.monotonically_increasing_id())
-    split = train_test_split(train.withColumn("_rid", rid), "_rid", test_fraction, seed)
+    split = train_test_split(train.withColumn("_rid", F.xxhash64("label", "features")), "_rid", test_fraction, seed)
     return (split.where("split = 'train'").drop("split", "_rid"),
             split.where("split = 'test'").drop("split", "_rid"))
 

@@ -70,12 +70,12 @@ def read_text_lines(spark: SparkSession, path: str | list[str], recursive: bool
 
     Spark reads a large file as several splits, in parallel. Within a split the
     lines keep their order, so a line's position is the number of lines in the
-    file's earlier splits plus its rank within its split. The per-split counts are
+    file's earlier splits plus its rank within its split. Only line feeds end a line. The per-split counts are
     a small table (one row per split); no file is ever gathered into one task.
     With ``recursive`` the files of sub-folders are read too; with
     ``relative_to`` the file is named by its path below that folder.
     """
-    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive))
     file_col = F.col("_metadata.file_path")
     if relative_to is not None:
         base = relative_to.split(":", 1)[-1].rstrip("/").lstrip("/")

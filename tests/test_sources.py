@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kiln.plans import logs, mlprep
 from kiln.plans.weblog import rankings, uservisits
 from kiln.sources.tables import (RANKINGS_SCHEMA, USERVISITS_SCHEMA, import_text_parts, materialize,
-                                 read_delimited_table)
+                                 read_delimited_table, read_text_lines)
 from tests.oracle import assert_same
 
 
@@ -59,8 +59,20 @@ def test_libsvm_single_file_is_split(spark, sf01, tmp_dir):
     train, test = read_libsvm(spark, path, test_fraction=0.25, seed=3)
     n_train, n_test = train.count(), test.count()
     assert n_train + n_test == pts.count() and n_test > 0 and n_train > n_test
-    again = read_libsvm(spark, path, test_fraction=0.25, seed=3)[1].count()
-    assert again == n_test
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:  # the same rows, however the files are cut
+        again = read_libsvm(spark, path, test_fraction=0.25, seed=3)[1]
+        assert sorted(map(repr, again.collect())) == sorted(map(repr, test.collect())) and len(again.take(1)) == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_only_line_feeds_end_a_line(spark, tmp_dir):
+    with open(os.path.join(tmp_dir, "part"), "wb") as fh:
+        fh.write(b"a\rb\nc\r\n\nd")
+    found = read_text_lines(spark, tmp_dir, relative_to=tmp_dir).collect()
+    assert sorted((r.file, r.line_no, r.line) for r in found) == [("part", 0, "a\rb"), ("part", 1, "c\r"), ("part", 2, ""), ("part", 3, "d")]
 
 
 def test_store_table_beside_a_left_over_folder(spark):
