@@ -45,7 +45,8 @@ def fold_products(df: DataFrame, features: str, label: str, fold: Column) -> tup
             for number, rows in batch.groupby("fold")["row"]:
                 z = np.column_stack([np.ones(len(rows)), np.stack(rows.to_numpy()) - center])
                 sums[number] = sums.get(number, 0.0) + z.T @ z
-        yield pd.DataFrame({"fold": list(sums), "products": [s.ravel() for s in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"fold": list(sums), "products": [s.ravel() for s in sums.values()]})
 
     found = (data.mapInPandas(add_up, "fold int, products array<double>").groupBy("fold")
              .agg(Summarizer.sum(array_to_vector("products")).alias("s")).select("fold", vector_to_array("s").alias("s")).collect())

@@ -40,5 +40,7 @@ def test_large_offsets_one_fold_and_no_rows(spark):
     assert all(t.n == 200 and t.rmse < 1e-4 for t in tried) and np.allclose(model[1:], [2, 0, 0], atol=1e-4)
     tried, _, model = tune_elastic_net(table, "x", "y", F.lit(0), **options)
     assert all(t.n == 0 and t.rmse is None for t in tried) and abs(model[1] - 2) < 1e-4
+    few = table.where("id < 4").repartition(8, "id")  # some tasks get no row
+    assert all(t.n == 4 for t in tune_elastic_net(few, "x", "y", F.col("id") % 5, **options)[0])
     tried, best, model = tune_elastic_net(table.limit(0), "x", "y", F.lit(0), **options)
     assert model is None and best == 0 and len(tried) == 2
