@@ -136,71 +136,60 @@ def _arrival_ranks(rows: DataFrame) -> DataFrame:
     return global_positions(arrival, [F.col("arrived"), F.col("file_name")], out="_rank")
 
 
-def _word_file_replay(spark: SparkSession, data_dir: str, folder: str, files: DataFrame | None = None,
-                      groups: int = WORD_FILE_GROUPS) -> int:
-    """Write each arriving file of word_files as one text file, lines in line order.
+def _replay_word_files(spark: SparkSession, data_dir: str, folder: str, start: Callable[[], StreamingQuery]) -> None:
+    """Let the files of word_files arrive in ``folder``, and run a query over each round of them.
 
-    Files are appended in ``groups`` rounds by arrival (arrived, then name), so
-    the folder receives them in arrival order. Returns the most files a round
-    holds, the number to read per trigger.
+    A round holds an equal share of the files by arrival (arrived, then name). Their lines come in
+    that order, packed into as few text files as their size asks for, so that the number of small
+    files costs nothing. The query must keep a checkpoint, from which each start goes on.
     """
-    rows = files if files is not None else read_table(spark, data_dir, "word_files")
+    rows = read_table(spark, data_dir, "word_files")
     ranked = _arrival_ranks(rows)
     n_files = ranked.count()
-    per_group = max(1, -(-n_files // groups))
-    tagged = rows.join(ranked.select("file_name", F.floor(F.col("_rank") / per_group).alias("_group")),
-                       "file_name")
-    for g in range(-(-n_files // per_group)):
-        (tagged.where(F.col("_group") == g).repartition("file_name")
-         .sortWithinPartitions("file_name", "line_no")
-         .select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder))
-    return per_group
+    per_round = max(1, -(-n_files // WORD_FILE_GROUPS))
+    arriving = rows.join(ranked.select("file_name", "_rank"), "file_name")
+    for first in range(0, max(n_files, 1), per_round):
+        (arriving.where(F.col("_rank").between(first, first + per_round - 1))
+         .repartitionByRange("_rank", "line_no").sortWithinPartitions("_rank", "line_no")
+         .select("line").write.mode("append").text(folder))
+        run_to_end(start())
+
+
+def _count_arriving_words(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Each word's final count, from a running count that stops after every round and resumes from its checkpoint."""
+    inbox = root + "/input"
+    _replay_word_files(spark, data_dir, inbox, lambda: _update_query(
+        words.running_word_count(words.text_file_stream(spark, inbox, None)), root)())
+    return latest_per_key(read_changes(spark, root + "/changes"), ["word"]).select("word", "n")
 
 
 def file_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over the word files as they arrive."""
-    root = scratch_path(spark, "file_stream_word_count")
-    per_trigger = _word_file_replay(spark, data_dir, root + "/input")
-    counts = words.running_word_count(words.text_file_stream(spark, root + "/input", per_trigger))
-    run_to_end(_update_query(counts, root)())
-    return latest_per_key(read_changes(spark, root + "/changes"), ["word"]).select("word", "n")
+    return _count_arriving_words(spark, data_dir, scratch_path(spark, "file_stream_word_count"))
 
 
 def file_stream_batch_word_count(spark: SparkSession, data_dir: str, per_partition: bool = False) -> DataFrame:
     """Word counts of each micro-batch of newly arrived files, with no state between batches."""
     root = scratch_path(spark, "file_stream_batch_word_count")
-    per_trigger = _word_file_replay(spark, data_dir, root + "/input")
-    sink = root + "/counts"
+    inbox, sink = root + "/input", root + "/counts"
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         words.batch_word_count(batch, batch_id, per_partition).write.mode("overwrite") \
             .parquet(f"{sink}/batch={batch_id}")
 
-    q = (words.text_file_stream(spark, root + "/input", per_trigger).writeStream.foreachBatch(count_batch)
-         .option("checkpointLocation", root + "/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
+    _replay_word_files(spark, data_dir, inbox, lambda: (
+        words.text_file_stream(spark, inbox, None).writeStream.foreachBatch(count_batch)
+        .option("checkpointLocation", root + "/checkpoint").trigger(availableNow=True).start()))
     return spark.read.parquet(f"{sink}/batch=*").select("batch_id", "partition", "word", "n")
 
 
 def recoverable_word_count(spark: SparkSession, data_dir: str, max_files: int = 40) -> DataFrame:
-    """Running word counts stopped after the first half of the files and resumed from the checkpoint.
+    """Running word counts that are stopped after each part of the files and resumed from the checkpoint.
 
-    The second run reuses the checkpoint, so files already counted are not read
+    A resumed run reuses the checkpoint, so files already counted are not read
     again, and its sink replaces any batch a failed attempt left behind.
     """
-    root = scratch_path(spark, "recoverable_word_count")
-    table = read_table(spark, data_dir, "word_files")
-    ranked = _arrival_ranks(table)
-    half = max(ranked.count() // 2, 1)
-    early = ranked.where(F.col("_rank") < half).select("file_name")
-    first = table.join(early, "file_name", "left_semi")
-    rest = table.join(early, "file_name", "left_anti")
-    inbox = root + "/input"
-    for part in (first, rest):
-        per_trigger = _word_file_replay(spark, data_dir, inbox, part, groups=WORD_FILE_GROUPS // 2)
-        counts = words.running_word_count(words.text_file_stream(spark, inbox, per_trigger))
-        run_to_end(_update_query(counts, root)())
-    latest = latest_per_key(read_changes(spark, root + "/changes"), ["word"])
+    latest = _count_arriving_words(spark, data_dir, scratch_path(spark, "recoverable_word_count"))
     return latest.select("word", "n", words.is_triangular(F.col("n"), max_files).alias("is_expected"))
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def text_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Lines of each new file under ``folder`` (searched recursively), a few files per trigger."""
-    return (spark.readStream.format("text").option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", files_per_trigger).load(folder))
+def text_file_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Lines of each new file under ``folder`` (searched recursively), a few files per trigger, or with None all at once."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(folder)
 
 
 def words(lines: DataFrame, line: str = "value") -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime
+import glob
 import re
 from collections import Counter
 
@@ -39,6 +40,18 @@ def test_batch_word_counts_add_up(spark, odd):
     assert totals == want
 
 
+@pytest.mark.parametrize("job", [P.file_stream_batch_word_count])
+def test_many_small_files_arrive_packed(spark, tmp_dir, monkeypatch, job):
+    rows = spark.range(1200).select(
+        F.format_string("drop/f%04d", F.floor(F.col("id") / 3)).alias("file_name"), F.timestamp_seconds(F.floor(F.col("id") / 3)).alias("arrived"),
+        (F.col("id") % 3).cast("int").alias("line_no"), F.format_string("w%d  all", F.col("id") % 5).alias("line"))
+    rows.write.parquet(f"{tmp_dir}/word_files.parquet")
+    monkeypatch.setattr(P, "scratch_path", lambda spark, purpose: f"{tmp_dir}/kept")
+    got = job(spark, tmp_dir).groupBy("word").agg(F.sum("n")).collect()
+    assert {tuple(r) for r in got} == {("all", 1200), *((f"w{i}", 240) for i in range(5))}
+    assert len(glob.glob(f"{tmp_dir}/kept/input/**/*.txt", recursive=True)) <= 80  # of 400 that arrived
+
+
 def test_gen_kv_stream(spark, sf001):
     rows = P.gen_kv_stream(spark, sf001, duration=5, seconds_per_batch=2).collect()
     r = sql_rows(sf001, "SELECT count(*) FROM kv_stream")[0][0]
@@ -104,3 +117,9 @@ def test_empty_stream(spark, odd, tmp_dir):
     spark.read.parquet(f"{odd}/kv_stream.parquet").limit(0).write.parquet(f"{tmp_dir}/kv_stream.parquet")
     for job in (P.stream_state_by_key, P.stream_sum_by_key_window, P.stream_sum_by_key_window_watermarked, P.stream_key_peaks):
         assert job(spark, tmp_dir).collect() == []
+
+
+def test_no_files_arrive(spark, odd, tmp_dir):
+    spark.read.parquet(f"{odd}/word_files.parquet").limit(0).write.parquet(f"{tmp_dir}/word_files.parquet")
+    for job in (P.file_stream_word_count, P.file_stream_batch_word_count, P.recoverable_word_count):
+        assert job(spark, tmp_dir).collect() == []
