@@ -40,7 +40,7 @@ def test_batch_word_counts_add_up(spark, odd):
     assert totals == want
 
 
-@pytest.mark.parametrize("job", [P.file_stream_batch_word_count, P.file_stream_word_count])
+@pytest.mark.parametrize("job", [P.file_stream_batch_word_count, P.file_stream_word_count, P.recoverable_word_count])
 def test_many_small_files_arrive_packed(spark, tmp_dir, monkeypatch, job):
     rows = spark.range(1200).select(
         F.format_string("drop/f%04d", F.floor(F.col("id") / 3)).alias("file_name"), F.timestamp_seconds(F.floor(F.col("id") / 3)).alias("arrived"),
