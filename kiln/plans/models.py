@@ -251,12 +251,10 @@ def als_recommendations(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     """The best items for every user and the best users for every item, by predicted rating."""
     model = ops.als(_latest(ratings(spark, data_dir).where(F.col("rating").isNotNull())), "user_id", "item_id", "rating")
 
-    def ranked(found, side, key, match):
-        return (found.select(F.lit(side).alias("side"), F.col(key).cast("bigint").alias("id"), F.posexplode("recommendations"))
-                .select("side", "id", (F.col("pos") + 1).alias("position"), F.col(f"col.{match}").cast("bigint").alias("match_id"),
-                        F.col("col.rating").cast("double").alias("score")))
-    return ranked(model.recommendForAllUsers(top), "user", "user_id", "item_id").unionByName(
-        ranked(model.recommendForAllItems(top), "item", "item_id", "user_id"))
+    users, items = model.userFactors, model.itemFactors
+    return functools.reduce(DataFrame.unionByName, [
+        ops.best_matches(asking, offered, top).select(F.lit(side).alias("side"), "id", "position", "match_id", "score")
+        for side, asking, offered in (("user", users, items), ("item", items, users))])
 
 
 def als_explicit(spark: SparkSession, data_dir: str) -> DataFrame:

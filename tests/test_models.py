@@ -142,6 +142,19 @@ def test_fp_growth_matches_apriori(spark, sf01):
     assert got == want
 
 
+@pytest.mark.parametrize("asked,block", [(1 << 13, 1 << 18), (40, 90)])
+def test_best_matches_of_all_pairs(spark, asked, block):
+    random = np.random.default_rng(3)
+    a, b = [(random.standard_normal((n, 4)) * random.uniform(0.1, 3, (n, 1))).astype(np.float32) for n in (150, 400)]
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>") for x in (a, b)]
+    got = ops.best_matches(*tables, 7, asked, block).orderBy("id", "position").collect()
+    scores = a.astype(float) @ b.T.astype(float)
+    assert [(r.id, r.match_id) for r in got] == [(i, j) for i in range(150) for j in np.argsort(-scores[i])[:7]]
+    assert np.allclose([r.score for r in got], -np.sort(-scores)[:, :7].ravel())
+    few = ops.best_matches(tables[1], tables[0].limit(3), 7, asked, block)
+    assert few.count() == 1200
+
+
 def test_equal_combinations_count_as_one_row():
     rows = pa.table({"last": pa.array([2, 2, 2], pa.int32()), "before": pa.array([[0, 1], [0], []], pa.list_(pa.int32())),
                      "n": pa.array([3_000_000, 2_000_000, 7])})
