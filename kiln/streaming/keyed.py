@@ -7,6 +7,7 @@ values; a value counts in a sum when it reads as a signed integer.
 from __future__ import annotations
 
 import datetime
+import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -85,40 +86,53 @@ def clock_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def follow_keys(clocked: DataFrame, update: Callable[[tuple | None, pd.DataFrame], tuple], state: str, idle: datetime.timedelta) -> DataFrame:
+def follow_keys(clocked: DataFrame, update: Callable[[tuple | None, pd.DataFrame], tuple], state: str, idle: datetime.timedelta,
+                buckets: int = 1024) -> DataFrame:
     """A state per key of ``clocked`` (key, seq, clock, ...) that the caller's function moves on.
 
     ``update(state, rows)`` takes the key's state, None for a new one, and its next rows in ``seq``
     order, and returns the new state, a tuple with the columns that ``state`` declares. A key whose
-    next row comes more than ``idle`` later by the clock starts anew, and Spark drops the state of
-    idle keys. Each batch returns the key and all states that it changed. A task holds the rows
-    that one key has in one batch.
+    next row comes more than ``idle`` later by the clock starts anew, and the state of idle keys is
+    dropped. Each batch returns the key and all states that it changed.
+
+    Spark takes milliseconds to hand over a state, however small. So it keeps the keys in ``buckets``
+    by hash, with one entry for all states of a bucket. A task holds the rows that one bucket has in
+    one batch. A checkpoint goes on with the number of buckets that it began with.
     """
     micros = idle // datetime.timedelta(microseconds=1)
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+    def step(bucket: tuple, batches: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
         if held.hasTimedOut:
             held.remove()
             return
         rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
+        codes, keys = pd.factorize(rows["key"], use_na_sentinel=False)
+        order = np.argsort(codes, kind="stable")
+        rows, starts = rows.take(order), np.searchsorted(codes[order], np.arange(len(keys) + 1)).tolist()
         clock = rows.pop("_clock").to_numpy()
-        last, current = (held.get[0], held.get[1:]) if held.exists else (clock[0], None)
-        gaps = np.flatnonzero(np.diff(clock, prepend=last) > micros)
-        edges = [0, *gaps[gaps > 0], len(rows)]
-        if len(gaps) and gaps[0] == 0:
-            current = None
+        states = pickle.loads(held.get[0]) if held.exists else {}
         found = []
-        for start, end in zip(edges, edges[1:]):
-            current = update(current if start == 0 else None, rows.iloc[start:end])
-            found.append((*key, *current))
-        held.update((int(clock[-1]), *current))
-        held.setTimeoutTimestamp(int(clock[-1] + micros) // 1000 + 1)
+        for key, start, end in zip(keys, starts, starts[1:]):
+            key = None if pd.isna(key) else key
+            last, current = states.get(key, (clock[start], None))
+            gaps = start + np.flatnonzero(np.diff(clock[start:end], prepend=last) > micros)
+            edges = [start, *gaps[gaps > start], end]
+            if len(gaps) and gaps[0] == start:
+                current = None
+            for first, stop in zip(edges, edges[1:]):
+                current = update(current if first == start else None, rows.iloc[first:stop])
+                found.append((key, *current))
+            states[key] = int(clock[end - 1]), current
+        latest = int(clock.max())
+        held.update((pickle.dumps({k: s for k, s in states.items() if latest - s[0] <= micros}),))
+        held.setTimeoutTimestamp((latest + micros) // 1000 + 1)
         yield pd.DataFrame(found, columns=names)
 
     # Spark leaves out rows at or behind the watermark; a second's delay keeps those at the latest clock.
-    rows = clocked.withWatermark("clock", "1 second").withColumn("_clock", F.unix_micros("clock"))
+    rows = (clocked.withWatermark("clock", "1 second").withColumn("_clock", F.unix_micros("clock"))
+            .withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))))
     names = ["key", *[part.split()[0] for part in state.split(",")]]
-    return rows.groupBy("key").applyInPandasWithState(step, f"key string, {state}", f"_clock long, {state}", "update", "EventTimeTimeout")
+    return rows.groupBy("_bucket").applyInPandasWithState(step, f"key string, {state}", "states binary", "update", "EventTimeTimeout")
 
 
 def running_peak(state: tuple | None, rows: pd.DataFrame) -> tuple:
@@ -126,12 +140,12 @@ def running_peak(state: tuple | None, rows: pd.DataFrame) -> tuple:
 
     Null numbers count as rows only. A rise is a number above all earlier ones, the first included.
     """
-    first, _, n_rows, peak, n_rises = state or (int(rows["seq"].iloc[0]), None, 0, None, 0)
-    numbers = [int(n) for n in rows["number"].dropna()]
-    for number in numbers:
+    seq, numbers = rows["seq"].to_numpy(), rows["number"].to_numpy()
+    first, _, n_rows, peak, n_rises = state or (int(seq[0]), None, 0, None, 0)
+    for number in numbers[pd.notna(numbers)].tolist():
         if peak is None or number > peak:
-            peak, n_rises = number, n_rises + 1
-    return first, int(rows["seq"].iloc[-1]), n_rows + len(rows), peak, n_rises
+            peak, n_rises = int(number), n_rises + 1
+    return first, int(seq[-1]), n_rows + len(seq), peak, n_rises
 
 
 def late_row_sink(path: str, length: str, slide: str, delay: str) -> Callable[[DataFrame, int], None]:

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.plans import streams as P
-from kiln.streaming.keyed import union_streams
-from kiln.streaming.replay import Replay, batch_folder_sink, read_changes
+from kiln.streaming.keyed import follow_keys, running_peak, union_streams
+from kiln.streaming.replay import Replay, batch_folder_sink, read_changes, run_to_end
 from tests.oracle import assert_same, bag, sql_rows
 
 CASES = [
@@ -113,6 +113,22 @@ def test_key_peaks_row_by_row(spark, odd):
     assert len(want) > len(state)
 
 
+def test_keys_of_a_bucket_keep_their_own_states(spark, tmp_dir):
+    rows = [(key, 10 * minute + i, datetime.datetime(2026, 3, 1, 8 + minute // 60, minute % 60), number)
+            for minute, numbers in ((0, (5, 1, None)), (30, (4, 3, 2)), (119, (9, 8, None)))
+            for i, (key, number) in enumerate(zip(("a", "b", None), numbers)) if (key, minute) != ("b", 30)]
+    clocked = spark.createDataFrame(rows, "key string, seq long, clock timestamp, number long")
+    clocked.write.parquet(tmp_dir + "/input")
+    stream = spark.readStream.schema(clocked.schema).parquet(tmp_dir + "/input")
+    peaks = follow_keys(stream, running_peak, "first_seq long, last_seq long, n_rows long, peak long, n_rises long",
+                        datetime.timedelta(hours=1), buckets=1)
+    run_to_end(peaks.writeStream.outputMode("update").foreachBatch(batch_folder_sink(tmp_dir + "/out"))
+               .option("checkpointLocation", tmp_dir + "/checkpoint").trigger(availableNow=True).start())
+    got = read_changes(spark, tmp_dir + "/out").drop("batch_id").collect()
+    assert {tuple(r) for r in got} == {("a", 0, 300, 2, 5, 1), ("a", 1190, 1190, 1, 9, 1), ("b", 1, 1, 1, 1, 1), ("b", 1191, 1191, 1, 8, 1),
+                                       (None, 2, 302, 2, 2, 1), (None, 1192, 1192, 1, None, 0)}
+
+
 def test_empty_stream(spark, odd, tmp_dir):
     spark.read.parquet(f"{odd}/kv_stream.parquet").limit(0).write.parquet(f"{tmp_dir}/kv_stream.parquet")
     for job in (P.stream_state_by_key, P.stream_sum_by_key_window, P.stream_sum_by_key_window_watermarked, P.stream_key_peaks):
