@@ -21,11 +21,14 @@ from kiln.operators.ordered import global_positions
 from kiln.session import scratch_path
 from kiln.sources.tables import read_table
 from kiln.streaming import keyed, words
-from kiln.streaming.replay import Replay, batch_folder_sink, latest_per_key, read_changes, run_to_end
+from kiln.streaming.replay import (Replay, batch_folder_sink, latest_per_key, partitions_for, read_changes, run_to_end,
+                                   start_with_state)
 
 # Ranges in which the keyed stream arrives, and rounds in which the word files do.
 CHUNKS = 6
 WORD_FILE_GROUPS = 8
+# Lines whose files one task sorts by arrival, and characters of text whose words share a partition of state.
+LINES_PER_SORT, TEXT_PER_STATE = 500_000, 4_000_000
 WINDOW, SLIDE, DELAY = "5 hours", "1 hour", "1 hour"
 
 
@@ -133,7 +136,8 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _arrival_ranks(rows: DataFrame) -> DataFrame:
     """Each file's 0-based rank ``_rank`` in arrival order (arrived, then name), by a balanced sort."""
     arrival = rows.groupBy("file_name").agg(F.min("arrived").alias("arrived"))
-    return global_positions(arrival, [F.col("arrived"), F.col("file_name")], out="_rank")
+    return global_positions(arrival, [F.col("arrived"), F.col("file_name")], out="_rank",
+                            partitions=partitions_for(rows.sparkSession, rows.count(), LINES_PER_SORT))
 
 
 def _replay_word_files(spark: SparkSession, data_dir: str, folder: str, start: Callable[[], StreamingQuery]) -> None:
@@ -158,8 +162,14 @@ def _replay_word_files(spark: SparkSession, data_dir: str, folder: str, start: C
 def _count_arriving_words(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Each word's final count, from a running count that stops after every round and resumes from its checkpoint."""
     inbox = root + "/input"
-    _replay_word_files(spark, data_dir, inbox, lambda: _update_query(
-        words.running_word_count(words.text_file_stream(spark, inbox, None)), root)())
+    size = read_table(spark, data_dir, "word_files").agg(F.sum(F.length("line"))).first()[0] or 0
+    parts = partitions_for(spark, size, TEXT_PER_STATE)
+
+    def start() -> StreamingQuery:
+        counts = words.running_word_count(words.text_file_stream(spark, inbox, None))
+        return start_with_state(spark, parts, _update_query(counts, root))
+
+    _replay_word_files(spark, data_dir, inbox, start)
     return latest_per_key(read_changes(spark, root + "/changes"), ["word"]).select("word", "n")
 
 

@@ -62,6 +62,25 @@ def batch_folder_sink(path: str):
     return write
 
 
+def partitions_for(spark: SparkSession, amount: int, share: int) -> int:
+    """Partitions that hold about ``share`` of ``amount`` each, but no more than the session shuffles into."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), amount // share + 1)
+
+
+def start_with_state(spark: SparkSession, partitions: int, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query whose state is kept in ``partitions`` parts.
+
+    Every micro-batch loads and saves each part, even an empty one. A query takes the session's
+    settings as it starts and keeps this one in its checkpoint, so the session gets its own back at once.
+    """
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        return start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available, then stop; raise the query's error if it failed."""
     try:

@@ -52,6 +52,20 @@ def test_many_small_files_arrive_packed(spark, tmp_dir, monkeypatch, job):
     assert len(glob.glob(f"{tmp_dir}/kept/input/**/*.txt", recursive=True)) <= 80  # of 400 that arrived
 
 
+@pytest.mark.parametrize("job", [P.file_stream_word_count])
+def test_few_words_take_few_parts_of_state(spark, tmp_dir, monkeypatch, job):
+    spark.range(40).select(F.format_string("f%02d", "id").alias("file_name"), F.timestamp_seconds("id").alias("arrived"),
+                           F.lit(0).alias("line_no"), F.format_string("w%d all", F.col("id") % 5).alias("line")) \
+        .write.parquet(f"{tmp_dir}/word_files.parquet")
+    for share, parts in ((1000, 1), (60, 5)):  # the lines have 240 characters
+        monkeypatch.setattr(P, "TEXT_PER_STATE", share)
+        monkeypatch.setattr(P, "scratch_path", lambda spark, purpose: f"{tmp_dir}/kept{share}")
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        assert {(r.word, r.n) for r in job(spark, tmp_dir).collect()} == {("all", 40), *((f"w{i}", 8) for i in range(5))}
+        assert len(glob.glob(f"{tmp_dir}/kept{share}/checkpoint/state/0/[0-9]*")) == parts
+        assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_gen_kv_stream(spark, sf001):
     rows = P.gen_kv_stream(spark, sf001, duration=5, seconds_per_batch=2).collect()
     r = sql_rows(sf001, "SELECT count(*) FROM kv_stream")[0][0]
