@@ -52,7 +52,7 @@ def test_many_small_files_arrive_packed(spark, tmp_dir, monkeypatch, job):
     assert len(glob.glob(f"{tmp_dir}/kept/input/**/*.txt", recursive=True)) <= 80  # of 400 that arrived
 
 
-@pytest.mark.parametrize("job", [P.file_stream_word_count])
+@pytest.mark.parametrize("job", [P.file_stream_word_count, P.recoverable_word_count])
 def test_few_words_take_few_parts_of_state(spark, tmp_dir, monkeypatch, job):
     spark.range(40).select(F.format_string("f%02d", "id").alias("file_name"), F.timestamp_seconds("id").alias("arrived"),
                            F.lit(0).alias("line_no"), F.format_string("w%d all", F.col("id") % 5).alias("line")) \
