@@ -409,6 +409,25 @@ def test_better_topics_predict_held_out_lines_better(spark):
     assert bounds[0] > bounds[1]
 
 
+def test_topics_in_many_blocks_are_those_of_one_matrix(spark):
+    from kiln.operators import models as ops
+    lines = [[f"w{(i * j) % 13}" for j in range(1, 2 + i % 9)] for i in range(60)]
+    docs = spark.createDataFrame([(line,) for line in lines], "tokens array<string>")
+    counts, vocabulary = ops.term_counts(docs, "tokens", block=2)
+    assert counts.select("block").distinct().count() > 20
+    start = ops.fit_lda(counts, 2, 0, "em").words.toPandas().sort_values("word")
+    words = list(start.word)
+    n = np.array([[line.count(w) for w in words] for line in lines])
+    by_word, by_doc = np.stack(start.weights), np.zeros((len(lines), 2))
+    for _ in range(3):
+        share = ((by_word + 0.1) / (by_word.sum(axis=0) + 0.1 * len(words)))[None] * (by_doc + 25)[:, None]
+        share *= (n / share.sum(axis=2))[:, :, None]
+        by_word, by_doc = share.sum(axis=0), share.sum(axis=1)
+    found = ops.fit_lda(counts, 2, 3, "em").words.toPandas().sort_values("word")
+    assert len(vocabulary) == len(words) and list(found.word) == words
+    assert np.allclose(np.stack(found.weights), by_word)
+
+
 def test_topic_perplexity(spark, sf001):
     rows = P.lda_topics_perplexity(spark, sf001).collect()
     assert {r.optimizer for r in rows} == {"em", "online"}
