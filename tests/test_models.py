@@ -428,6 +428,19 @@ def test_topics_in_many_blocks_are_those_of_one_matrix(spark):
     assert np.allclose(np.stack(found.weights), by_word)
 
 
+def test_held_out_fit_adds_up_the_documents_bounds(spark):
+    from kiln.operators import models as ops
+    lines = [[f"w{(i * j) % 13}" for j in range(1, 2 + i % 9)] for i in range(60)]
+    counts, vocabulary = ops.term_counts(spark.createDataFrame([(line,) for line in lines], "tokens array<string>"), "tokens")
+    model = ops.fit_lda(counts, 2, 1, "em")
+    topics = {r.word: np.array(r.weights) / model.totals for r in model.words.collect()}
+    unseen = [[f"w{(i + j * j) % 15}" for j in range(i % 7)] for i in range(40)]  # w13 and w14 are unknown
+    known = [[w for w in line if w in topics] for line in unseen]
+    bounds = [ops.document_bound(np.ones(len(d)), np.stack([topics[w] for w in d], 1), model.prior) for d in known if d]
+    found = ops.held_out_fit(model, vocabulary, spark.createDataFrame([(d,) for d in unseen], "tokens array<string>"), "tokens", block=2)
+    assert found == (sum(map(len, known)), pytest.approx(sum(bounds), rel=1e-4))
+
+
 def test_topic_perplexity(spark, sf001):
     rows = P.lda_topics_perplexity(spark, sf001).collect()
     assert {r.optimizer for r in rows} == {"em", "online"}
